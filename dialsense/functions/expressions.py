@@ -14,8 +14,16 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HUNDRED = F.lit(Decimal("100.0"))  # decimal(4,1), as the SQL literal 100.0
-ONE = F.lit(Decimal("1.0"))  # decimal(2,1), as the SQL literal 1.0
+
+
+def hundred() -> Column:
+    """decimal(4,1) 100.0, typed like the SQL literal 100.0."""
+    return F.lit(Decimal("100.0"))
+
+
+def one() -> Column:
+    """decimal(2,1) 1.0, typed like the SQL literal 1.0."""
+    return F.lit(Decimal("1.0"))
 
 
 def col(c: str | Column) -> Column:
@@ -29,12 +37,12 @@ def r2(x: Column) -> Column:
 
 def pct(num: str | Column, den: str | Column) -> Column:
     """r2(100 * num / den) as a decimal; NULL when den is 0 or NULL."""
-    return r2(col(num) * HUNDRED / F.nullif(col(den), F.lit(0)))
+    return r2(col(num) * hundred() / F.nullif(col(den), F.lit(0)))
 
 
 def ratio2(num: str | Column, den: str | Column) -> Column:
     """r2(num / den) as a decimal; NULL when den is 0 or NULL."""
-    return r2(col(num) * ONE / F.nullif(col(den), F.lit(0)))
+    return r2(col(num) * one() / F.nullif(col(den), F.lit(0)))
 
 
 def round_half_even_2(x: Column) -> Column:

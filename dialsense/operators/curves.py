@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialsense.config import CurveConfig
-from dialsense.functions.expressions import HUNDRED, lead_age_days, pct, r2, ratio2
+from dialsense.functions.expressions import hundred, lead_age_days, pct, r2, ratio2
 from dialsense.functions.joins import lookup_join
 from dialsense.sources.tables import require_columns
 
@@ -130,7 +130,7 @@ def _score(cfg: CurveConfig, step: str, funnel: DataFrame, universe: DataFrame,
         F.max(tried).over(seg).alias("max_vol_cluster"),
     )
     if not by_age:
-        raw = hit * HUNDRED / F.nullif(tried, F.lit(0))
+        raw = hit * hundred() / F.nullif(tried, F.lit(0))
         df = df.withColumn(
             "raw_max_p2c",
             F.max(F.when(tried >= cfg.min_peak_leads, raw)).over(seg))
@@ -146,7 +146,7 @@ def _score(cfg: CurveConfig, step: str, funnel: DataFrame, universe: DataFrame,
     df = df.withColumn(
         "score_p2c",
         r2(F.col("eficiencia_relativa")
-           * F.sqrt(F.col("pool_prospect_pct") / HUNDRED)))
+           * F.sqrt(F.col("pool_prospect_pct") / hundred())))
     fallback = cfg.age_fallback if by_age else cfg.attempt_fallback
     start, end = ("d_start_ss", "d_end_ss") if by_age else ("n_start_ss", "n_end_ss")
     df = df.select(

@@ -60,6 +60,22 @@ def flag(cond: Column) -> Column:
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
 
 
+def local_seconds(c: Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a local (timestamp_ntz) time.
+
+    Built from the date and clock fields, so no session time zone is applied.
+    """
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    return (days * 86400 + F.hour(c).cast("long") * 3600
+            + F.minute(c).cast("long") * 60 + F.second(c).cast("long"))
+
+
+def hour_start(c: Column) -> Column:
+    """The local time truncated to the clock hour, as timestamp_ntz."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))
+
+
 def handle_seconds(start: str = "ts_started", call_end: str = "ts_call_ended",
                    wrap_end: str = "ts_wrap_ended") -> Column:
     """Whole seconds from start to end of after-call work.
@@ -68,8 +84,7 @@ def handle_seconds(start: str = "ts_started", call_end: str = "ts_call_ended",
     the second before subtracting. A missing end or a negative span gives 0.
     """
     end = F.coalesce(F.col(wrap_end), F.col(call_end))
-    span = F.timestamp_diff("SECOND", F.date_trunc("second", F.col(start)),
-                            F.date_trunc("second", end))
+    span = local_seconds(end) - local_seconds(F.col(start))
     return F.greatest(span.cast("int"), F.lit(0))
 
 

@@ -15,6 +15,8 @@ numbers them with a range-partitioned sequence instead of a window.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,16 +91,24 @@ def latest_import(mailing: DataFrame) -> DataFrame:
                     F.col("m.ts_imported").alias("ts_imported")))
 
 
-def _in_scope(attempts: DataFrame, campaigns: DataFrame, cfg: FactConfig) -> DataFrame:
-    """Attempts of listed campaigns from the start date, with campaign fields."""
-    require_columns(attempts, ATTEMPT_COLUMNS, "dial attempts")
-    lookup = campaigns.select(
+def _campaign_fields(campaigns: DataFrame) -> DataFrame:
+    return campaigns.select(
         "id_campaign",
         F.col("macro_product").alias("planning_cluster"),
         F.col("campaign_name").alias("cluster_original"),
     )
+
+
+def _in_scope(attempts: DataFrame, campaigns: DataFrame, cfg: FactConfig,
+              lookups: "FactLookups | None" = None) -> DataFrame:
+    """Attempts of listed campaigns from the start date, with campaign fields."""
+    require_columns(attempts, ATTEMPT_COLUMNS, "dial attempts")
     recent = attempts.where(F.col("ts_started") >= ntz(cfg.attempts_since))
-    joined = lookup_join(recent, lookup, "id_campaign", "inner", cfg.broadcast_rows)
+    if lookups is not None:
+        joined = lookups.join(recent, "campaigns", "id_campaign", "inner", cfg.broadcast_rows)
+    else:
+        joined = lookup_join(recent, _campaign_fields(campaigns), "id_campaign", "inner",
+                             cfg.broadcast_rows)
     return joined.select(
         *ATTEMPT_COLUMNS,
         F.col("ts_started").alias("call_datetime"),
@@ -179,6 +189,54 @@ def _imports_by_lead(mailing: DataFrame, campaigns: DataFrame, cfg: FactConfig)
         .alias("__imports"))
 
 
+@dataclass(frozen=True)
+class FactLookups:
+    """The lookup tables of the fact build, keyed by campaign, lead or agent."""
+
+    campaigns: DataFrame
+    imports: DataFrame
+    context: DataFrame
+    opportunities: DataFrame
+    latest_opportunity: DataFrame
+    directory: DataFrame
+    # Lookups whose size was checked once and can be broadcast without a recount.
+    broadcastable: frozenset = frozenset()
+
+    def pinned(self, max_broadcast_rows: int = FactConfig().broadcast_rows) -> "FactLookups":
+        """The same lookups materialised once in the checkpoint folder.
+
+        Campaign and agent lookups are counted once here, so later joins to
+        them need no size check.
+        """
+        frames = [df.checkpoint(eager=True) for df in (
+            self.campaigns, self.imports, self.context, self.opportunities,
+            self.latest_opportunity, self.directory)]
+        out = FactLookups(*frames)
+        small = frozenset(name for name in ("campaigns", "directory")
+                          if getattr(out, name).count() <= max_broadcast_rows)
+        return FactLookups(*frames, broadcastable=small)
+
+    def join(self, big: DataFrame, name: str, on, how: str, max_rows: int) -> DataFrame:
+        small = getattr(self, name)
+        if name in self.broadcastable:
+            return big.join(F.broadcast(small), on, how)
+        return lookup_join(big, small, on, how, max_rows)
+
+
+def fact_lookups(sources: Sources, cfg: FactConfig = FactConfig()) -> FactLookups:
+    """Build every lookup the fact table joins to, from the raw extracts."""
+    require_columns(sources.users, ("id_agent", "email"), "dialer users")
+    opps = _opportunities(sources.funnel, cfg)
+    return FactLookups(
+        campaigns=_campaign_fields(sources.campaigns),
+        imports=_imports_by_lead(sources.mailing, sources.campaigns, cfg),
+        context=_context_candidates(sources.funnel, cfg).withColumnRenamed("sk_lead", "id_lead"),
+        opportunities=opps,
+        latest_opportunity=opps.groupBy("id_lead").agg(F.max("first_opp_date").alias("__opp_date")),
+        directory=agent_directory(sources.users).select("id_agent", "email_norm", "sales_company"),
+    )
+
+
 def attempt_facts(sources: Sources, cfg: FactConfig = FactConfig(),
                   dedupe_opportunities: bool = False) -> DataFrame:
     """The enriched attempt fact table.
@@ -190,29 +248,31 @@ def attempt_facts(sources: Sources, cfg: FactConfig = FactConfig(),
     opportunity when the lead's latest first-opportunity date is on or after
     the call date.
     """
-    require_columns(sources.users, ("id_agent", "email"), "dialer users")
-    scoped = _in_scope(sources.attempts, sources.campaigns, cfg)
-    directory = agent_directory(sources.users).select("id_agent", "email_norm", "sales_company")
+    return facts_from_attempts(sources.attempts, fact_lookups(sources, cfg), cfg,
+                               dedupe_opportunities)
+
+
+def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
+                        cfg: FactConfig = FactConfig(),
+                        dedupe_opportunities: bool = False) -> DataFrame:
+    """The fact table of `attempts` given prebuilt lookups (see attempt_facts)."""
+    scoped = _in_scope(attempts, None, cfg, lookups)
 
     # Lead-keyed lookups: all joined on id_lead, sharing one shuffle.
     keyed = scoped.where(F.col("id_lead").isNotNull())
-    imports = _imports_by_lead(sources.mailing, sources.campaigns, cfg)
-    context = _context_candidates(sources.funnel, cfg).withColumnRenamed("sk_lead", "id_lead")
-    opps = _opportunities(sources.funnel, cfg)
-    joined = (keyed.join(imports, "id_lead", "left")
+    joined = (keyed.join(lookups.imports, "id_lead", "left")
               .withColumn("ts_imported", F.element_at(F.col("__imports"), F.col("id_campaign")))
               .drop("__imports")
-              .join(context, "id_lead", "left"))
+              .join(lookups.context, "id_lead", "left"))
     if dedupe_opportunities:
-        latest = opps.groupBy("id_lead").agg(F.max("first_opp_date").alias("__opp_date"))
-        joined = (joined.join(latest, "id_lead", "left")
+        joined = (joined.join(lookups.latest_opportunity, "id_lead", "left")
                   .withColumn("is_opp", flag(F.col("__opp_date") >= F.col("call_date")))
                   .withColumn("__converter", F.lit(None).cast("bigint"))
                   .drop("__opp_date"))
     else:
-        o = opps.select(F.col("id_lead").alias("__opp_lead"),
-                        F.col("sk_user_conversion").alias("__converter"),
-                        F.col("first_opp_date").alias("__opp_date"))
+        o = lookups.opportunities.select(F.col("id_lead").alias("__opp_lead"),
+                                         F.col("sk_user_conversion").alias("__converter"),
+                                         F.col("first_opp_date").alias("__opp_date"))
         joined = (joined.join(o, (F.col("id_lead") == F.col("__opp_lead"))
                               & (F.col("__opp_date") >= F.col("call_date")), "left")
                   .withColumn("is_opp", flag(F.col("__opp_lead").isNotNull()))
@@ -235,7 +295,7 @@ def attempt_facts(sources: Sources, cfg: FactConfig = FactConfig(),
                                 order, "n_tentativa")
 
     facts = keyed_facts.unionByName(orphans).drop("__converter")
-    facts = lookup_join(facts, directory, "id_agent", "left", cfg.broadcast_rows)
+    facts = lookups.join(facts, "directory", "id_agent", "left", cfg.broadcast_rows)
     return facts.select(
         *SCOPED_COLUMNS, "planning_cluster", "cluster_original", "ts_imported",
         "n_tentativa", *CONTEXT_COLUMNS,

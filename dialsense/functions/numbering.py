@@ -23,11 +23,14 @@ _ROW_IN_SLICE_MASK = (1 << 33) - 1
 
 def sequence_by_range(df: DataFrame, group_cols: list[str], order_cols: list,
                       out_col: str, num_partitions: int | None = None,
-                      max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                      max_broadcast_rows: int = 2_000_000,
+                      max_groups: int | None = None) -> DataFrame:
     """Add `out_col` = 1-based position of each row within its group by order.
 
     NULL group values form a group of their own. Rows equal in every ordering
-    column take consecutive numbers in an arbitrary order.
+    column take consecutive numbers in an arbitrary order. The offsets table
+    has at most (tasks x groups) rows: when the caller knows a bound on the
+    number of groups, that bound decides the broadcast without counting.
     """
     spark = df.sparkSession
     if num_partitions is None:
@@ -56,7 +59,11 @@ def sequence_by_range(df: DataFrame, group_cols: list[str], order_cols: list,
         "__first",
         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
     )
-    if fits_broadcast(offsets, max_broadcast_rows):
+    if max_groups is not None:
+        small = num_partitions * max_groups <= max_broadcast_rows
+    else:
+        small = fits_broadcast(offsets, max_broadcast_rows)
+    if small:
         offsets = F.broadcast(offsets)
     cond = reduce(
         lambda a, b: a & b,

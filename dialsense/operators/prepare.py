@@ -216,6 +216,10 @@ class FactLookups:
                           if getattr(out, name).count() <= max_broadcast_rows)
         return FactLookups(*frames, broadcastable=small)
 
+    def campaign_count(self) -> int:
+        """Rows of the campaign lookup (a configuration-sized table)."""
+        return self.campaigns.count()
+
     def join(self, big: DataFrame, name: str, on, how: str, max_rows: int) -> DataFrame:
         small = getattr(self, name)
         if name in self.broadcastable:
@@ -291,8 +295,10 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
         F.lit(0).alias("is_opp"),
         F.lit(None).cast("bigint").alias("__converter"),
     )
-    orphans = sequence_by_range(orphans, ["id_lead", "planning_cluster"],
-                                order, "n_tentativa")
+    # One orphan group per product, and products are at most the campaign rows.
+    orphans = sequence_by_range(orphans, ["id_lead", "planning_cluster"], order,
+                                "n_tentativa", max_broadcast_rows=cfg.broadcast_rows,
+                                max_groups=lookups.campaign_count())
 
     facts = keyed_facts.unionByName(orphans).drop("__converter")
     facts = lookups.join(facts, "directory", "id_agent", "left", cfg.broadcast_rows)

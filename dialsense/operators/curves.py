@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from dialsense.config import CurveConfig
 from dialsense.functions.expressions import hundred, lead_age_days, pct, r2, ratio2
-from dialsense.functions.joins import lookup_join
 from dialsense.sources.tables import require_columns
 
 SEGMENT = "planning_cluster"
@@ -121,7 +120,9 @@ def _score(cfg: CurveConfig, step: str, funnel: DataFrame, universe: DataFrame,
     ordered = seg.orderBy(F.col(step).asc_nulls_first())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    df = lookup_join(funnel, universe, SEGMENT, "inner")
+    # One universe row per segment; segments are the campaign map's products
+    # plus the configured roll-ups, so this side is small by construction.
+    df = funnel.join(F.broadcast(universe), SEGMENT, "inner")
     df = df.select(
         "*",
         pct(hit, tried).alias("P2C_marginal_pct"),

@@ -43,8 +43,9 @@ def lead_call_decisions(expanded: DataFrame, stops: DataFrame,
         F.max("n_tentativa").cast("int").alias("attempts"),
         (F.max("is_connect") == 1).alias("connected"),
         F.max("ts_started").alias("last_call"))
-    out = lookup_join(per_lead, stops.select("planning_cluster", "n_start_ss", "n_end_ss"),
-                      "planning_cluster", "left")
+    # One stop-point row per segment (products of the campaign map plus roll-ups).
+    out = per_lead.join(F.broadcast(stops.select("planning_cluster", "n_start_ss", "n_end_ss")),
+                        "planning_cluster", "left")
     decision = (F.when(F.col("connected"), F.lit("connected"))
                 .when(F.col("attempts") >= F.col("n_end_ss"), F.lit("stop"))
                 .when(F.col("attempts") >= F.col("n_start_ss"), F.lit("slow_down"))

@@ -114,3 +114,13 @@ def test_results_survive_repartitioning(spark, odd):
     a = C.attempt_curve(facts, CurveConfig())
     b = C.attempt_curve(facts.repartition(3, F.rand(seed=1)), CurveConfig())
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_last_weekly_snapshot_equals_current_stop_points(spark, odd):
+    from dialsense.plans import analysis_jobs as AJ
+
+    hist = AJ.stop_point_history(spark, odd)
+    last = hist.where(F.col("as_of") == dt.date(2026, 2, 1)).drop("as_of")
+    now = J.attempt_stop_points(spark, odd)
+    assert last.exceptAll(now).count() == 0 and now.exceptAll(last).count() == 0
+    assert hist.select("as_of").distinct().count() == 18

@@ -84,11 +84,14 @@ def first_success(expanded: DataFrame, step: str, out: str) -> DataFrame:
             .agg(F.min(step).cast("int").alias(out)))
 
 
-def step_funnel(expanded: DataFrame, step: str, with_rows: bool = False) -> DataFrame:
-    """Per segment and step: leads tried, connected, and first connected.
-
-    Counts are of distinct non-null leads. With `with_rows`, adds the rows at
-    the step divided by the leads tried (attempts per lead).
+def _funnel_and_universe(expanded: DataFrame, step: str,
+                         with_rows: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Per-step funnel and per-segment lead universe from one reduced table.
+
+    Both come from the (segment, lead, step) table after the first-success
+    window, which is already partitioned by (segment, lead): the universe's
+    distinct count needs no further large shuffle, and the fact build under
+    both is computed once.
     """
     per_lead = _lead_steps(expanded, step)
     lead_win = Window.partitionBy(SEGMENT, "id_lead")
@@ -109,7 +112,18 @@ def step_funnel(expanded: DataFrame, step: str, with_rows: bool = False) -> Data
         out = out.withColumn(
             "avg_tentativas_por_idade",
             ratio2("__rows", f"leads_tentados_{suffix}").cast("double")).drop("__rows")
-    return out
+    universe = per_lead.groupBy(SEGMENT).agg(
+        F.countDistinct("id_lead").alias("total_estoque_cluster"))
+    return out, universe
+
+
+def step_funnel(expanded: DataFrame, step: str, with_rows: bool = False) -> DataFrame:
+    """Per segment and step: leads tried, connected, and first connected.
+
+    Counts are of distinct non-null leads. With `with_rows`, adds the rows at
+    the step divided by the leads tried (attempts per lead).
+    """
+    return _funnel_and_universe(expanded, step, with_rows)[0]
 
 
 def _score(cfg: CurveConfig, step: str, funnel: DataFrame, universe: DataFrame,
@@ -186,8 +200,8 @@ AGE_CURVE_COLUMNS = (
 
 
 def attempt_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig()) -> DataFrame:
-    funnel = step_funnel(expanded, "n_tentativa")
-    scored = _score(cfg, "n_tentativa", funnel, lead_universe(expanded), by_age=False)
+    funnel, universe = _funnel_and_universe(expanded, "n_tentativa")
+    scored = _score(cfg, "n_tentativa", funnel, universe, by_age=False)
     return scored.select(*ATTEMPT_CURVE_COLUMNS)
 
 
@@ -196,8 +210,8 @@ def age_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig(
     aged = with_lead_age(expanded)
     if min_step is not None:
         aged = aged.where(F.col("dias_vida") >= min_step)
-    funnel = step_funnel(aged, "dias_vida", with_rows=True)
-    scored = _score(cfg, "dias_vida", funnel, lead_universe(aged), by_age=True)
+    funnel, universe = _funnel_and_universe(aged, "dias_vida", with_rows=True)
+    scored = _score(cfg, "dias_vida", funnel, universe, by_age=True)
     return scored.select(*AGE_CURVE_COLUMNS)
 
 

@@ -201,6 +201,8 @@ class FactLookups:
     directory: DataFrame
     # Lookups whose size was checked once and can be broadcast without a recount.
     broadcastable: frozenset = frozenset()
+    # Rows of the campaign lookup, once counted.
+    campaign_rows: int | None = None
 
     def pinned(self, max_broadcast_rows: int = FactConfig().broadcast_rows) -> "FactLookups":
         """The same lookups materialised once in the checkpoint folder.
@@ -211,14 +213,15 @@ class FactLookups:
         frames = [df.checkpoint(eager=True) for df in (
             self.campaigns, self.imports, self.context, self.opportunities,
             self.latest_opportunity, self.directory)]
-        out = FactLookups(*frames)
-        small = frozenset(name for name in ("campaigns", "directory")
-                          if getattr(out, name).count() <= max_broadcast_rows)
-        return FactLookups(*frames, broadcastable=small)
+        n_campaigns = frames[0].count()
+        small = frozenset(["campaigns"] if n_campaigns <= max_broadcast_rows else [])
+        if frames[5].count() <= max_broadcast_rows:
+            small = small | {"directory"}
+        return FactLookups(*frames, broadcastable=small, campaign_rows=n_campaigns)
 
     def campaign_count(self) -> int:
         """Rows of the campaign lookup (a configuration-sized table)."""
-        return self.campaigns.count()
+        return self.campaign_rows if self.campaign_rows is not None else self.campaigns.count()
 
     def join(self, big: DataFrame, name: str, on, how: str, max_rows: int) -> DataFrame:
         small = getattr(self, name)

@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dialsense.config import DEFAULT, INACTIVE_LABEL, QUADRANT_LABELS, TIER_LABELS
 from dialsense.functions.storage import new_work_dir

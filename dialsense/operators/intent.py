@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from dialsense.functions.expressions import lead_age_days
 
 TRAIN_BEFORE = dt.date(2026, 1, 1)
-FEATURE_COLUMNS = ("product_idx", "attempt_bucket", "call_hour", "age_bucket",
-                   "prior_connect_bucket", "prior_attempt_bucket")
 
 
 def attempt_features(facts: DataFrame, excluded=("Manual",)) -> DataFrame:

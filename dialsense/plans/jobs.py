@@ -2,8 +2,9 @@
 
 Every function here takes `(spark, source_dir)`, reads the seven extracts of
 `source_dir` with their declared schemas and composes the operators into one
-lazy Spark plan. Nothing is collected; the caller decides whether to show,
-write or count the result.
+lazy Spark plan. Nothing is collected. Jobs whose result is a table other
+systems read (the fact tables, the curves, the seating, the call decisions)
+write it with `written` and return the written table.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialsense.config import DEFAULT
+from dialsense.functions.storage import new_work_dir
 from dialsense.operators import curves as C
 from dialsense.operators import prepare as P
 from dialsense.sources.tables import Sources, load_sources
@@ -20,6 +22,27 @@ def _sources(spark: SparkSession, source_dir: str) -> Sources:
     return load_sources(spark, source_dir)
 
 
+def written(df: DataFrame, name: str, partition_by: str | None = None,
+            order_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a job's result as a table in a fresh folder and return the table.
+
+    Each run writes its own folder under the checkpoint root, so a rerun never
+    appends to an earlier result. A partitioned table is range-partitioned on
+    the partition column first, so each task writes a contiguous slice of it.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    if partition_by:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df.repartitionByRange(n, partition_by).write.partitionBy(partition_by).parquet(path)
+    elif order_by:
+        df.orderBy(*order_by).write.parquet(path)
+    else:
+        df.write.parquet(path)
+    back = spark.read.parquet(path)
+    return back.select(*[back[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])
+
+
 def facts_of(src: Sources) -> DataFrame:
     return P.attempt_facts(src, DEFAULT.facts)
 
@@ -69,14 +92,17 @@ def first_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attempt_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The attempt fact table, registered as the `attempt_facts` view."""
-    out = facts_of(_sources(spark, source_dir))
+    """The attempt fact table, written partitioned by call date and registered
+    as the `attempt_facts` view for the curve jobs."""
+    out = written(facts_of(_sources(spark, source_dir)), "attempt_facts", "call_date")
     out.createOrReplaceTempView("attempt_facts")
     return out
 
 
 def attempt_facts_deduped(spark: SparkSession, source_dir: str) -> DataFrame:
-    return deduped_facts_of(_sources(spark, source_dir))
+    """One fact row per attempt, written partitioned by call date."""
+    return written(deduped_facts_of(_sources(spark, source_dir)), "attempt_facts_deduped",
+                   "call_date")
 
 
 # --- exhaustion curves ------------------------------------------------------
@@ -108,21 +134,33 @@ def age_step_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.step_funnel(aged, "dias_vida", with_rows=True)
 
 
-def attempt_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def _attempt_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.attempt_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves)
 
 
-def age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+def _age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.age_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves)
 
 
+def attempt_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The attempt curve, written ordered by segment and attempt number."""
+    return written(_attempt_curve(spark, source_dir), "attempt_curve",
+                   order_by=("planning_cluster", "n_tentativa"))
+
+
+def age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The age curve, written ordered by segment and lead age."""
+    return written(_age_curve(spark, source_dir), "age_curve",
+                   order_by=("planning_cluster", "dias_vida"))
+
+
 def age_curve_nonnegative(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.age_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves, min_step=0)
 
 
 def attempt_stop_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.stop_points(attempt_curve(spark, source_dir))
+    return C.stop_points(_attempt_curve(spark, source_dir))
 
 
 def age_stop_points(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.stop_points(age_curve(spark, source_dir))
+    return C.stop_points(_age_curve(spark, source_dir))

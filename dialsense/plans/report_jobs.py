@@ -11,7 +11,7 @@ from dialsense.operators import curves as C
 from dialsense.operators import prepare as P
 from dialsense.operators import quality as Q
 from dialsense.operators import reports as R
-from dialsense.plans.jobs import _sources, deduped_facts_of, facts_of
+from dialsense.plans.jobs import _sources, deduped_facts_of, facts_of, written
 from dialsense.sources.tables import SCHEMAS, Sources, read_table
 
 
@@ -31,7 +31,7 @@ def lead_call_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = facts_of(src)
     expanded = C.expand_segments(facts, DEFAULT.curves)
     stops = C.stop_points(C.attempt_curve_from_expanded(expanded, DEFAULT.curves))
-    return R.lead_call_decisions(expanded, stops, DEFAULT.curves)
+    return written(R.lead_call_decisions(expanded, stops, DEFAULT.curves), "lead_call_decisions")
 
 
 def attempt_cap_breaches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from dialsense.operators import allocation as A
 from dialsense.operators import clustering as K
 from dialsense.operators import elasticity as E
 from dialsense.operators import scores as S
-from dialsense.plans.jobs import _sources, facts_of
+from dialsense.plans.jobs import _sources, facts_of, written
 from dialsense.sources.tables import Sources
 
 SWEEP_SHARES = (0.45, 0.50, 0.55, 0.60, 0.65)
@@ -139,8 +139,9 @@ def _seats(spark: SparkSession) -> DataFrame:
 
 
 def seat_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The optimal seating, written as the seating table."""
     values = _values(_sources(spark, source_dir))
-    return A.assign_seats(values, _seats(spark))
+    return written(A.assign_seats(values, _seats(spark)), "seat_assignment")
 
 
 def assignment_summary(spark: SparkSession, source_dir: str) -> DataFrame:

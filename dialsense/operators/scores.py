@@ -10,15 +10,15 @@ Windows are trailing day ranges ending at `as_of`: (as_of - n days, as_of].
 Opportunities are counted on connected fact rows only. All rows count,
 including opportunity fan-out copies.
 
-The per-entity tables are small (one row per channel or analyst), so the
-highest-connects reference is a window over the whole aggregated table.
+The highest-connects reference is a one-row aggregate, broadcast to every
+task, so no task has to hold the whole per-entity table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialsense.config import AllocationConfig, ScoreConfig
@@ -41,15 +41,19 @@ def _window_metrics(cond: Column, suffix: str) -> list[Column]:
 
 
 def _rate_and_score(df: DataFrame, suffix: str, score_col: str) -> DataFrame:
-    conn, opps = F.col(f"vol_conectadas_{suffix}"), F.col(f"vol_opps_{suffix}")
-    top = F.max(conn).over(Window.partitionBy())
+    conn_name = f"vol_conectadas_{suffix}"
+    conn, opps = F.col(conn_name), F.col(f"vol_opps_{suffix}")
+    # The highest connects is a one-row aggregate joined on a constant key
+    # and broadcast, so every task scores its own rows.
+    top = df.groupBy(F.lit(1).alias("__k")).agg(F.max(conn_name).alias("__top"))
+    df = df.withColumn("__k", F.lit(1)).join(F.broadcast(top), "__k", "left").drop("__k")
     c2o = F.coalesce(pct(opps, conn), F.lit(0))
-    damped = r2(c2o * F.sqrt(conn / F.nullif(top, F.lit(0))))
+    damped = r2(c2o * F.sqrt(conn / F.nullif(F.col("__top"), F.lit(0))))
     return df.select(
         "*",
         c2o.cast("double").alias(f"c2o_pct_{suffix}"),
         F.when(conn > 0, damped).otherwise(F.lit(0.0)).cast("double").alias(score_col),
-    )
+    ).drop("__top")
 
 
 def channel_scores(facts: DataFrame, cfg: ScoreConfig = ScoreConfig()) -> DataFrame:

@@ -128,3 +128,24 @@ def test_library_imports_without_a_session():
             "dialsense.streaming.jobs")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", code], check=True, cwd=root)
+
+
+def test_incremental_renumbers_attempts_without_lead_from_the_new_one_on(spark, tiny):
+    import datetime as dt
+
+    from dialsense.sources.tables import SCHEMAS
+
+    src = load_sources(spark, tiny)
+    base = dt.datetime(2025, 10, 10, 8)
+    # Made-up attempts without a lead; later batches bring earlier start times.
+    rows = [(900000 + i, 1, i, 157, None, 9, None, None, base + dt.timedelta(minutes=m), None, None)
+            for i, m in enumerate([30, 10, 50, 20, 40, 5])]
+    frame = spark.createDataFrame(rows, SCHEMAS["dial_attempts"])
+    store = INC.IncrementalFacts(spark, src, tempfile.mkdtemp(prefix="orph-"))
+    for seq, ids in enumerate([(0, 1), (2,), (3, 4), (5,)]):
+        batch = frame.where(F.col("id_call").isin(*ids))
+        store.apply(seq, batch)
+        got = sorted((r["ts_started"], r["n_tentativa"]) for r in store.table().collect()
+                     if r["id_lead"] is None)
+        assert [n for _, n in got] == list(range(1, len(got) + 1))
+    assert len(got) == 6

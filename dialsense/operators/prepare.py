@@ -261,8 +261,13 @@ def attempt_facts(sources: Sources, cfg: FactConfig = FactConfig(),
 
 def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
                         cfg: FactConfig = FactConfig(),
-                        dedupe_opportunities: bool = False) -> DataFrame:
-    """The fact table of `attempts` given prebuilt lookups (see attempt_facts)."""
+                        dedupe_opportunities: bool = False,
+                        with_leadless: bool = True) -> DataFrame:
+    """The fact table of `attempts` given prebuilt lookups (see attempt_facts).
+
+    With `with_leadless=False` the caller guarantees every attempt has a lead
+    id, and the separate numbering path for attempts without one is left out.
+    """
     scoped = _in_scope(attempts, None, cfg, lookups)
 
     # Lead-keyed lookups: all joined on id_lead, sharing one shuffle.
@@ -289,21 +294,23 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
     w = Window.partitionBy("id_lead", "planning_cluster").orderBy(*order)
     keyed_facts = joined.withColumn("n_tentativa", F.row_number().over(w))
 
-    # Attempts without a lead: no lead lookup can match; number them by range.
-    orphans = scoped.where(F.col("id_lead").isNull()).select(
-        "*",
-        F.lit(None).cast("timestamp_ntz").alias("ts_imported"),
-        *[F.lit(None).cast("date" if c == "prospect_date" else "string").alias(c)
-          for c in CONTEXT_COLUMNS],
-        F.lit(0).alias("is_opp"),
-        F.lit(None).cast("bigint").alias("__converter"),
-    )
-    # One orphan group per product, and products are at most the campaign rows.
-    orphans = sequence_by_range(orphans, ["id_lead", "planning_cluster"], order,
-                                "n_tentativa", max_broadcast_rows=cfg.broadcast_rows,
-                                max_groups=lookups.campaign_count())
-
-    facts = keyed_facts.unionByName(orphans).drop("__converter")
+    facts = keyed_facts
+    if with_leadless:
+        # Attempts without a lead: no lead lookup can match; number them by range.
+        orphans = scoped.where(F.col("id_lead").isNull()).select(
+            "*",
+            F.lit(None).cast("timestamp_ntz").alias("ts_imported"),
+            *[F.lit(None).cast("date" if c == "prospect_date" else "string").alias(c)
+              for c in CONTEXT_COLUMNS],
+            F.lit(0).alias("is_opp"),
+            F.lit(None).cast("bigint").alias("__converter"),
+        )
+        # One orphan group per product, and products are at most the campaign rows.
+        orphans = sequence_by_range(orphans, ["id_lead", "planning_cluster"], order,
+                                    "n_tentativa", max_broadcast_rows=cfg.broadcast_rows,
+                                    max_groups=lookups.campaign_count())
+        facts = keyed_facts.unionByName(orphans)
+    facts = facts.drop("__converter")
     facts = lookups.join(facts, "directory", "id_agent", "left", cfg.broadcast_rows)
     return facts.select(
         *SCOPED_COLUMNS, "planning_cluster", "cluster_original", "ts_imported",

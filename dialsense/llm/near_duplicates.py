@@ -23,15 +23,18 @@ An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from dialsense.functions.shipping import ship_with_udfs
 from dialsense.functions.storage import new_work_dir
+from dialsense.llm import rolling
+from dialsense.llm.bloom import flag_possible
 from dialsense.llm.components import connected_components
 from dialsense.llm.text import WORD, read_table
 
@@ -39,43 +42,36 @@ from dialsense.llm.text import WORD, read_table
 FREQUENT = 100_000
 #: N-grams counted together before those seen once are let go.
 COUNTED = 2_000_000
-KNOWN_WORDS = 400_000
 SKETCH_BITS = 256
 
 
-class WordHashes(dict):
-    """64-bit hashes of words; each distinct word is hashed once while there is room."""
-
-    def __missing__(self, word: bytes) -> int:
-        value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        if len(self) < KNOWN_WORDS:
-            self[word] = value
-        return value
-
-
-def ngram_set(text: str | None, n: int, known: WordHashes) -> np.ndarray:
+def ngram_set(text: str | None, n: int) -> np.ndarray:
     """Sorted distinct hashes of the text's word n-grams.
 
     A text of fewer words is one n-gram as a whole. Only A-Z are lower-cased,
     and only ASCII white space parts words.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, "u8")
-    hashes = np.fromiter(map(known.__getitem__, words), "u8", len(words))
-    n = min(n, len(words))
-    grams = np.full(len(words) - n + 1, n, "u8")
+    hashes = rolling.word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
+    if not len(hashes):
+        return hashes
+    n = min(n, len(hashes))
+    grams = np.full(len(hashes) - n + 1, n, "u8")
     for i in range(n):
         grams = (grams ^ hashes[i:i + len(grams)]) * np.uint64(0x9E3779B97F4A7C15)
         grams ^= grams >> np.uint64(32)
     return np.unique(grams)
 
 
+def set_id(grams: np.ndarray) -> int:
+    """A signed 64-bit name that only equal sets share."""
+    return xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
+
+
 def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     """The most frequent n-grams, from rarest to most frequent, by lossy counting."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, held, size = WordHashes(), [], 0
+        held, size = [], 0
 
         def recurring() -> pd.DataFrame:
             grams, counts = np.unique(np.concatenate(held or [np.empty(0, "u8")]), return_counts=True)
@@ -83,7 +79,7 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
 
         for frame in frames:
             for text in frame["text"]:
-                held.append(ngram_set(text, n, known))
+                held.append(ngram_set(text, n))
                 size += len(held[-1])
                 if size > COUNTED:
                     yield recurring()
@@ -102,18 +98,16 @@ def describe_sets(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -
     ordered = frequent[by_value]
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for frame in frames:
             rows = []
             for text in frame["text"]:
-                grams = ngram_set(text, n, known)
+                grams = ngram_set(text, n)
                 at = np.minimum(np.searchsorted(ordered, grams), max(len(ordered) - 1, 0))
                 common = ordered[at] == grams if len(ordered) else np.zeros(len(grams), bool)
                 rare_first = np.concatenate([grams[~common], frequent[np.sort(by_value[at[common]])]])
                 prefix = rare_first[:len(grams) + 1 - -(-percent * len(grams) // 100)]
                 odd = np.bincount((grams >> np.uint64(56)).astype("i8"), minlength=SKETCH_BITS) & 1
-                digest = blake2b(grams.tobytes(), digest_size=8).digest()
-                rows.append((int.from_bytes(digest, "little", signed=True), len(grams),
+                rows.append((set_id(grams), len(grams),
                              np.packbits(odd.astype(bool)).view("<i8"), prefix.view("i8")))
             yield pd.DataFrame(rows, columns=["set_id", "size", "sketch", "prefix"]).assign(
                 doc_id=frame["doc_id"].astype("Int64"), text_id=frame["text_id"])
@@ -134,32 +128,35 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return length & position & ((100 + percent) * apart <= (100 - percent) * sizes)
 
 
-def ngram_sets_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """(set_id, grams) of the wanted (doc_id, set_id), from the texts."""
-
-    def build(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
-        for frame in frames:
-            grams = [ngram_set(t, n, known) for t in frame["text"]]
-            ids = [int.from_bytes(blake2b(g.tobytes(), digest_size=8).digest(), "little", signed=True)
-                   for g in grams]
-            yield pd.DataFrame({"set_id": ids, "grams": [g.view("i8") for g in grams]})
-
-    texts = docs.select("doc_id", "text").join(
-        wanted.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    found = texts.mapInPandas(build, "set_id long, grams array<long>")
-    # A repeated doc_id may bring other texts along, or the same text twice.
-    return (found.join(wanted.select("set_id"), "set_id", "left_semi")
-            .groupBy("set_id").agg(F.first("grams").alias("grams")))
+def verify(pairs: DataFrame, members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough.
 
+    Sets are built again from the texts, which take less room on the way than
+    sets do. `members` names one row of `docs` per set by `row_id`; a Bloom
+    filter keeps most of the other texts from being shuffled.
+    """
 
-def verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    one = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
-    two = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - common
-    return pairs.join(one, "a").join(two, "b").where(100 * common >= percent * union).select("a", "b")
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        grams_of = lru_cache(16)(lambda text: ngram_set(text, n))
+        for frame in frames:
+            similar = []
+            for one, two in zip(frame["text_a"], frame["text_b"]):
+                x, y = grams_of(one), grams_of(two)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                similar.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield frame.loc[similar, ["a", "b"]]
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    keyed = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("row_id"), "text")
+    texts = (flag_possible(keyed, F.col("row_id"), members.join(wanted, "set_id").select("row_id"))
+             .where("possible").select("row_id", "text").repartition("row_id"))
+    rows = pairs
+    for side in ("a", "b"):
+        rows = rows.join(members.select(F.col("set_id").alias(side), F.col("row_id").alias(f"row_{side}")), side)
+    for side in ("a", "b"):
+        rows = rows.join(texts.select(F.col("row_id").alias(f"row_{side}"), F.col("text").alias(f"text_{side}")),
+                         f"row_{side}")
+    return rows.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -170,6 +167,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     group_id tells groups apart even where no doc_id is known, and is null for
     texts without a word. text_id is a hash of the text.
     """
+    ship_with_udfs(rolling.__name__)
     ship_with_udfs(__name__)
     spark = docs.sparkSession
     path = new_work_dir(spark, "near-duplicates")
@@ -185,11 +183,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         "set_id", "size", F.posexplode("prefix").alias("at", "gram"))
     shared = prefixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     recurring = prefixes.join(shared.hint("shuffle_hash"), "gram")
-    members = filled.groupBy("set_id").agg(F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id"))
-    postings = stored(recurring.join(members, "set_id").select(
-        "gram", "doc_id", F.struct("set_id", "size", "at", "sketch").alias("posting")), "postings")
-    sets = stored(ngram_sets_of(docs, postings.select(
-        "doc_id", F.col("posting.set_id").alias("set_id")).distinct(), n), "sets")
+    members = filled.groupBy("set_id").agg(F.first("sketch").alias("sketch"),
+                                            F.min(F.xxhash64("doc_id", "text_id")).alias("row_id"))
+    postings = stored(recurring.join(members.drop("row_id"), "set_id").select(
+        "gram", F.struct("set_id", "size", "at", "sketch").alias("posting")), "postings")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        return stored(verify(pairs, members.select("set_id", "row_id"), docs, n, percent), f"{name}-links")
 
     def pair(a: str, b: str) -> list[Column]:
         x, y = F.col(f"{a}.set_id"), F.col(f"{b}.set_id")
@@ -201,7 +201,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     tried = stored(postings.join(hubs, "gram")
                    .where((F.col("posting.set_id") != F.col("hub.set_id")) & may_link("posting", "hub", percent))
                    .select(*pair("posting", "hub")).distinct(), "tried")
-    links = stored(verify(tried, sets, percent), "links")
+    links = linked(tried, "tried")
 
     # Then the pairs that cross components: those outside the component of a
     # random member against all others of the n-gram.
@@ -221,7 +221,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
                           | (F.col("posting.set_id") < F.col("other.set_id")))
                        & may_link("posting", "other", percent))
                 .select(*pair("posting", "other")).distinct())
-    crossed = verify(crossing.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    crossed = linked(stored(crossing.join(tried, ["a", "b"], "left_anti"), "crossing"), "crossing")
 
     final = connected_components(links.unionByName(crossed)).select(
         F.col("node").alias("set_id"), F.col("component"))

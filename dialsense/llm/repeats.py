@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from dialsense.functions.shipping import ship_with_udfs
 from dialsense.functions.storage import new_work_dir
+from dialsense.llm import rolling
 from dialsense.llm.text import read_table
 
 SEED = 25
@@ -37,34 +38,17 @@ MOST_PLACES = 50_000
 #: Bytes of stretches that a task compares at a time.
 STRETCH_BYTES = 16 << 20
 
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0x100000001B3
-_INVERSE = pow(_BASE, -1, 1 << 64)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = x * _MULTIPLIER
-    x ^= x >> np.uint64(29)
-    return x * _MULTIPLIER
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n, base, "u8")
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
-
 
 def seed_ranks(data: np.ndarray) -> np.ndarray:
     """Rank of the SEED bytes that start at each position."""
-    sums = np.zeros(len(data) + 1, "u8")
-    np.cumsum((data.astype("u8") + np.uint64(1)) * _powers(_BASE, len(data)), out=sums[1:])
+    sums = rolling.running_hash(data)
     inner = sums[SEED:] - sums[:-SEED]
-    return _mixed(inner * _powers(_INVERSE, len(inner)))
+    return rolling.mixed(inner * rolling.powers(rolling.INVERSE, len(inner)))
 
 
 def double(ranks: np.ndarray, length: int) -> np.ndarray:
     """Ranks of twice the length: the pair of ranks `length` apart."""
-    return _mixed(_mixed(ranks[:-length]) + ranks[length:])
+    return rolling.mixed(rolling.mixed(ranks[:-length]) + ranks[length:])
 
 
 def span_ranks(data: np.ndarray) -> np.ndarray:
@@ -207,6 +191,7 @@ def repeated_spans(docs: DataFrame, most_places: int = MOST_PLACES) -> DataFrame
     `whole` says that the text has a copy; `marks` lists repeated (start, end),
     which may overlap. text_id is xxhash64 of the text.
     """
+    ship_with_udfs(rolling.__name__)
     ship_with_udfs(__name__)
     path = new_work_dir(docs.sparkSession, "repeated-passages")
     spark = docs.sparkSession

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialsense.llm.bloom import MOST_WORDS, flag_possible
 from dialsense.llm.text import read_table
 
 
@@ -38,11 +39,6 @@ RULES = (
     UrlRule("block", "com", "/de/"),
 )
 
-#: Bits that each listed URL sets in its word, and the most words of a filter.
-#: 2^18 words take about 10 MB as a broadcast table, however long the list is.
-BITS_PER_KEY = 4
-MOST_WORDS = 1 << 18
-
 
 def url_host(url: Column) -> Column:
     host = F.regexp_extract(url, r"^(?s:.*?)://([^/?#]*)", 1)
@@ -69,26 +65,6 @@ def rule_for(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column:
         for r in longest_first])
 
 
-def _word(key: Column, n_words: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_words))
-
-
-def _bits(key: Column) -> Column:
-    """The bits of a key within its word, from an independent hash."""
-    mixed, mask = F.xxhash64(F.lit("bits"), key), F.lit(0).cast("long")
-    for i in range(BITS_PER_KEY):
-        bit = F.shiftright(mixed, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    return mask
-
-
-def bloom_words(listed: DataFrame, n_words: int) -> DataFrame:
-    """Blocked Bloom filter of a column `url`: rows (word, held), at most n_words."""
-    return (listed.where("url IS NOT NULL")
-            .groupBy(_word(F.col("url"), n_words).alias("word"))
-            .agg(F.bit_or(_bits(F.col("url"))).alias("held")))
-
-
 def judge_pages(pages: DataFrame, listed: DataFrame,
                 rules: tuple[UrlRule, ...] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict, listed) for every page.
@@ -102,10 +78,9 @@ def judge_pages(pages: DataFrame, listed: DataFrame,
     keyed = parsed.select("*", rule_for(F.col("host"), F.col("path"), rules).alias("fits"),
                           F.when(F.col("host") != "", canonical_url(F.col("host"), F.col("path")))
                           .alias("key"))
-    passed = (keyed.withColumn("word", F.when(F.col("fits").isNull(), _word(F.col("key"), n_words)))
-              .join(F.broadcast(bloom_words(listed, n_words)), "word", "left")
-              .withColumn("key", F.when(
-                  F.col("held").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")), F.col("key"))))
+    asked = keyed.withColumn("key", F.when(F.col("fits").isNull(), F.col("key")))
+    passed = (flag_possible(asked, F.col("key"), listed, n_words)
+              .withColumn("key", F.when(F.col("possible"), F.col("key"))))
     # Only possible hits keep a key; the others match nothing and need no lookup.
     possible = passed.where("key IS NOT NULL").join(
         listed.select(F.col("url").alias("key"), F.lit(True).alias("hit")), "key", "left")

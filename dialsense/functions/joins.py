@@ -1,15 +1,13 @@
-"""Joins to lookup tables whose size is checked before broadcasting.
+"""Joins to lookup tables.
 
-A lookup (campaigns, agents, channels, analysts) is broadcast only after a
-count proves it fits under a row bound; above the bound the join falls back
-to a regular shuffle join, so a lookup that grows with the data can never
-blow up executor memory.
+Adaptive execution measures a lookup's bytes at run time and broadcasts it or
+shuffles both sides, so a join needs no row count of its own. `fits_broadcast`
+is for results that the caller collects.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def fits_broadcast(small: DataFrame, max_rows: int) -> bool:
@@ -18,8 +16,6 @@ def fits_broadcast(small: DataFrame, max_rows: int) -> bool:
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
-                max_rows: int = 2_000_000) -> DataFrame:
-    """Join `big` to a lookup, broadcasting the lookup when its size allows."""
-    if fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
+                max_rows: int | None = None) -> DataFrame:
+    """Join `big` to a lookup; adaptive execution picks the join by its size."""
     return big.join(small, on, how)

@@ -2,77 +2,39 @@
 
 `Window.partitionBy(g).orderBy(o)` sends a whole group to one task. That is
 right for bounded groups (one lead's attempts) but not for a hot group, such
-as every attempt without a lead id. `sequence_by_range` numbers rows 1, 2, ...
-per group in order without that bottleneck: rows are range-partitioned by
-(group, order), each task numbers its own slice, and the slice counts of
-earlier tasks (a table of tasks x groups) give the offsets. Use it for a few
-large groups; many small groups are cheaper with a plain window.
+as every attempt without a lead id. `sequence_in_buckets` numbers rows 1, 2, ...
+per group without that bottleneck: rows are numbered within buckets that follow
+the order, such as minutes, and the counts of earlier buckets are added. A
+row's bucket depends on the row alone, so recomputed tasks agree.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialsense.functions.joins import fits_broadcast
 
-_ROW_IN_SLICE_MASK = (1 << 33) - 1
-
-
-def sequence_by_range(df: DataFrame, group_cols: list[str], order_cols: list,
-                      out_col: str, num_partitions: int | None = None,
-                      max_broadcast_rows: int = 2_000_000,
-                      max_groups: int | None = None) -> DataFrame:
+def sequence_in_buckets(df: DataFrame, group_cols: list[str], bucket: Column,
+                        order_cols: list, out_col: str) -> DataFrame:
     """Add `out_col` = 1-based position of each row within its group by order.
 
-    NULL group values form a group of their own. Rows equal in every ordering
-    column take consecutive numbers in an arbitrary order. The offsets table
-    has at most (tasks x groups) rows: when the caller knows a bound on the
-    number of groups, that bound decides the broadcast without counting.
+    `bucket` must never fall along the order. NULL groups and buckets count as
+    values of their own. Rows equal in every ordering column take consecutive
+    numbers in an arbitrary order.
     """
-    spark = df.sparkSession
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(c) for c in group_cols] + [
-        F.col(c) if isinstance(c, str) else c for c in order_cols
-    ]
-    ranged = (df.repartitionByRange(num_partitions, *sort_cols)
-              .sortWithinPartitions(*sort_cols))
-    # monotonically_increasing_id holds the task id in its upper bits and the
-    # row's index within the task in the lower 33 bits.
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.select(
-        "*",
-        F.shiftright(mid, 33).alias("__slice"),
-        mid.bitwiseAND(F.lit(_ROW_IN_SLICE_MASK)).alias("__pos"),
-    )
-    # Per (slice, group): first index in the slice and its number of rows.
-    slices = tagged.groupBy("__slice", *group_cols).agg(
-        F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*group_cols).orderBy("__slice").rowsBetween(
+    keys = [*group_cols, "__bucket"]
+    tagged = df.withColumn("__bucket", bucket)
+    before = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        F.col("__slice").alias("__o_slice"),
-        *[F.col(c).alias(f"__o_{c}") for c in group_cols],
-        "__first",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-    )
-    if max_groups is not None:
-        small = num_partitions * max_groups <= max_broadcast_rows
-    else:
-        small = fits_broadcast(offsets, max_broadcast_rows)
-    if small:
-        offsets = F.broadcast(offsets)
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col("__slice") == F.col("__o_slice")]
-        + [F.col(c).eqNullSafe(F.col(f"__o_{c}")) for c in group_cols],
-    )
-    numbered = tagged.join(offsets, cond, "inner")
-    return numbered.withColumn(
-        out_col,
-        (F.col("__pos") - F.col("__first") + F.col("__offset") + 1).cast("int"),
-    ).drop("__slice", "__pos", "__first", "__offset", "__o_slice",
-           *[f"__o_{c}" for c in group_cols])
+    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        *[F.col(c).alias(f"__o{i}") for i, c in enumerate(keys)],
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    same = reduce(lambda a, b: a & b,
+                  [F.col(c).eqNullSafe(F.col(f"__o{i}")) for i, c in enumerate(keys)])
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
+    return (tagged.withColumn("__within", within).join(offsets, same)
+            .withColumn(out_col, (F.col("__within") + F.col("__offset")).cast("int"))
+            .drop("__bucket", "__within", "__offset", *[f"__o{i}" for i in range(len(keys))]))

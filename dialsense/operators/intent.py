@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialsense.functions.expressions import lead_age_days
@@ -27,6 +27,11 @@ from dialsense.functions.expressions import lead_age_days
 TRAIN_BEFORE = dt.date(2026, 1, 1)
 
 
+def _log_bucket(count: Column) -> Column:
+    """Half powers of two: fine for small counts, open to the largest."""
+    return F.floor(2 * F.log2(count + F.lit(1.0))).cast("double")
+
+
 def attempt_features(facts: DataFrame, excluded=("Manual",)) -> DataFrame:
     """Model rows: one per fact row of a non-excluded product, with features."""
     rows = facts.where(F.col("planning_cluster").isNotNull()
@@ -48,13 +53,13 @@ def attempt_features(facts: DataFrame, excluded=("Manual",)) -> DataFrame:
     return both.select(
         "id_attempts_raw_data", "planning_cluster", "call_date",
         F.col("is_connect").cast("double").alias("label"),
-        F.least(F.col("n_tentativa"), F.lit(20)).cast("double").alias("attempt_bucket"),
+        _log_bucket(F.col("n_tentativa")).alias("attempt_bucket"),
         F.col("call_hour").cast("double").alias("call_hour"),
-        # 0: unknown age, 1: negative, then 2 + days capped at 60
+        # 0: unknown age, 1: negative, then by the logarithm of the days
         F.when(age.isNull(), F.lit(0.0)).when(age < 0, F.lit(1.0))
-        .otherwise(F.least(age, F.lit(60)) + 2.0).alias("age_bucket"),
-        F.least(F.col("prior_connects"), F.lit(3)).cast("double").alias("prior_connect_bucket"),
-        F.least(F.col("prior_attempts"), F.lit(20)).cast("double").alias("prior_attempt_bucket"),
+        .otherwise(_log_bucket(age) + 2.0).alias("age_bucket"),
+        _log_bucket(F.col("prior_connects")).alias("prior_connect_bucket"),
+        _log_bucket(F.col("prior_attempts")).alias("prior_attempt_bucket"),
     )
 
 

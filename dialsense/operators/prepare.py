@@ -27,7 +27,7 @@ from dialsense.config import (
 )
 from dialsense.functions.expressions import flag, handle_seconds, ntz
 from dialsense.functions.joins import lookup_join
-from dialsense.functions.numbering import sequence_by_range
+from dialsense.functions.numbering import sequence_in_buckets
 from dialsense.sources.tables import ATTEMPT_COLUMNS, Sources, require_columns
 
 CAMPAIGN_COLUMNS = ("id_campaign", "campaign_name", "macro_product",
@@ -296,7 +296,7 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
 
     facts = keyed_facts
     if with_leadless:
-        # Attempts without a lead: no lead lookup can match; number them by range.
+        # Attempts without a lead: no lead lookup can match; number them in time buckets.
         orphans = scoped.where(F.col("id_lead").isNull()).select(
             "*",
             F.lit(None).cast("timestamp_ntz").alias("ts_imported"),
@@ -305,10 +305,9 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
             F.lit(0).alias("is_opp"),
             F.lit(None).cast("bigint").alias("__converter"),
         )
-        # One orphan group per product, and products are at most the campaign rows.
-        orphans = sequence_by_range(orphans, ["id_lead", "planning_cluster"], order,
-                                    "n_tentativa", max_broadcast_rows=cfg.broadcast_rows,
-                                    max_groups=lookups.campaign_count())
+        # One group per product, too large for a task: numbered minute by minute.
+        orphans = sequence_in_buckets(orphans, ["planning_cluster"],
+                                      F.date_trunc("minute", "ts_started"), order, "n_tentativa")
         facts = keyed_facts.unionByName(orphans)
     facts = facts.drop("__converter")
     facts = lookups.join(facts, "directory", "id_agent", "left", cfg.broadcast_rows)

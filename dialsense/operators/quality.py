@@ -23,13 +23,17 @@ def null_profile(table_name: str, df: DataFrame) -> DataFrame:
         for c in df.columns])
     cells = df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
     per_value = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
         .cast("bigint").alias("null_count"),
         F.count(F.col("value")).cast("bigint").alias("distinct_count"),
-    ).select(F.lit(table_name).alias("table_name"), "column_name", "row_count",
-             "null_count", "distinct_count")
+    )
+    # An empty table has no cells, but its columns are reported all the same.
+    columns = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return columns.join(found, "column_name", "left").na.fill(0).select(
+        F.lit(table_name).alias("table_name"), "column_name", "row_count",
+        "null_count", "distinct_count")
 
 
 def null_profiles(tables: dict[str, DataFrame]) -> DataFrame:
@@ -38,17 +42,12 @@ def null_profiles(tables: dict[str, DataFrame]) -> DataFrame:
                   [null_profile(name, df) for name, df in tables.items()])
 
 
-def _row_text(cols) -> F.Column:
-    # NULL fields are written as JSON nulls, so NULL matches NULL.
-    return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
-
-
 def attempt_duplicates(attempts: DataFrame) -> DataFrame:
     """Attempt ids delivered more than once, and whether all copies are identical."""
-    text = _row_text([F.col(c) for c in ATTEMPT_COLUMNS])
+    row = F.struct(*ATTEMPT_COLUMNS)
     per_id = attempts.groupBy("id_attempts_raw_data").agg(
         F.count(F.lit(1)).alias("copies"),
-        (F.min(text) == F.max(text)).alias("all_identical"))
+        F.min(row).eqNullSafe(F.max(row)).alias("all_identical"))
     return per_id.where(F.col("copies") > 1)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from dialsense.functions.numbering import sequence_by_range
+from dialsense.operators.prepare import attempt_facts
+from dialsense.functions.numbering import sequence_in_buckets
 from dialsense.operators import reports as R
 from dialsense.plans import incremental as INC
 from dialsense.plans import jobs as J
@@ -99,14 +101,31 @@ def test_planning_run_resumes_with_same_result(spark, tiny):
     assert any(d.startswith("call_date=") for d in facts_dirs)
 
 
-def test_range_sequence_equals_window_numbering(spark):
-    df = spark.range(0, 5000).select(
-        (F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 1000).alias("o"), "id")
-    ranged = sequence_by_range(df, ["g"], ["o", "id"], "n", num_partitions=7)
+def test_a_later_day_is_merged_after_an_earlier_run(spark, tiny):
+    src = load_sources(spark, tiny)
+    day = F.to_date("ts_started")
+    last = src.attempts.agg(F.max(day)).first()[0]
+    recent = src.attempts.where((day > F.date_sub(F.lit(last), 4)) | day.isNull())
+    # The first run already holds attempts without a start time.
+    first = recent.where((day < F.lit(last)) | day.isNull())
+    store_dir = tempfile.mkdtemp(prefix="incr-")
+    INC.merge_daily_batches(spark, first, src, store_dir)
+    merged = INC.merge_daily_batches(spark, recent, src, store_dir)
+    assert rows_of_spark(merged) == rows_of_spark(attempt_facts(replace(src, attempts=recent)))
+
+
+def test_large_groups_are_numbered_without_gaps(spark):
+    n = 300_000
+    df = spark.range(0, n).select(
+        F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"),
+        (F.col("id") * 7919 % 100_003).alias("o"), "id", F.uuid().alias("other"))
+    numbered = sequence_in_buckets(df, ["g"], F.floor(F.col("o") / 50), ["o", "id"], "n")
+    path = tempfile.mkdtemp(prefix="numbers-") + "/t"
+    numbered.write.parquet(path)
+    stored = spark.read.parquet(path)
     w = Window.partitionBy("g").orderBy("o", "id")
-    windowed = df.withColumn("n", F.row_number().over(w))
-    assert ranged.select("g", "o", "id", "n").exceptAll(windowed).count() == 0
-    assert ranged.count() == 5000
+    wrong = stored.withColumn("want", F.row_number().over(w)).where("n != want")
+    assert stored.count() == n and wrong.count() == 0
 
 
 def test_top_leads_rank_and_ties(spark):

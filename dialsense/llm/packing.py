@@ -9,15 +9,18 @@ into groups of a bounded number, and every group is packed on its own, so
 groups run in parallel and no task grows with the corpus.
 
 A null or empty text is a single end id. Repeated rows are packed each for
-itself. Very long texts are tokenised in parts at white space. An empty table
-gives an empty result.
+itself. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -30,13 +33,19 @@ SEQUENCE = 4096
 END_ID = 2
 GROUP_DOCS = 8192
 #: Distinct words whose ids a task remembers; beyond it the memory starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+#: Texts whose new words are tokenised at once.
+TEXTS_TOGETHER = 200
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
 
 
+#: Punctuation that ends a word of a-z is a token of its own; parting it leaves fewer distinct words.
+_CLOSING = re.compile(rb"(?<=[a-z])[.,;:!?]+(?=[ \n]|\Z)")
+
+
 class WordTokenizer:
-    """Ids of texts by a tokenizer that never joins characters across white space.
+    """Ids of texts by a tokenizer that ignores case and joins nothing across white space.
 
     Words recur, so the ids of each distinct word are computed once.
     """
@@ -47,20 +56,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """Little-endian unsigned 32-bit ids of the text, with the end id."""
-        split = (text or "").encode("utf-8", "surrogatepass").split()
-        known = self.known
-        unknown = [w for w in set(split) if w not in known]
-        if unknown:
-            if len(known) + len(unknown) > KNOWN_WORDS:
-                known.clear()
-                unknown = list(set(split))
-            encoded = self.tokenizer.encode_batch_fast(
-                [w.decode("utf-8", "replace") for w in unknown], add_special_tokens=False)
-            for w, e in zip(unknown, encoded):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[w] for w in split]) + END_ID.to_bytes(4, "little"), "<u4")
+    def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Little-endian unsigned 32-bit ids of each text, with the end id."""
+        split = [_CLOSING.sub(rb" \g<0>", (t or "").encode("utf-8", "surrogatepass").lower()).split()
+                 for t in texts]
+        words = set().union(*split)
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            self.known.clear()
+        unknown = list(words - self.known.keys())
+        encoded = self.tokenizer.encode_batch_fast(
+            [w.decode("utf-8", "replace") for w in unknown], add_special_tokens=False)
+        self.known.update((w, pack("<%dI" % len(i), *i)) for w, i in zip(unknown, (e.ids for e in encoded)))
+        for words_of_text in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words_of_text))
+                                + END_ID.to_bytes(4, "little"), "<u4")
+
+
+@lru_cache(1)
+def shared_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that later tasks know the words already."""
+    return WordTokenizer(path)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, keep_ids: bool) -> DataFrame:
@@ -68,11 +83,11 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, keep_ids: bool) -> DataFram
 
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = shared_tokenizer(tokenizer_path)
         for frame in frames:
             rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
-                ids = tokenizer.ids(text)
+            parts = [list(frame["text"][at:at + TEXTS_TOGETHER]) for at in range(0, len(frame), TEXTS_TOGETHER)]
+            for doc_id, ids in zip(frame["doc_id"], chain.from_iterable(map(tokenizer.ids, parts))):
                 for start in range(0, len(ids), SEQUENCE):
                     part = ids[start:start + SEQUENCE].tobytes()
                     rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), len(ids),
@@ -106,7 +121,7 @@ def first_fit_decreasing(lengths: np.ndarray, room: int = SEQUENCE) -> tuple[np.
     return bins, offsets
 
 
-def pack(pieces: DataFrame, n_docs: int) -> DataFrame:
+def fill_sequences(pieces: DataFrame, n_docs: int) -> DataFrame:
     """`pieces` with sequence_id and offset, packed in random groups."""
     groups = max(1, -(-n_docs // GROUP_DOCS))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, sequence_id long, offset long"
@@ -123,7 +138,7 @@ def pack(pieces: DataFrame, n_docs: int) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = True) -> DataFrame:
     """Every piece of every document with its place in a sequence."""
-    return pack(cut_pieces(docs, tokenizer_path, keep_ids), docs.count())
+    return fill_sequences(cut_pieces(docs, tokenizer_path, keep_ids), docs.count())
 
 
 def default_tokenizer() -> str:

@@ -87,42 +87,47 @@ class LanguageModel:
         v = count_ngrams(text) * self.idf
         return v / (np.linalg.norm(v) or 1.0)
 
-    def probabilities(self, vector: np.ndarray) -> np.ndarray:
-        z = vector @ self.weights / self.temperature
+    def sparse(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The features that a text has, and their values."""
+        v = self.vector(text)
+        at = np.flatnonzero(v)
+        return at, v[at]
+
+    def probabilities(self, scores: np.ndarray) -> np.ndarray:
+        z = scores / self.temperature
         e = np.exp(z - z.max())
         return e / e.sum()
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
-        p = self.probabilities(self.vector(text))
+        p = self.probabilities(self.vector(text) @ self.weights)
         return self.languages[int(p.argmax())], float(p.max())
 
 
-def fit_weights(model: LanguageModel, vectors: list[np.ndarray], labels: list[int],
+def fit_weights(model: LanguageModel, vectors: list[tuple], labels: list[int],
                 passes: int = 3, alpha: float = 2.0, beta: float = 1.0,
                 l1: float = 0.02, l2: float = 0.02) -> None:
     """Follow-the-regularised-leader with elastic-net penalties, one text at a time."""
     z, n = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for _ in range(passes):
-        for v, label in zip(vectors, labels):
-            at = np.flatnonzero(v)
+        for (at, v), label in zip(vectors, labels):
             zs, ns = z[at], n[at]
             w = np.where(np.abs(zs) <= l1, 0.0,
                          (np.sign(zs) * l1 - zs) / ((beta + np.sqrt(ns)) / alpha + l2))
             model.weights[at] = w
-            error = model.probabilities(v)
+            error = model.probabilities(v @ w)
             error[label] -= 1
-            g = v[at, None] * error
+            g = v[:, None] * error
             z[at] = zs + g - (np.sqrt(ns + g * g) - np.sqrt(ns)) / alpha * w
             n[at] = ns + g * g
     model.weights[:] = np.where(np.abs(z) <= l1, 0.0,
                                 (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2))
 
 
-def fit_temperature(model: LanguageModel, vectors: list[np.ndarray], labels: list[int]) -> None:
+def fit_temperature(model: LanguageModel, vectors: list[tuple], labels: list[int]) -> None:
     """The temperature under which the set-aside labels are most likely."""
-    scores = np.array([v @ model.weights for v in vectors])
+    scores = np.array([v @ model.weights[at] for at, v in vectors])
 
     def loss(t: float) -> float:
         z = scores / t
@@ -149,7 +154,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     dealt = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(dealt < share).limit(2 * TRAINING_TEXTS).collect()
     sample = sorted((r for r in sample if has_letter(r["text"])), key=lambda r: (hash_order(r["text"]), r["lang"]))
-    vectors = [model.vector(r["text"]) for r in sample]
+    vectors = [model.sparse(r["text"]) for r in sample]
     labels = [languages.index(r["lang"]) for r in sample]
     aside = len(sample) // 5
     fit_weights(model, vectors[aside:], labels[aside:])

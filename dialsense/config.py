@@ -1,8 +1,8 @@
 """Business parameters of the dialer analytics, as frozen dataclasses.
 
 Every operator takes its parameters from here, so one value (a cut-off date,
-a disposition list, a threshold) is written once. Defaults reproduce the
-production settings of the outbound operation the library was built for.
+a disposition list, a threshold) is written once. The values given
+here are defaults.
 """
 
 from __future__ import annotations

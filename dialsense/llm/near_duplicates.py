@@ -6,7 +6,9 @@ their first few, so only those prefixes are joined. Pairs are then dropped by
 three bounds that never drop a linked pair: the sizes differ too much (length
 filter); too few n-grams are left behind the shared one (positional filter);
 or hash ranges holding an odd number of n-grams in just one of the sets show
-too many differences (suffix filter). What remains is verified once per pair.
+too many differences (suffix filter). What remains is verified once per pair;
+texts are fetched only for pairs that also pass the suffix filter with at least
+as many hash ranges as the sets have n-grams.
 
 Groups of copies are never expanded into all pairs. Equal sets are joined once.
 Within each group of sets sharing a prefix n-gram, all are first compared with
@@ -92,8 +94,27 @@ def frequent_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     return np.array([r["gram"] for r in reversed(top)], "i8").view("u8")
 
 
+def parities(grams: np.ndarray) -> bytes:
+    """One bit per hash range, set where the range holds an odd number of n-grams.
+
+    There are at least as many ranges as n-grams, a power of two, so the ranges
+    of a smaller set are unions of those of a larger one.
+    """
+    ranges = 1 << max(6, len(grams).bit_length())
+    odd = np.bincount((grams & np.uint64(ranges - 1)).astype("i8"), minlength=ranges) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def fewest_differences(one: bytes, two: bytes) -> int:
+    """A lower bound of the number of n-grams that only one of two sets has."""
+    x, y = np.frombuffer(one, "u1"), np.frombuffer(two, "u1")
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(v.reshape(-1, width)) for v in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def describe_sets(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """(doc_id, text_id, set_id, size, sketch, prefix) per row of `docs`."""
+    """(doc_id, text_id, set_id, size, sketch, parities, prefix) per row of `docs`."""
     by_value = np.argsort(frequent)
     ordered = frequent[by_value]
 
@@ -108,12 +129,13 @@ def describe_sets(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -
                 prefix = rare_first[:len(grams) + 1 - -(-percent * len(grams) // 100)]
                 odd = np.bincount((grams >> np.uint64(56)).astype("i8"), minlength=SKETCH_BITS) & 1
                 rows.append((set_id(grams), len(grams),
-                             np.packbits(odd.astype(bool)).view("<i8"), prefix.view("i8")))
-            yield pd.DataFrame(rows, columns=["set_id", "size", "sketch", "prefix"]).assign(
+                             np.packbits(odd.astype(bool)).view("<i8"), parities(grams), prefix.view("i8")))
+            yield pd.DataFrame(rows, columns=["set_id", "size", "sketch", "parities", "prefix"]).assign(
                 doc_id=frame["doc_id"].astype("Int64"), text_id=frame["text_id"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_id")).mapInPandas(
-        describe, "set_id long, size long, sketch array<long>, prefix array<long>, doc_id long, text_id long")
+        describe, "set_id long, size long, sketch array<long>, parities binary, prefix array<long>, "
+                  "doc_id long, text_id long")
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -128,6 +150,22 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return length & position & ((100 + percent) * apart <= (100 - percent) * sizes)
 
 
+def close_enough(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose parities leave room for a link."""
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            apart = np.array([fewest_differences(*p) for p in zip(frame["parities_a"], frame["parities_b"])], "i8")
+            yield frame.loc[(100 + percent) * apart <= (100 - percent) * frame["sizes"], ["a", "b"]]
+
+    rows = pairs
+    for side in ("a", "b"):
+        rows = rows.join(members.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("parities").alias(f"parities_{side}")), side)
+    return rows.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"),
+                       "parities_a", "parities_b").mapInPandas(compare, "a long, b long")
+
+
 def verify(pairs: DataFrame, members: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough.
 
@@ -183,13 +221,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         "set_id", "size", F.posexplode("prefix").alias("at", "gram"))
     shared = prefixes.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
     recurring = prefixes.join(shared.hint("shuffle_hash"), "gram")
-    members = filled.groupBy("set_id").agg(F.first("sketch").alias("sketch"),
-                                            F.min(F.xxhash64("doc_id", "text_id")).alias("row_id"))
-    postings = stored(recurring.join(members.drop("row_id"), "set_id").select(
+    members = filled.groupBy("set_id").agg(
+        F.first("size").alias("size"), F.first("sketch").alias("sketch"), F.first("parities").alias("parities"),
+        F.min(F.xxhash64("doc_id", "text_id")).alias("row_id"))
+    postings = stored(recurring.join(members.select("set_id", "sketch"), "set_id").select(
         "gram", F.struct("set_id", "size", "at", "sketch").alias("posting")), "postings")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        return stored(verify(pairs, members.select("set_id", "row_id"), docs, n, percent), f"{name}-links")
+        close = stored(close_enough(pairs, members, percent), f"{name}-close")
+        return stored(verify(close, members.select("set_id", "row_id"), docs, n, percent), f"{name}-links")
 
     def pair(a: str, b: str) -> list[Column]:
         x, y = F.col(f"{a}.set_id"), F.col(f"{b}.set_id")

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from cases import as_rows, corpus, documents, made_up_rows, prose
 
@@ -69,3 +70,13 @@ def test_one_of_each_group_stays(spark):
     assert {1, 2, 3}.isdisjoint(ids) and ids.count(0) == 1
     assert ids.count(5) == 2 and ids.count(None) == 2 and {6, 7, 8} <= set(ids)
     assert N.keep_one_of_each(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("sizes", [(0, 1), (63, 64), (900, 1100), (40, 5000)])
+def test_parities_never_exceed_the_true_difference(sizes):
+    r = np.random.default_rng(sum(sizes))
+    pool = r.integers(0, 2**63, 6000).astype("u8")
+    one, two = (np.unique(r.choice(pool, s, replace=False)) for s in sizes)
+    bound = N.fewest_differences(N.parities(one), N.parities(two))
+    assert bound <= len(np.setxor1d(one, two))
+    assert N.fewest_differences(N.parities(one), N.parities(one)) == 0

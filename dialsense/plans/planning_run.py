@@ -37,11 +37,11 @@ STAGES = (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+def _written_at(spark: SparkSession, path: str) -> int:
+    """When the file was last written, in milliseconds; 0 if it does not exist."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).getModificationTime() if fs.exists(hadoop_path) else 0
 
 
 class PlanningRun:
@@ -56,7 +56,10 @@ class PlanningRun:
         return f"{self.out_dir}/{stage}"
 
     def done(self, stage: str) -> bool:
-        return _exists(self.spark, self.path(stage) + "/_SUCCESS")
+        """Whether the stage is complete and no stage before it was written later."""
+        times = [_written_at(self.spark, self.path(s) + "/_SUCCESS")
+                 for s in STAGES[:STAGES.index(stage) + 1]]
+        return all(times) and times == sorted(times)
 
     def read(self, stage: str) -> DataFrame:
         df = self.spark.read.parquet(self.path(stage))

@@ -19,7 +19,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 from struct import pack
 
 import numpy as np
@@ -40,22 +40,55 @@ TEXTS_TOGETHER = 200
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
 
 
-#: Punctuation that ends a word of a-z is a token of its own; parting it leaves fewer distinct words.
-_CLOSING = re.compile(rb"(?<=[a-z])[.,;:!?]+(?=[ \n]|\Z)")
+#: Punctuation that ends a word after a Latin letter is a token of its own; parting it leaves fewer distinct words.
+_MARK = rb"[!-&(-/:-@\[-`{-~]"
+_CLOSING = re.compile(_MARK + rb"(?:(?<=[a-z].)|(?<=\xc3[\x9f-\xb6\xb8-\xbf].))" + _MARK + rb"*(?=[ \n]|\Z)")
+#: Words that are tokenised as they are, once in lower case.
+_LATIN = re.compile("[a-zÀ-ÖØ-öø-ÿ]+")
+#: Words joined into one call of the tokenizer.
+WORDS_TOGETHER = 200
 
 
 class WordTokenizer:
-    """Ids of texts by a tokenizer that ignores case and joins nothing across white space.
+    """Ids of texts by a tokenizer that ignores case, joins nothing across white space and marks word ends.
 
-    Words recur, so the ids of each distinct word are computed once.
+    Words recur, so the ids of each distinct word are computed once. Words of
+    Latin letters need no normalising or parting; many go through the
+    tokenizer together and are told apart by the marked word ends.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = self.plain.model.end_of_word_suffix
+        self.ends_word = np.zeros(self.plain.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
 
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        latin = [bool(_LATIN.fullmatch(t)) for t in texts]
+        plain = [t.lower() for t in compress(texts, latin)]
+        other = [not x for x in latin]
+        encoded = self.tokenizer.encode_batch_fast(list(compress(texts, other)), add_special_tokens=False)
+        self.known.update((w, pack("<%dI" % len(i), *i))
+                          for w, i in zip(compress(words, other), (e.ids for e in encoded)))
+        if plain:
+            joined = [" ".join(plain[at:at + WORDS_TOGETHER]) for at in range(0, len(plain), WORDS_TOGETHER)]
+            ids = np.concatenate([np.array(e.ids, "<u4") for e in
+                                  self.plain.encode_batch_fast(joined, add_special_tokens=False)])
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[start:end]) for w, start, end in
+                              zip(compress(words, latin), [0, *ends], ends))
+
     def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text, with the end id."""
         split = [_CLOSING.sub(rb" \g<0>", (t or "").encode("utf-8", "surrogatepass").lower()).split()
@@ -63,10 +96,7 @@ class WordTokenizer:
         words = set().union(*split)
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
-        unknown = list(words - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(
-            [w.decode("utf-8", "replace") for w in unknown], add_special_tokens=False)
-        self.known.update((w, pack("<%dI" % len(i), *i)) for w, i in zip(unknown, (e.ids for e in encoded)))
+        self.learn(list(words.difference(self.known)))
         for words_of_text in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words_of_text))
                                 + END_ID.to_bytes(4, "little"), "<u4")

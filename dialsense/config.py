@@ -89,10 +89,6 @@ class ClusterConfig:
     """One-dimensional k-means grouping."""
 
     k: int = 4
-    # Distinct values above which the exact optimum is refused (use the
-    # approximate method instead). Scores are hundredths in [0, 100], so at
-    # most 10,001 distinct values ever reach the exact solver.
-    max_exact_points: int = 20_001
     # Bins of the approximate method and its refinement rounds.
     approx_bins: int = 1024
     approx_refine_rounds: int = 8

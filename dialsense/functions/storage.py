@@ -32,8 +32,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    return _join(root, f"dialsense/{purpose}/{uuid.uuid4().hex}")
+    return work_dir(spark, f"{purpose}/{uuid.uuid4().hex}")
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """The folder of that name under the checkpoint root."""
+    return _join(checkpoint_root(spark), f"dialsense/{name}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def _join(root: str, rel: str) -> str:

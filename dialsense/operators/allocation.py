@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dialsense.config import NOT_ALLOCATED, AllocationConfig, Queue
-from dialsense.functions.joins import fits_broadcast
 from dialsense.functions.shipping import ship_with_udfs
 from dialsense.sources.tables import require_columns
 
@@ -110,8 +109,7 @@ def uplift_eligibility(quadrants: DataFrame, cfg: AllocationConfig = AllocationC
 
 
 def expected_values(eligibility: DataFrame, blended: DataFrame, queues: list[Queue],
-                    cfg: AllocationConfig = AllocationConfig(),
-                    max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                    cfg: AllocationConfig = AllocationConfig()) -> DataFrame:
     """Expected opportunities of every analyst in every queue.
 
     value = (blended rate of the queue's product + uplift if eligible)
@@ -119,8 +117,7 @@ def expected_values(eligibility: DataFrame, blended: DataFrame, queues: list[Que
     The queues are a short configured list, expanded per analyst with an
     array explode rather than a join.
     """
-    rates = blended if not fits_broadcast(blended, max_broadcast_rows) else F.broadcast(blended)
-    df = eligibility.select("email", "is_eligible_sse").join(rates, "email", "left")
+    df = eligibility.select("email", "is_eligible_sse").join(blended, "email", "left")
     queue_structs = F.array(*[
         F.struct(F.lit(q.name).alias("queue"), F.lit(q.rate_product).alias("rate_product"),
                  F.lit(float(q.connects_per_head)).alias("cph"),
@@ -268,8 +265,7 @@ def _solve_group(pdf: pd.DataFrame, by: list[str]) -> pd.DataFrame:
     return out
 
 
-def assign_seats(values: DataFrame, seats: DataFrame, by: tuple[str, ...] = (),
-                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def assign_seats(values: DataFrame, seats: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Optimal seating per group of `by` (one problem when `by` is empty).
 
     values: (*by, email, queue, opps_expected_value), one row per analyst and
@@ -291,8 +287,6 @@ def assign_seats(values: DataFrame, seats: DataFrame, by: tuple[str, ...] = (),
         F.col("opps_expected_value").desc(), F.col("email")))
     candidates = (v.withColumn("__rank", rank).where(F.col("__rank") <= F.col("__total"))
                   .select(*keys, "email").distinct())
-    if fits_broadcast(candidates, max_broadcast_rows):
-        candidates = F.broadcast(candidates)
     cand_values = v.join(candidates, keys + ["email"], "left_semi").select(
         *keys, "email", "queue", "seats", "opps_expected_value")
     out_schema = T.StructType(

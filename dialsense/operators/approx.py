@@ -27,11 +27,20 @@ def approx_lead_universe(expanded: DataFrame, rsd: float = SKETCH_RSD) -> DataFr
 
 
 def approx_attempt_step_funnel(expanded: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated leads tried and connected per segment and attempt number."""
-    agg = expanded.groupBy("planning_cluster", "n_tentativa").agg(
+    """Estimated leads tried and connected per segment and attempt number.
+
+    Attempts without a lead only add their steps, with no leads tried.
+    """
+    step = ["planning_cluster", "n_tentativa"]
+    has_lead = F.col("id_lead").isNotNull()
+    sketched = expanded.where(has_lead).groupBy(*step).agg(
         F.approx_count_distinct("id_lead", rsd).cast("double").alias("tried_approx"),
         F.approx_count_distinct(F.when(F.col("is_connect") == 1, F.col("id_lead")), rsd)
         .cast("double").alias("hit_approx"))
+    leadless = expanded.where(~has_lead).select(
+        *step, F.lit(0.0).alias("tried_approx"), F.lit(0.0).alias("hit_approx"))
+    agg = sketched.unionByName(leadless).groupBy(*step).agg(
+        F.max("tried_approx").alias("tried_approx"), F.max("hit_approx").alias("hit_approx"))
     return agg.withColumn(
         "marginal_pct_approx",
         F.when(F.col("tried_approx") > 0,

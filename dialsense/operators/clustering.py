@@ -17,12 +17,14 @@ exactly and refines the boundaries with distributed Lloyd iterations.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialsense.config import ClusterConfig
-from dialsense.functions.joins import fits_broadcast
 
 
 class InsufficientDataError(ValueError):
@@ -119,7 +121,8 @@ def exact_clusters(df: DataFrame, value_col: str, labels, out_col: str,
 
     Raises InsufficientDataError with fewer than k rows. k is reduced to the
     number of distinct values when there are fewer; equal values always share
-    a group.
+    a group. The distinct values are collected: scores have two decimals, which
+    bounds them; use approximate_clusters for values without such a bound.
     """
     k = cfg.k
     if len(labels) < k:
@@ -129,10 +132,6 @@ def exact_clusters(df: DataFrame, value_col: str, labels, out_col: str,
         raise ValueError(f"{value_col} has NULL values; cannot cluster")
     hist = df.groupBy(F.col(value_col).cast("double").alias("v")).agg(
         F.count(F.lit(1)).alias("w"))
-    if not fits_broadcast(hist, cfg.max_exact_points):
-        raise ValueError(
-            f"more than {cfg.max_exact_points} distinct values in {value_col}; "
-            "use approximate_clusters")
     rows = sorted((r["v"], r["w"]) for r in hist.collect())
     v = np.array([r[0] for r in rows], dtype=float)
     w = np.array([r[1] for r in rows], dtype=float)
@@ -148,7 +147,9 @@ def approximate_clusters(df: DataFrame, value_col: str, labels, out_col: str,
                          what: str = "clustering") -> DataFrame:
     """Add `out_col`: a k-means label close to the optimum, for any number of values.
 
-    Values are bucketed into `cfg.approx_bins` equal-width bins in Spark; the
+    Values are bucketed in Spark, both by equal widths and by quantiles of the
+    distinct values, `cfg.approx_bins` each, so that neither outliers nor
+    frequent values hide the others. The
     bucket problem is solved exactly (each bucket carries its count, sum and
     sum of squares, so group costs are exact); then Lloyd iterations in Spark
     move each boundary to the midpoint of the neighbouring group means until
@@ -162,10 +163,13 @@ def approximate_clusters(df: DataFrame, value_col: str, labels, out_col: str,
     lo, hi = float(stats["lo"]), float(stats["hi"])
     centre = (lo + hi) / 2.0
     bins = cfg.approx_bins
-    width = (hi - lo) / bins if hi > lo else 1.0
-    bucket = F.least(F.floor((val - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+    quantiles = df.select(val.alias("v")).distinct().approxQuantile(
+        "v", [i / bins for i in range(bins + 1)], 0.5 / bins)
+    splits = sorted({*quantiles, *np.linspace(lo, hi, bins + 1).tolist()} - {lo})
+    bucketed = Bucketizer(splits=[-math.inf, *splits, math.inf], inputCol="__v",
+                          outputCol="b").transform(df.withColumn("__v", val))
     x = val - F.lit(centre)
-    hist = (df.groupBy(bucket.alias("b"))
+    hist = (bucketed.groupBy("b")
             .agg(F.count(F.lit(1)).alias("w"), F.sum(x).alias("s"),
                  F.sum(x * x).alias("q"), F.min(val).alias("vmin"))
             .orderBy("b").collect())
@@ -188,7 +192,7 @@ def approximate_clusters(df: DataFrame, value_col: str, labels, out_col: str,
                        for i, t in enumerate(mids)]).first()
         new = [bounds[0]] + [float(nxt[f"b{i}"]) if nxt[f"b{i}"] is not None else mids[i]
                              for i in range(len(mids))]
-        if new == bounds:
+        if new == bounds or len(set(new)) < len(new):
             break
         bounds = new
     return df.withColumn(out_col, label_by_bounds(F.col(value_col), bounds, labels))
@@ -227,6 +231,5 @@ def analyst_quadrants(scores: DataFrame, labels, inactive: str,
         return out.withColumn(rec_col, F.lit(inactive))
     recent = exact_clusters(active.select("email", short_col), short_col, labels,
                             rec_col, cfg, "analyst clustering").select("email", rec_col)
-    out = out.join(F.broadcast(recent) if fits_broadcast(recent, 2_000_000) else recent,
-                   "email", "left")
+    out = out.join(recent, "email", "left")
     return out.withColumn(rec_col, F.coalesce(F.col(rec_col), F.lit(inactive)))

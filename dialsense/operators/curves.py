@@ -90,31 +90,35 @@ def _funnel_and_universe(expanded: DataFrame, step: str,
 
     Both come from the (segment, lead, step) table after the first-success
     window, which is already partitioned by (segment, lead): the universe's
-    distinct count needs no further large shuffle, and the fact build under
-    both is computed once.
+    distinct count needs no further large shuffle. Attempts without a lead
+    only add their steps and rows; they enter no window.
     """
-    per_lead = _lead_steps(expanded, step)
+    has_lead = F.col("id_lead").isNotNull()
+    per_lead = _lead_steps(expanded.where(has_lead), step)
     lead_win = Window.partitionBy(SEGMENT, "id_lead")
     per_lead = per_lead.withColumn(
         "__first", F.min(F.when(F.col("hit") == 1, F.col(step))).over(lead_win))
-    has_lead = F.col("id_lead").isNotNull()
+    keyed = per_lead.groupBy(SEGMENT, step).agg(
+        F.count(F.lit(1)).alias("tried"),
+        F.count(F.when(F.col("hit") == 1, F.lit(1))).alias("hit"),
+        F.count(F.when(F.col(step) == F.col("__first"), F.lit(1))).alias("new"),
+        F.sum("rows").alias("rows"))
+    none = F.lit(0).cast("long")
+    leadless = expanded.where(~has_lead).groupBy(SEGMENT, step).agg(F.count(F.lit(1)).alias("rows")).select(
+        SEGMENT, step, none.alias("tried"), none.alias("hit"), none.alias("new"), "rows")
     suffix = "n" if step == "n_tentativa" else "dia"
-    agg = [
-        F.count(F.when(has_lead, F.lit(1))).alias(f"leads_tentados_{suffix}"),
-        F.count(F.when(has_lead & (F.col("hit") == 1), F.lit(1))).alias(f"conexoes_{suffix}"),
-        F.count(F.when(has_lead & (F.col(step) == F.col("__first")), F.lit(1)))
-        .alias("novas_conexoes_unicas"),
-    ]
-    if with_rows:
-        agg.append(F.sum("rows").alias("__rows"))
-    out = per_lead.groupBy(SEGMENT, step).agg(*agg)
+    out = keyed.unionByName(leadless).groupBy(SEGMENT, step).agg(
+        F.sum("tried").alias(f"leads_tentados_{suffix}"),
+        F.sum("hit").alias(f"conexoes_{suffix}"),
+        F.sum("new").alias("novas_conexoes_unicas"),
+        F.sum("rows").alias("__rows"))
     if with_rows:
-        out = out.withColumn(
-            "avg_tentativas_por_idade",
-            ratio2("__rows", f"leads_tentados_{suffix}").cast("double")).drop("__rows")
+        out = out.withColumn("avg_tentativas_por_idade",
+                             ratio2("__rows", f"leads_tentados_{suffix}").cast("double"))
     universe = per_lead.groupBy(SEGMENT).agg(
-        F.countDistinct("id_lead").alias("total_estoque_cluster"))
-    return out, universe
+        F.countDistinct("id_lead").alias("total_estoque_cluster"),
+        F.max(step).alias("last_step"))
+    return out.drop("__rows"), universe
 
 
 def step_funnel(expanded: DataFrame, step: str, with_rows: bool = False) -> DataFrame:
@@ -126,17 +130,21 @@ def step_funnel(expanded: DataFrame, step: str, with_rows: bool = False) -> Data
     return _funnel_and_universe(expanded, step, with_rows)[0]
 
 
-def _score(cfg: CurveConfig, step: str, funnel: DataFrame, universe: DataFrame,
-           by_age: bool) -> DataFrame:
+def _with_universe(funnel: DataFrame, universe: DataFrame) -> DataFrame:
+    """The funnel with its segment's number of leads and last step of any lead, 0 without leads."""
+    # One universe row per segment; segments are the campaign map's products
+    # plus the configured roll-ups, so this side is small by construction.
+    return funnel.join(F.broadcast(universe), SEGMENT, "left").fillna(
+        0, ["total_estoque_cluster", "last_step"])
+
+
+def _score(cfg: CurveConfig, step: str, df: DataFrame, by_age: bool) -> DataFrame:
     suffix = "dia" if by_age else "n"
     tried, hit = F.col(f"leads_tentados_{suffix}"), F.col(f"conexoes_{suffix}")
     seg = Window.partitionBy(SEGMENT)
     ordered = seg.orderBy(F.col(step).asc_nulls_first())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    # One universe row per segment; segments are the campaign map's products
-    # plus the configured roll-ups, so this side is small by construction.
-    df = funnel.join(F.broadcast(universe), SEGMENT, "inner")
     df = df.select(
         "*",
         pct(hit, tried).alias("P2C_marginal_pct"),
@@ -200,9 +208,29 @@ AGE_CURVE_COLUMNS = (
 
 
 def attempt_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig()) -> DataFrame:
-    funnel, universe = _funnel_and_universe(expanded, "n_tentativa")
-    scored = _score(cfg, "n_tentativa", funnel, universe, by_age=False)
-    return scored.select(*ATTEMPT_CURVE_COLUMNS)
+    """The curve by attempt number.
+
+    Attempts without a lead are numbered on and on, far beyond any lead's last
+    attempt. Steps that only they reach change no score; they get their
+    segment's final values without entering its windows.
+    """
+    funnel = _with_universe(*_funnel_and_universe(expanded, "n_tentativa"))
+    beyond = F.col("n_tentativa") > F.col("last_step")
+    scored = _score(cfg, "n_tentativa", funnel.where(~beyond), by_age=False).select(
+        *ATTEMPT_CURVE_COLUMNS)
+    final = scored.groupBy(SEGMENT).agg(*[F.max(c).alias(c) for c in (
+        "raw_max_p2c", "max_vol_cluster", "n_start_ss", "n_end_ss", "max_reach_total")])
+    unknown, zero = F.lit(None).cast("double"), F.lit(0.0)
+    # One row per segment, as above.
+    rest = (funnel.where(beyond).join(F.broadcast(final), SEGMENT, "left")
+            .fillna(0, ["max_vol_cluster"])
+            .fillna(cfg.attempt_fallback, ["n_start_ss", "n_end_ss"])
+            .withColumns({
+                "P2C_marginal_pct": unknown, "eficiencia_relativa": unknown, "score_p2c": unknown,
+                "P2C_acumulado_pct": F.col("max_reach_total"),
+                "pool_prospect_pct": F.when(F.col("max_vol_cluster") > 0, zero),
+                "ganho_reach": F.when(F.col("max_reach_total").isNotNull(), zero)}))
+    return scored.unionByName(rest.select(*ATTEMPT_CURVE_COLUMNS))
 
 
 def age_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig(),
@@ -210,8 +238,8 @@ def age_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig(
     aged = with_lead_age(expanded)
     if min_step is not None:
         aged = aged.where(F.col("dias_vida") >= min_step)
-    funnel, universe = _funnel_and_universe(aged, "dias_vida", with_rows=True)
-    scored = _score(cfg, "dias_vida", funnel, universe, by_age=True)
+    funnel = _with_universe(*_funnel_and_universe(aged, "dias_vida", with_rows=True))
+    scored = _score(cfg, "dias_vida", funnel, by_age=True)
     return scored.select(*AGE_CURVE_COLUMNS)
 
 

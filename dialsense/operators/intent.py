@@ -39,12 +39,22 @@ def attempt_features(facts: DataFrame, excluded=("Manual",)) -> DataFrame:
     rows = rows.select("id_attempts_raw_data", "id_lead", "planning_cluster", "n_tentativa",
                        "call_hour", "call_date", "ts_started", "is_connect",
                        lead_age_days().alias("age"))
-    earlier = Window.partitionBy("id_lead", "planning_cluster").orderBy(
-        "ts_started", "id_attempts_raw_data").rowsBetween(Window.unboundedPreceding, -1)
-    keyed = rows.where(F.col("id_lead").isNotNull()).select(
-        "*",
-        F.coalesce(F.sum("is_connect").over(earlier), F.lit(0)).alias("prior_connects"),
-        F.count(F.lit(1)).over(earlier).alias("prior_attempts"))
+    lead = ["id_lead", "planning_cluster"]
+    copies = Window.partitionBy(*lead, "id_attempts_raw_data")
+    until_now = Window.partitionBy(*lead).orderBy("begun")
+    now = Window.partitionBy(*lead, "begun")
+
+    def before(value: Column) -> Column:
+        """Sum over the lead's attempts that began earlier, repeated deliveries once."""
+        once = F.when(F.col("copy") == 1, value).otherwise(0)
+        return F.sum(once).over(until_now) - F.sum(once).over(now)
+
+    keyed = (rows.where(F.col("id_lead").isNotNull())
+             .withColumn("begun", F.min("ts_started").over(copies))
+             .withColumn("connected", F.max("is_connect").over(copies))
+             .withColumn("copy", F.row_number().over(copies.orderBy("ts_started")))
+             .select(*rows.columns, before(F.col("connected")).alias("prior_connects"),
+                     before(F.lit(1)).alias("prior_attempts")))
     orphan = rows.where(F.col("id_lead").isNull()).select(
         "*", F.lit(0).cast("bigint").alias("prior_connects"),
         F.lit(0).cast("bigint").alias("prior_attempts"))

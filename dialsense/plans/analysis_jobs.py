@@ -63,14 +63,17 @@ def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date]) -> DataF
     and the first date it connected, then copied once per as-of date it
     already existed at; the curve is computed for all as-of dates in one
     plan, keyed by (as_of, segment). Attempt numbers stay as numbered over
-    all facts.
+    all facts. Attempts without a lead change no stop point; one row per
+    segment stands for them, so that segments without leads keep theirs.
     """
     expanded = C.expand_segments(facts, DEFAULT.curves)
     # The call date is the date of ts_started.
+    has_lead = F.col("id_lead").isNotNull()
     steps = (expanded.withColumn("__d", F.to_date("ts_started"))
+             .withColumn("n_tentativa", F.when(has_lead, F.col("n_tentativa")).otherwise(1))
              .groupBy("planning_cluster", "id_lead", "n_tentativa")
              .agg(F.min("__d").alias("tried_from"),
-                  F.min(F.when(F.col("is_connect") == 1, F.col("__d"))).alias("hit_from")))
+                  F.min(F.when(has_lead & (F.col("is_connect") == 1), F.col("__d"))).alias("hit_from")))
     dates = F.array(*[F.lit(d) for d in as_of_dates])
     snap = steps.select(
         "*", F.explode(F.filter(dates, lambda d: d >= F.col("tried_from"))).alias("as_of"))

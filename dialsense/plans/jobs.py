@@ -12,43 +12,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dialsense.config import DEFAULT
-from dialsense.functions.storage import new_work_dir
+from dialsense.functions.storage import exists, new_work_dir, work_dir
 from dialsense.operators import curves as C
 from dialsense.operators import prepare as P
-from dialsense.sources.tables import Sources, load_sources
+from dialsense.sources.tables import Sources, extracts_state, load_sources
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
     return load_sources(spark, source_dir)
 
 
-def written(df: DataFrame, name: str, partition_by: str | None = None,
-            order_by: tuple[str, ...] = ()) -> DataFrame:
+def written(df: DataFrame, name: str, order_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a job's result as a table in a fresh folder and return the table.
 
     Each run writes its own folder under the checkpoint root, so a rerun never
-    appends to an earlier result. A partitioned table is range-partitioned on
-    the partition column first, so each task writes a contiguous slice of it.
+    appends to an earlier result.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    if partition_by:
+    path = new_work_dir(df.sparkSession, name)
+    (df.orderBy(*order_by) if order_by else df).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _stored_facts(src: Sources, name: str, dedupe_opportunities: bool) -> DataFrame:
+    """The fact table of a folder's extracts, built once and then read.
+
+    Its place under the checkpoint root follows from the state of the
+    extracts: every job of a session reads the same table, and changed extracts
+    get a new one. It is partitioned by call date; a busy day is split
+    among tasks by attempt.
+    """
+    facts = P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities)
+    if src.folder is None:
+        return facts
+    spark = facts.sparkSession
+    path = work_dir(spark, f"{name}/{extracts_state(spark, src.folder)}")
+    if not exists(spark, path + "/_SUCCESS"):
         n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df.repartitionByRange(n, partition_by).write.partitionBy(partition_by).parquet(path)
-    elif order_by:
-        df.orderBy(*order_by).write.parquet(path)
-    else:
-        df.write.parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*[back[c].cast(df.schema[c].dataType).alias(c) for c in df.columns])
+        (facts.repartitionByRange(n, "call_date", "id_attempts_raw_data")
+         .write.mode("overwrite").partitionBy("call_date").parquet(path))
+    return spark.read.schema(facts.schema).parquet(path).select(facts.columns)
 
 
 def facts_of(src: Sources) -> DataFrame:
-    return P.attempt_facts(src, DEFAULT.facts)
+    return _stored_facts(src, "attempt_facts", False)
 
 
 def deduped_facts_of(src: Sources) -> DataFrame:
-    return P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities=True)
+    return _stored_facts(src, "attempt_facts_deduped", True)
 
 
 def expanded_of(src: Sources) -> DataFrame:
@@ -92,17 +102,16 @@ def first_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def attempt_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The attempt fact table, written partitioned by call date and registered
-    as the `attempt_facts` view for the curve jobs."""
-    out = written(facts_of(_sources(spark, source_dir)), "attempt_facts", "call_date")
+    """The attempt fact table, stored partitioned by call date for the other jobs
+    and registered as the `attempt_facts` view."""
+    out = facts_of(_sources(spark, source_dir))
     out.createOrReplaceTempView("attempt_facts")
     return out
 
 
 def attempt_facts_deduped(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One fact row per attempt, written partitioned by call date."""
-    return written(deduped_facts_of(_sources(spark, source_dir)), "attempt_facts_deduped",
-                   "call_date")
+    """One fact row per attempt, stored partitioned by call date."""
+    return deduped_facts_of(_sources(spark, source_dir))
 
 
 # --- exhaustion curves ------------------------------------------------------

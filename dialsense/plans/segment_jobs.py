@@ -8,7 +8,6 @@ histogram read does not recompute it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +84,7 @@ def analyst_quadrants_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _labelled(src: Sources) -> DataFrame:
-    facts = facts_of(src).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = facts_of(src)
     tiers = _tiers(_channel_scores(src, facts))
     quads = _quadrants(_analyst_scores(src, facts))
     return E.label_facts(facts, tiers, quads, DEFAULT.facts.broadcast_rows)
@@ -112,12 +111,12 @@ def _rates(src: Sources, facts: DataFrame | None = None) -> DataFrame:
 
 def _values(src: Sources) -> DataFrame:
     """Expected value of every analyst in every default queue (pinned)."""
-    facts = facts_of(src).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = facts_of(src)
     quads = _quadrants(_analyst_scores(src, facts))
     eligible = A.uplift_eligibility(quads, DEFAULT.allocation)
     blended = A.blended_rates(_pin(_rates(src, facts)), DEFAULT.allocation)
     values = A.expected_values(eligible, blended, A.queue_capacity(DEFAULT.allocation),
-                               DEFAULT.allocation, DEFAULT.facts.broadcast_rows)
+                               DEFAULT.allocation)
     return _pin(values)
 
 
@@ -166,7 +165,7 @@ def analyst_shift(src: Sources, as_of=None) -> DataFrame:
 
 def seat_assignment_by_shift(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
-    values = _values(src).join(F.broadcast(_pin(analyst_shift(src))), "email", "inner")
+    values = _values(src).join(_pin(analyst_shift(src)), "email", "inner")
     queues = A.queue_capacity(DEFAULT.allocation)
     seat_items = F.array(*[F.struct(F.lit(q.name).alias("queue"), F.lit(q.seats).alias("seats"))
                            for q in queues])

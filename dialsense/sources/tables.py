@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SCHEMAS: dict[str, T.StructType] = {
@@ -113,6 +114,7 @@ class Sources:
     funnel: DataFrame
     campaigns: DataFrame
     shifts: DataFrame | None = None
+    folder: str | None = None
 
 
 _SOURCE_FIELDS = {
@@ -128,7 +130,15 @@ _SOURCE_FIELDS = {
 
 def load_sources(spark: SparkSession, source_dir: str) -> Sources:
     """Lazily read all seven extracts of one source folder."""
-    return Sources(**{
+    return Sources(folder=source_dir, **{
         field: read_table(spark, source_dir, table)
         for field, table in _SOURCE_FIELDS.items()
     })
+
+
+def extracts_state(spark: SparkSession, source_dir: str) -> str:
+    """A name for what the extracts hold now: it changes with any of their files."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([os.path.join(source_dir, f"{table}.parquet") for table in _SOURCE_FIELDS.values()]))
+    file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
+    return str(files.agg(F.sum(file)).first()[0])

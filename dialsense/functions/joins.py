@@ -1,8 +1,7 @@
 """Joins to lookup tables.
 
 Adaptive execution measures a lookup's bytes at run time and broadcasts it or
-shuffles both sides, so a join needs no row count of its own. `fits_broadcast`
-is for results that the caller collects.
+shuffles both sides, so a join needs no row count of its own.
 """
 
 from __future__ import annotations
@@ -10,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def fits_broadcast(small: DataFrame, max_rows: int) -> bool:
-    """True when `small` has at most max_rows rows (reads at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left",
                 max_rows: int | None = None) -> DataFrame:
     """Join `big` to a lookup; adaptive execution picks the join by its size."""

@@ -8,7 +8,7 @@ descending mean, so the best group gets the first label.
 Spark does the data work: the scores are reduced to a histogram of distinct
 values with their counts, and the final labelling is a column expression
 comparing each score with the k - 1 group boundaries. Only the histogram
-reaches the driver, and its size is checked first: performance scores are
+reaches the driver: performance scores are
 hundredths in [0, 100], so it never exceeds 10,001 rows however much data
 there is. Larger or finer inputs use `approximate_clusters`, which bins the
 values into a fixed number of buckets in Spark, solves the bucket problem

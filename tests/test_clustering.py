@@ -115,3 +115,10 @@ def test_approximate_clusters_within_one_percent_of_optimum(spark):
     order = sorted((v, q) for q, g in groups.items() for v in g)
     ranks = [int(q[0]) for _, q in order]
     assert all(a >= b for a, b in zip(ranks, ranks[1:]))
+
+
+def test_approximate_clusters_tell_few_values_apart_beside_an_outlier(spark):
+    values = [0.0] * 500 + [0.01, 0.02, 100.0]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    out = K.approximate_clusters(df, "v", QUADRANT_LABELS, "q")
+    assert out.select("v", "q").distinct().count() == out.select("q").distinct().count() == 4

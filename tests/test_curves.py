@@ -124,3 +124,24 @@ def test_last_weekly_snapshot_equals_current_stop_points(spark, odd):
     now = J.attempt_stop_points(spark, odd)
     assert last.exceptAll(now).count() == 0 and now.exceptAll(last).count() == 0
     assert hist.select("as_of").distinct().count() == 18
+
+
+def test_attempts_without_lead_add_steps_but_change_no_score(spark):
+    leads = _three_attempts(spark)
+    rows = [("Core_Product_D", None, n, 1, T0, None) for n in range(1, 6)] + [
+        ("Core_Product_E", None, 1, 0, T0, None)]
+    both = leads.unionByName(spark.createDataFrame(rows, SCHEMA))
+    want = {r["n_tentativa"]: r for r in C.attempt_curve_from_expanded(leads).collect()}
+    got = {(r["planning_cluster"][-1], r["n_tentativa"]): r
+           for r in C.attempt_curve_from_expanded(both).collect()}
+    assert {k: got["D", k] for k in want} == want
+    assert sorted(got) == [("D", n) for n in range(1, 6)] + [("E", 1)]
+    last = got["D", 5]
+    assert (last["leads_tentados_n"], last["P2C_acumulado_pct"], last["pool_prospect_pct"],
+            last["ganho_reach"], last["score_p2c"], last["n_end_ss"]) == (0, 32.0, 0.0, 0.0, None, 3)
+    assert (got["E", 1]["max_reach_total"], got["E", 1]["n_start_ss"]) == (None, 21)
+
+
+def test_curve_jobs_read_the_stored_facts(spark, tiny):
+    files = J.attempt_stop_points(spark, tiny).inputFiles()
+    assert files and not any("dial_attempts" in f for f in files)

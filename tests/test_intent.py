@@ -29,3 +29,19 @@ def test_model_beats_product_rate_on_recent_attempts(spark, sf001):
     got = joined.agg(F.avg(_log_loss(F.col("p_connect"))).alias("model"),
                      F.avg(_log_loss(F.coalesce(F.col("base"), F.lit(0.5)))).alias("base")).first()
     assert got["model"] < got["base"]
+
+
+def test_history_counts_earlier_attempts_once_and_never_the_attempt_itself(spark):
+    import datetime as dt
+
+    start = dt.datetime(2026, 1, 1, 9)
+    # Made-up attempts of one lead: the first is delivered three times.
+    rows = [(i, 7, "P", 1, 9, start.date(), start + dt.timedelta(hours=i), None, c)
+            for i, c in ((1, 1), (1, 1), (1, 1), (2, 0), (3, 1))]
+    facts = spark.createDataFrame(rows, (
+        "id_attempts_raw_data long, id_lead long, planning_cluster string, n_tentativa int, call_hour int, "
+        "call_date date, ts_started timestamp_ntz, ts_imported timestamp_ntz, is_connect int"))
+    got = {(r["id_attempts_raw_data"], r["prior_connect_bucket"], r["prior_attempt_bucket"])
+           for r in I.attempt_features(facts).collect()}
+    # Buckets are half powers of two: none 0, one 2, two 3.
+    assert got == {(1, 0.0, 0.0), (2, 2.0, 2.0), (3, 2.0, 3.0)}

@@ -50,7 +50,7 @@ def test_streams_equal_batch_results_with_late_rows(spark, tiny):
     landing, _ = _landing(spark, tiny, 4)
     work = tempfile.mkdtemp(prefix="stream-")
     static = load_sources(spark, tiny)
-    facts = S.run_attempt_facts(spark, landing, static, work + "/f")
+    facts = INC.stream_facts(spark, landing, static, work + "/f")
     assert rows_of_spark(facts) == rows_of_spark(J.attempt_facts(spark, tiny))
     state = S.run_lead_attempt_state(spark, landing, work + "/s")
     raw = read_table(spark, tiny, "dial_attempts")
@@ -168,3 +168,12 @@ def test_incremental_renumbers_attempts_without_lead_from_the_new_one_on(spark,
                      if r["id_lead"] is None)
         assert [n for _, n in got] == list(range(1, len(got) + 1))
     assert len(got) == 6
+
+
+def test_streams_read_a_folder_of_part_files(spark, tiny):
+    landing = tempfile.mkdtemp(prefix="parts-")
+    raw = read_table(spark, tiny, "dial_attempts")
+    raw.repartition(3).write.parquet(landing + "/dial_attempts.parquet")
+    state = S.run_lead_attempt_state(spark, landing, tempfile.mkdtemp(prefix="parts-out-"))
+    want = S.lead_attempt_state(raw)
+    assert rows_of_spark(state.select(*want.columns)) == rows_of_spark(want)

@@ -19,7 +19,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, compress
+from itertools import compress
 from struct import pack
 
 import numpy as np
@@ -114,10 +114,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, keep_ids: bool) -> DataFram
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = shared_tokenizer(tokenizer_path)
-        for frame in frames:
+        parts = (frame[at:at + TEXTS_TOGETHER] for frame in frames for at in range(0, len(frame), TEXTS_TOGETHER))
+        for frame in parts:
             rows = []
-            parts = [list(frame["text"][at:at + TEXTS_TOGETHER]) for at in range(0, len(frame), TEXTS_TOGETHER)]
-            for doc_id, ids in zip(frame["doc_id"], chain.from_iterable(map(tokenizer.ids, parts))):
+            for doc_id, ids in zip(frame["doc_id"], tokenizer.ids(list(frame["text"]))):
                 for start in range(0, len(ids), SEQUENCE):
                     part = ids[start:start + SEQUENCE].tobytes()
                     rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), len(ids),

@@ -8,8 +8,9 @@ the running total of the words before it. Inverting the integrated schedule at
 that total gives the time at which the document is due, its training position,
 and sorting all documents by position yields the training order.
 
-A source is read from its start again once it is used up, and the last
-document taken is cut, so that the words taken equal the target exactly.
+A source is read from its start again once it is used up. Documents stay whole:
+the one in which the target falls is taken or left, whichever brings the words
+taken nearer to the target.
 
 Documents without a word (null, empty or blank text) are taken zero times.
 Null sources form one source of their own, last in the order. Documents of one
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from dialsense.llm.text import WORD, read_table, word_count
+from dialsense.llm.text import read_table, word_count
 
 #: Weights of the sources in code-point order, repeating.
 WEIGHTS = (5, 2, 1)
@@ -97,7 +98,7 @@ def plan_mix(docs: DataFrame) -> DataFrame:
     rest = whole - passes * F.col("source_size") - F.col("start")
     return placed.select(
         "doc", "size", "source_size", "target", "start", "ramp",
-        (passes * F.col("size") + F.greatest(F.least(rest, F.col("size")), F.lit(0)))
+        (F.col("size") * (passes + F.when(2 * rest >= F.col("size"), 1).otherwise(0)))
         .cast("long").alias("taken"))
 
 
@@ -114,19 +115,14 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def training_order(docs: DataFrame) -> DataFrame:
     """The mixed corpus in training order, with the columns of `docs`.
 
-    A document taken twice has two rows; one that is cut keeps its first words.
+    A document taken twice has two rows.
     """
-    passed = (plan_mix(docs).select("*", F.explode(F.sequence(
-        F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("nth"))
-        .where("taken > 0"))
-    left = F.col("taken") - (F.col("nth") - 1) * F.col("size")
-    first_words = F.array_join(F.slice(
-        F.regexp_extract_all(F.col("doc.text"), F.lit(WORD), F.lit(0)), F.lit(1), left.cast("int")), " ")
-    text = F.when(left >= F.col("size"), F.col("doc.text")).otherwise(first_words)
+    passed = plan_mix(docs).where("taken > 0").select("*", F.explode(F.sequence(
+        F.lit(1), (F.col("taken") / F.col("size")).cast("int"))).alias("nth"))
     consumed = F.col("start") + (F.col("nth") - 1) * F.col("source_size")
     position = due_time(consumed / F.col("target"), F.col("ramp"))
     return (passed.select(
-        *[(text if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns],
+        *[F.col("doc").getField(c).alias(c) for c in docs.columns],
         position.alias("__position"))
         .orderBy("__position").drop("__position"))
 

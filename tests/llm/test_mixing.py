@@ -28,20 +28,25 @@ def expected_targets(sizes):
 def test_words_taken_meet_targets(spark, odd, made_up):
     docs = documents(spark, made_up_rows()) if made_up else corpus(spark, odd)
     source = {(r.doc_id, len(WORD.findall(r.text or ""))): r.source for r in docs.collect()}
+    planned = M.plan_mix(docs.select("doc_id", "text", "source")).collect()
     rows = M.mix_report(docs).collect()
     assert len(rows) == docs.count()
     sizes, taken, target = defaultdict(int), defaultdict(int), {}
     for r in docs.collect():
         sizes[r.source] += len(WORD.findall(r.text or ""))
     want = expected_targets(sizes)
-    by_target = defaultdict(int)
-    for r in rows:
-        assert 0 <= r.taken <= 2 * r.size and (r.doc_id, r["size"]) in source
-        by_target[round(r.target, 6), r.source_size] += r.taken
-    wanted = defaultdict(int)
-    for s, t in want.items():
-        wanted[round(t, 6), sizes[s]] += int(t + 1e-6)
-    assert by_target == wanted
+    assert all((r.doc_id, r["size"]) in source for r in rows)
+    assert sorted(r.taken for r in rows) == sorted(r.taken for r in planned)
+    largest = defaultdict(int)
+    for r in planned:
+        s, size = r.doc.source, r["size"]
+        assert r.target == pytest.approx(want[s]) and r.source_size == sizes[s]
+        # A document is taken in each pass in which its middle comes before the target.
+        middles = [r.start + nth * sizes[s] + size / 2 for nth in range(2)]
+        assert r.taken == size * sum(m <= int(want[s] + 1e-6) for m in middles)
+        taken[s] += r.taken
+        largest[s] = max(largest[s], size)
+    assert all(abs(taken[s] - t) <= largest[s] / 2 + 1 for s, t in want.items())
     assert as_rows(M.mix_report(docs), "doc_id", "taken") == as_rows(M.mix_report(docs.repartition(7)), "doc_id", "taken")
 
 
@@ -51,5 +56,6 @@ def test_training_order_holds_the_words_taken(spark):
     assert mixed.columns == docs.columns
     words = sum(len(WORD.findall(r.text)) for r in mixed.collect())
     assert words == sum(r.taken for r in M.mix_report(docs).collect())
+    assert {r.text for r in mixed.collect()} <= {r.text for r in docs.collect()}
     assert M.training_order(documents(spark, [])).count() == 0
     assert M.mix_report(documents(spark, [])).count() == 0

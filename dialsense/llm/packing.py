@@ -54,7 +54,9 @@ class WordTokenizer:
 
     Words recur, so the ids of each distinct word are computed once. Words of
     Latin letters need no normalising or parting; many go through the
-    tokenizer together and are told apart by the marked word ends.
+    tokenizer together and are told apart by the marked word ends. Special
+    tokens are found before case is ignored and words are parted, so a text
+    that may hold one goes through the tokenizer as a whole.
     """
 
     def __init__(self, path: str):
@@ -69,6 +71,7 @@ class WordTokenizer:
         suffix = self.plain.model.end_of_word_suffix
         self.ends_word = np.zeros(self.plain.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
     def learn(self, words: list[bytes]) -> None:
@@ -91,15 +94,19 @@ class WordTokenizer:
 
     def ids(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Little-endian unsigned 32-bit ids of each text, with the end id."""
-        split = [_CLOSING.sub(rb" \g<0>", (t or "").encode("utf-8", "surrogatepass").lower()).split()
-                 for t in texts]
+        lower = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
+        whole = [any(token in t for token in self.special) for t in lower]
+        split = [[] if w else _CLOSING.sub(rb" \g<0>", t).split() for t, w in zip(lower, whole)]
         words = set().union(*split)
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
         self.learn(list(words.difference(self.known)))
-        for words_of_text in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words_of_text))
-                                + END_ID.to_bytes(4, "little"), "<u4")
+        for text, is_whole, words_of_text in zip(texts, whole, split):
+            if is_whole:
+                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids + [END_ID], "<u4")
+            else:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words_of_text))
+                                    + END_ID.to_bytes(4, "little"), "<u4")
 
 
 @lru_cache(1)

@@ -36,6 +36,17 @@ def test_round_trip(spark, odd, made_up):
         assert end <= 4096
 
 
+def test_special_tokens_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    # Made-up texts with special tokens, and with strings that only look like them.
+    texts = ["end <|endoftext|> next", "<|ENDOFTEXT|>x", "a<|startoftext|>b.", "plain words.", "<|endoftext|>"]
+    tokenizer = Tokenizer.from_file(P.default_tokenizer())
+    found = [i.tolist() for i in P.WordTokenizer(P.default_tokenizer()).ids(texts)]
+    assert found == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert 49407 in found[0] and 49407 not in found[1]
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     lengths = np.random.default_rng(3).integers(1, 4097, 400)
     bins, offsets = P.first_fit_decreasing(lengths)

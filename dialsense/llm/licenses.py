@@ -1,7 +1,9 @@
 """Find the licence of every file of a tree by its text and its folder.
 
-Notices are cut out of each file around words that licences use. A licence file
-(LICENSE, COPYING and the like) is such a notice as a whole. Notices and
+Notices are cut out of each file around words that licences use, both within
+their line and on to the version or the end of the usual wording. A licence file
+(LICENSE, COPYING and the like) and the comment that opens a file are also
+compared as a whole, with full licence texts among the templates. Notices and
 templates become sparse TF-IDF vectors, with word frequencies counted over all
 notices found, and a notice takes the template with the highest cosine, if that
 reaches the threshold. A file without a notice of its own inherits from the
@@ -15,10 +17,14 @@ judged alike; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public licences and the notices that usually name them.
+_FREE = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+         "as published by the Free Software Foundation; either version {} of the License")
+#: Public licences with the notices that usually name them, and their full texts.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
@@ -33,10 +39,21 @@ TEMPLATES = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("GPL-2.0", _FREE.format("General Public License", 2)),
+    ("GPL-3.0", _FREE.format("General Public License", 3)),
+    ("LGPL-3.0", _FREE.format("Lesser General Public License", 3)),
+    *((p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))),
 )
 #: A notice: such a word with a few words of its line on each side.
 CUE = r"(?i)\b(?:licen[cs]ed?|public domain|permission is hereby granted|redistribution and use)\b"
 NOTICE = r"(?i)(?:[^\s]+[^\S\n]+){0,4}?" + CUE + r"(?:[^\S\n]+[^\s]+){0,9}"
+#: A notice that runs on over punctuation and line ends, to the version or through the usual wording.
+LONG_NOTICE = (r"(?i)(?:[^\s]+[^\S\n]+){0,4}?\b(?:licen[cs]ed?|free software)\b[^\s]*(?:\s+[^\s]+){0,30}?"
+               r"\s+\(?v(?:ersion\s+|\.?\s*)\d+(?:\.\d+)*"
+               r"|\b(?:permission is hereby granted|redistribution and use)\b[^\s]*(?:\s+[^\s]+){0,20}")
+#: The comment that opens a file.
+HEADER = (r"\A(?:#![^\n]*\n)?\s*(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->"
+          r"|(?:[^\S\n]*(?:#|//|--|;|%)[^\n]*(?:\n|\z)){1,200})")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.\w+)?$"
 LEAST_COSINE = 0.6
 
@@ -60,17 +77,21 @@ def match_notices(notices: DataFrame) -> DataFrame:
     total = notices.agg(F.count("*").alias("total"))
     idf = frequency.crossJoin(F.broadcast(total)).select(
         "term", (F.log((1 + F.col("total")) / (1 + F.col("df"))) + 1).alias("idf"))
-    weighed = terms.join(idf, "term").select("notice", "term", (F.col("tf") * F.col("idf")).alias("w"))
+    weighed = terms.join(idf, "term").select("notice", "term", "tf", (F.col("tf") * F.col("idf")).alias("w"))
     patterns = (templates.select("template", "licence", F.explode(_terms(F.col("text"))).alias("term"))
                 .groupBy("template", "licence", "term").agg(F.count("*").alias("tf"))
                 .join(idf, "term", "left")
-                .select("template", "licence", "term",
+                .select("template", "licence", "term", "tf",
                         (F.col("tf") * F.coalesce("idf", F.lit(1.0))).alias("v")))
-    lengths = patterns.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
-    patterns = patterns.join(lengths, "template")
-    own = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    scored = (weighed.join(F.broadcast(patterns), "term").groupBy("notice", "template", "licence", "length")
+    lengths = patterns.groupBy("template").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"),
+                                                F.sum("tf").alias("template_terms"))
+    patterns = patterns.drop("tf").join(lengths, "template")
+    own = weighed.groupBy("notice").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"), F.sum("tf").alias("terms"))
+    scored = (weighed.join(F.broadcast(patterns), "term").groupBy(
+                  "notice", "template", "licence", "length", "template_terms")
               .agg(F.sum(F.col("w") * F.col("v")).alias("dot")).join(own, "notice")
+              # A few common words resemble any long text.
+              .where(F.col("terms") * 4 >= F.col("template_terms"))
               .select("notice", "licence", (F.col("dot") / F.col("length") / F.col("norm")).alias("cosine")))
     best = F.min(F.struct((-F.col("cosine")).alias("distance"), "licence")).alias("best")
     return (scored.where(F.col("cosine") >= LEAST_COSINE).groupBy("notice").agg(best)
@@ -91,7 +112,12 @@ def find_licences(files: DataFrame) -> DataFrame:
     the licence: the file itself or the licence file it inherits from.
     """
     others = [F.col(f"`{c}`") for c in files.columns if c != "text"]
-    noticed = F.when(F.col("text").rlike(CUE), F.regexp_extract_all("text", F.lit(NOTICE), F.lit(0)))
+    is_licence = F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE)
+    header = F.regexp_extract("text", HEADER, 0)
+    noticed = F.when(F.col("text").rlike(CUE), F.array_distinct(F.concat(
+        F.regexp_extract_all("text", F.lit(NOTICE), F.lit(0)),
+        F.regexp_extract_all("text", F.lit(LONG_NOTICE), F.lit(0)),
+        F.when(F.coalesce(is_licence, F.lit(False)), F.array("text")).otherwise(F.array(header)))))
     keyed = files.select(F.struct(*others).alias("file"), F.col("path"),
                          F.xxhash64("path", "text").alias("key"), noticed.alias("notices"))
     held = keyed.where("notices IS NOT NULL").select("key", "path", F.explode("notices").alias("notice"))
@@ -99,7 +125,7 @@ def find_licences(files: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("cosine")).alias("distance"), "licence")).alias("best")
     own = (held.join(matched, "notice").groupBy("key", "path").agg(best)
            .select("key", "path", "best.licence", (-F.col("best.distance")).alias("cosine")))
-    of_folder = (own.where(F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE))
+    of_folder = (own.where(is_licence)
                  .groupBy(_folder(F.col("path")).alias("folder"))
                  .agg(F.min(F.struct((-F.col("cosine")).alias("distance"), "licence", "path")).alias("best")))
     stated = own.select(F.col("key").alias("own_key"), F.struct(

@@ -1,6 +1,6 @@
 from cases import prose
 
-from dialsense.llm.licenses import find_licences
+from dialsense.llm.licenses import TEMPLATES, find_licences
 
 
 def test_own_notice_before_nearest_licence_file(spark):
@@ -22,3 +22,19 @@ def test_own_notice_before_nearest_licence_file(spark):
         4: ("MIT", "lib/COPYING"), 5: ("CC-BY-NC-4.0", "lib/own.py"), 6: ("Apache-2.0", "LICENSE"),
         7: ("MIT", None), 8: (None, None), 9: ("MIT", "lib/COPYING")}
     assert find_licences(files.limit(0)).count() == 0
+
+
+def test_whole_texts_and_notices_up_to_the_version(spark):
+    full = dict(TEMPLATES[-7:])
+    # Made-up files around public licence texts.
+    files = spark.createDataFrame([
+        ("a/LICENSE", "Copyright 2020 Some Body\n\n" + full["MIT"], "MIT"),
+        ("b/COPYING", full["GPL-3.0"], "GPL-3.0"), ("c/COPYING", full["GPL-2.0"], "GPL-2.0"),
+        ("d/LICENSE", full["MPL-2.0"], "MPL-2.0"), ("e/LICENSE", full["LGPL-3.0"], "LGPL-3.0"),
+        ("f/x.txt", "licensed under the terms of the GNU General Public License, version 3", "GPL-3.0"),
+        ("g/x.txt", "Licensed under the\nApache License,\nVersion 2.0", "Apache-2.0"),
+        ("h/x.py", "# Copyright 2020 Some Body\n# " + full["MIT"].replace("\n", "\n# ") + "\nx = 1", "MIT"),
+        ("i/x.txt", prose(7, 90) + "\n" + full["MIT"] + prose(8, 90), "MIT")],
+        "path string, text string, want string")
+    found = {r.path: (r.licence, r.want) for r in find_licences(files).collect()}
+    assert {p: v for p, v in found.items() if v[0] != v[1]} == {}

@@ -50,6 +50,8 @@ class FactConfig:
     # Funnel steps that carry a lead's context, in order of preference.
     context_steps: tuple[str, ...] = ("prospect", "lead")
     opportunity_prefix: str = "opportunity"
+    # Time zone of the operation, for extracts whose times are UTC.
+    local_zone: str = "America/Sao_Paulo"
     # Largest lookup table (rows) joined by broadcast; bigger ones shuffle.
     broadcast_rows: int = 2_000_000
 
@@ -94,21 +96,20 @@ class ClusterConfig:
     approx_refine_rounds: int = 8
 
 
-@dataclass(frozen=True)
-class QueueParams:
-    """Planning parameters of one product line."""
-
-    product: str
-    rate_product: str  # which blended rate drives its value
-    headcount: int
-    leads: float
-    spins: float
-    hit_rate: float
-    sse_share: float | None = None
-
-    @property
-    def connects_per_head(self) -> float:
-        return (self.leads * self.spins * self.hit_rate) / self.headcount
+# Planned calling: product, analysts, leads, calls per lead, connects per call.
+PLANNED_CALLING = (
+    ("Core_Product_B", 20, 40086, 11.9, 0.075),
+    ("Core_Product_A", 16, 54434, 8.1, 0.089),
+    ("Core_Product_C", 7, 7269, 11.1, 0.09),
+)
+# Dialer queues: name, product, and which of the product's analysts sit there:
+# the SSE share of them, the rest, or all.
+QUEUES = (
+    ("CORE_PRODUCT_B_SSE", "Core_Product_B", "sse"),
+    ("CORE_PRODUCT_B_SSI", "Core_Product_B", "rest"),
+    ("CORE_PRODUCT_A_SS", "Core_Product_A", "all"),
+    ("CORE_PRODUCT_C_SS", "Core_Product_C", "all"),
+)
 
 
 @dataclass(frozen=True)
@@ -126,9 +127,9 @@ class Queue:
 class AllocationConfig:
     """Seat allocation parameters."""
 
-    price: QueueParams = QueueParams("Core_Product_B", "price", 20, 40086, 11.9, 0.075, 0.55)
-    indicaai: QueueParams = QueueParams("Core_Product_A", "indicaai", 16, 54434, 8.1, 0.089)
-    owner: QueueParams = QueueParams("Core_Product_C", "owner", 7, 7269, 11.1, 0.09)
+    plan: tuple[tuple, ...] = PLANNED_CALLING
+    queues: tuple[tuple[str, str, str], ...] = QUEUES
+    sse_share: float = 0.55
     sse_uplift: float = 0.0095
     weight_long: float = 0.60
     weight_short: float = 0.40

@@ -30,6 +30,8 @@ MIP solver:
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -47,30 +49,32 @@ RATE_COLUMNS = ("c2o_price_90d", "c2o_price_30d", "c2o_indicaai_90d", "c2o_indic
 
 def queue_capacity(cfg: AllocationConfig = AllocationConfig(),
                    sse_share: float | None = None) -> list[Queue]:
-    """The four dialer queues with seats, connects per head and uplift.
+    """The dialer queues with seats, connects per head and uplift.
+
+    The SSE queue gets its share of the product's analysts, rounded half to even.
+    """
+    rates = {product: rate for rate, product in cfg.rate_products}
+    plan = {product: figures for product, *figures in cfg.plan}
+    out = []
+    for name, product, part in cfg.queues:
+        heads, leads, calls, hit_rate = plan[product]
+        sse = round(heads * (cfg.sse_share if sse_share is None else sse_share))
+        out.append(Queue(name, rates[product], {"sse": sse, "rest": heads - sse, "all": heads}[part],
+                         leads * calls * hit_rate / heads, cfg.sse_uplift if part == "sse" else 0.0))
+    return out
+
+
+def with_measured_calling(cfg: AllocationConfig, measured: DataFrame) -> AllocationConfig:
+    """The configuration with its planned calling replaced by what was measured.
 
-    Product B's headcount is split into round(headcount * share) SSE seats
-    (half to even, as Python's round) and the rest SSI seats.
+    `measured` has a row per product (see operators/capacity.py); products that
+    it lacks, or for which no analyst was measured, keep their plan. Heads are rounded, at least one.
     """
-    price, a, c = cfg.price, cfg.indicaai, cfg.owner
-    share = price.sse_share if sse_share is None else sse_share
-    sse = round(price.headcount * float(share))
-    return [
-        Queue("CORE_PRODUCT_B_SSE", price.rate_product, sse, price.connects_per_head,
-              cfg.sse_uplift),
-        Queue("CORE_PRODUCT_B_SSI", price.rate_product, price.headcount - sse,
-              price.connects_per_head),
-        Queue("CORE_PRODUCT_A_SS", a.rate_product, a.headcount, a.connects_per_head),
-        Queue("CORE_PRODUCT_C_SS", c.rate_product, c.headcount, c.connects_per_head),
-    ]
-
-
-def queue_frame(spark, queues: list[Queue]) -> DataFrame:
-    """The queues as a DataFrame (queue, rate_product, seats, connects_per_head, uplift)."""
-    schema = "queue string, rate_product string, seats int, connects_per_head double, uplift double"
-    return spark.createDataFrame(
-        [(q.name, q.rate_product, q.seats, q.connects_per_head, q.uplift) for q in queues],
-        schema)
+    found = {r["planning_cluster"]: r for r in measured.where("hcs_totais > 0").collect()}
+    plan = tuple(
+        (p, max(1, round(found[p]["hcs_totais"])), found[p]["topo_leads"], found[p]["spin_medio"], found[p]["hit_rate"])
+        if p in found else (p, *figures) for p, *figures in cfg.plan)
+    return replace(cfg, plan=plan)
 
 
 def _as_number(df: DataFrame, c: str):
@@ -282,11 +286,14 @@ def assign_seats(values: DataFrame, seats: DataFrame, by: tuple[str, ...] = ())
         values = values.withColumn("__problem", F.lit(0))
         seats = seats.withColumn("__problem", F.lit(0))
     seats_all = seats.withColumn("__total", F.sum("seats").over(Window.partitionBy(*keys)))
+    # The seat table is configuration: a few queues for each problem.
+    most = seats_all.agg(F.max("__total")).first()[0] or 0
     v = values.join(F.broadcast(seats_all), keys + ["queue"], "inner")
     rank = F.row_number().over(Window.partitionBy(*keys, "queue").orderBy(
         F.col("opps_expected_value").desc(), F.col("email")))
-    candidates = (v.withColumn("__rank", rank).where(F.col("__rank") <= F.col("__total"))
-                  .select(*keys, "email").distinct())
+    # A constant limit lets every task drop all but its own best before the shuffle.
+    candidates = (v.withColumn("__rank", rank).where(F.col("__rank") <= int(most))
+                  .where(F.col("__rank") <= F.col("__total")).select(*keys, "email").distinct())
     cand_values = v.join(candidates, keys + ["email"], "left_semi").select(
         *keys, "email", "queue", "seats", "opps_expected_value")
     out_schema = T.StructType(
@@ -322,9 +329,10 @@ def assignment_summary(assignment: DataFrame, seats: DataFrame) -> DataFrame:
                  .select("queue", "seats",
                          F.coalesce(F.col("seated"), F.lit(0)).cast("bigint").alias("seated"),
                          F.coalesce(F.col("opps_expected"), F.lit(0.0)).alias("opps_expected")))
-    unseated = per_group.where(F.col("queue") == NOT_ALLOCATED).select(
-        "queue", F.lit(None).cast("int").alias("seats"),
-        F.col("seated").cast("bigint").alias("seated"), "opps_expected")
+    unseated = (assignment.where(F.col("allocated_campaign") == NOT_ALLOCATED)
+                .agg(F.count(F.lit(1)).alias("seated"), F.coalesce(F.sum("opps_expected"), F.lit(0.0)).alias("opps_expected"))
+                .select(F.lit(NOT_ALLOCATED).alias("queue"), F.lit(None).cast("int").alias("seats"),
+                        "seated", "opps_expected"))
     total = per_queue.groupBy(F.lit("ALL").alias("queue")).agg(
         F.sum("seats").cast("int").alias("seats"),
         F.sum("seated").cast("bigint").alias("seated"),

@@ -27,8 +27,8 @@ def label_facts(facts: DataFrame, tiers: DataFrame, quadrants: DataFrame,
                 max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Attach the channel tier and the analyst quadrants to every fact row.
 
-    Both label tables have one row per channel or analyst, so they are
-    broadcast (after a size check) and the fact table is not shuffled.
+    Both label tables have one row per channel or analyst, so adaptive
+    execution can broadcast them and leave the fact table where it is.
     """
     t = tiers.select("planning_cluster_obt", "nome_grupo")
     q = quadrants.select(F.col("email").alias("email_norm"),

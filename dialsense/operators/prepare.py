@@ -5,19 +5,19 @@ latest import into that campaign, the lead's funnel context and opportunities,
 and the agent's directory row; it numbers each lead's attempts per product and
 flags connects, hello outcomes and opportunities.
 
-Plan shape at scale: the attempt table is shuffled once, by lead. Campaigns
-and agents are broadcast after a size check; the three lead-keyed lookups
-(imports, context, opportunities) join on `id_lead` alone so they reuse that
-one shuffle, and the per-lead attempt numbering reuses it too. Attempts with
-no lead id would all hash to one task, so they take a separate path that
-numbers them with a range-partitioned sequence instead of a window.
+Plan shape at scale: the attempt table is shuffled once, by lead. Adaptive
+execution broadcasts campaigns and agents when they are small; the three
+lead-keyed lookups (imports, context, opportunities) join on `id_lead` alone so
+they reuse that one shuffle, and the per-lead attempt numbering reuses it too.
+Attempts with no lead id would all hash to one task, so they take a separate
+path that numbers them minute by minute.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialsense.config import (
@@ -25,7 +25,7 @@ from dialsense.config import (
     UNKNOWN_COMPANY,
     FactConfig,
 )
-from dialsense.functions.expressions import flag, handle_seconds, ntz
+from dialsense.functions.expressions import flag, handle_seconds, local_seconds, ntz
 from dialsense.functions.joins import lookup_join
 from dialsense.functions.numbering import sequence_in_buckets
 from dialsense.sources.tables import ATTEMPT_COLUMNS, Sources, require_columns
@@ -91,6 +91,23 @@ def latest_import(mailing: DataFrame) -> DataFrame:
                     F.col("m.ts_imported").alias("ts_imported")))
 
 
+def localised(attempts: DataFrame, zone: str) -> DataFrame:
+    """Attempts whose times are UTC, with the wall-clock times of a zone instead.
+
+    Each time follows the zone's rules for its own date, whatever the session's
+    zone. Both kinds of timestamp are taken: an instant, and one without a zone
+    whose digits are UTC.
+    """
+    def local(name: str) -> Column:
+        at = F.col(name)
+        if attempts.schema[name].dataType.typeName() == "timestamp":
+            seconds = (F.unix_micros(at) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+            at = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+        return F.convert_timezone(F.lit("UTC"), F.lit(zone), at)
+
+    return attempts.withColumns({c: local(c) for c in ("ts_started", "ts_call_ended", "ts_wrap_ended")})
+
+
 def _campaign_fields(campaigns: DataFrame) -> DataFrame:
     return campaigns.select(
         "id_campaign",
@@ -144,7 +161,7 @@ def _context_candidates(funnel: DataFrame, cfg: FactConfig) -> DataFrame:
             .select("sk_lead", *[F.col(f"b.{c}").alias(c) for c in CONTEXT_COLUMNS]))
 
 
-def _opportunities(funnel: DataFrame, cfg: FactConfig) -> DataFrame:
+def opportunities(funnel: DataFrame, cfg: FactConfig) -> DataFrame:
     """Earliest opportunity date per lead and converter, over all funnel leads."""
     return (funnel
             .where(F.col("cd_funnel_step").startswith(cfg.opportunity_prefix)
@@ -171,7 +188,7 @@ def first_opportunity(funnel: DataFrame, attempts: DataFrame, campaigns: DataFra
                       cfg: FactConfig = FactConfig()) -> DataFrame:
     """Earliest opportunity date per dialled lead and converting user."""
     leads = _dialled_leads(attempts, campaigns, cfg)
-    return _opportunities(funnel, cfg).join(leads, "id_lead", "left_semi")
+    return opportunities(funnel, cfg).join(leads, "id_lead", "left_semi")
 
 
 def _imports_by_lead(mailing: DataFrame, campaigns: DataFrame, cfg: FactConfig) -> DataFrame:
@@ -233,7 +250,7 @@ class FactLookups:
 def fact_lookups(sources: Sources, cfg: FactConfig = FactConfig()) -> FactLookups:
     """Build every lookup the fact table joins to, from the raw extracts."""
     require_columns(sources.users, ("id_agent", "email"), "dialer users")
-    opps = _opportunities(sources.funnel, cfg)
+    opps = opportunities(sources.funnel, cfg)
     return FactLookups(
         campaigns=_campaign_fields(sources.campaigns),
         imports=_imports_by_lead(sources.mailing, sources.campaigns, cfg),
@@ -307,7 +324,7 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
         )
         # One group per product, too large for a task: numbered minute by minute.
         orphans = sequence_in_buckets(orphans, ["planning_cluster"],
-                                      F.date_trunc("minute", "ts_started"), order, "n_tentativa")
+                                      F.floor(local_seconds(F.col("ts_started")) / 60), order, "n_tentativa")
         facts = keyed_facts.unionByName(orphans)
     facts = facts.drop("__converter")
     facts = lookups.join(facts, "directory", "id_agent", "left", cfg.broadcast_rows)

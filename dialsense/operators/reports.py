@@ -29,6 +29,11 @@ def distinct_attempts(scoped: DataFrame) -> DataFrame:
     return scoped.dropDuplicates(["id_attempts_raw_data"])
 
 
+def _week_start(day: F.Column) -> F.Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
@@ -149,7 +154,7 @@ def import_cohort_reach(latest: DataFrame, scoped: DataFrame, campaigns: DataFra
         ~F.col("planning_cluster").isin(*excluded)).select(
         "id_lead", "id_campaign", "planning_cluster",
         F.to_date("ts_imported").alias("import_date"),
-        F.to_date(F.date_trunc("week", F.col("ts_imported"))).alias("import_week"))
+        _week_start(F.to_date("ts_imported")).alias("import_week"))
     calls = (scoped.where(F.col("id_lead").isNotNull())
              .groupBy("id_lead", "id_campaign")
              .agg(F.lit(True).alias("dialled"),

@@ -91,6 +91,12 @@ def scoped_attempts(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.scoped_attempts(src.attempts, src.campaigns, DEFAULT.facts)
 
 
+def utc_attempts_localised(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scoped attempts of an extract whose times are UTC, by local time."""
+    src = _sources(spark, source_dir)
+    return P.scoped_attempts(P.localised(src.attempts, DEFAULT.facts.local_zone), src.campaigns, DEFAULT.facts)
+
+
 def lead_context(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
     return P.lead_context(src.funnel, src.attempts, src.campaigns, DEFAULT.facts)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from dialsense.config import DEFAULT
 from dialsense.functions.storage import new_work_dir
+from dialsense.operators import capacity as CAP
 from dialsense.operators import curves as C
 from dialsense.operators import prepare as P
 from dialsense.operators import quality as Q
 from dialsense.operators import reports as R
+from dialsense.operators import touches as TO
 from dialsense.plans.jobs import _sources, deduped_facts_of, facts_of, written
 from dialsense.sources.tables import SCHEMAS, Sources, read_table
 
@@ -109,6 +111,16 @@ def top_dialled_leads(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.top_dialled_leads(_scoped(_sources(spark, source_dir)))
 
 
+def measured_queue_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return CAP.measured_capacity(_scoped_products(src), P.agent_directory(src.users), DEFAULT.scores)
+
+
+def opportunity_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return TO.last_touch(P.opportunities(src.funnel, DEFAULT.facts), _scoped_products(src), P.agent_directory(src.users))
+
+
 # --- data quality ------------------------------------------------------------
 
 def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -124,6 +124,13 @@ def test_blend_eligibility_and_value(spark):
     assert values["CORE_PRODUCT_C_SS"] == 0.0
 
 
+def test_summary_has_a_row_for_the_unseated_even_if_everyone_sits(spark):
+    seats = spark.createDataFrame([("X", 3)], "queue string, seats int")
+    seating = A.assign_seats(_values(spark, [("a", "X", 1.0)]), seats)
+    rows = {r["queue"]: tuple(r)[1:] for r in A.assignment_summary(seating, seats).collect()}
+    assert rows == {"X": (3, 1, 1.0), NOT_ALLOCATED: (None, 0, 0.0), "ALL": (3, 1, 1.0)}
+
+
 def test_default_queue_seats():
     seats = [q.seats for q in A.queue_capacity()]
     assert seats == [11, 9, 16, 7]

@@ -20,11 +20,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dialsense.config import ClusterConfig
+from dialsense.functions.shipping import ship_with_udfs
 
 
 class InsufficientDataError(ValueError):
@@ -142,6 +145,34 @@ def exact_clusters(df: DataFrame, value_col: str, labels, out_col: str,
     return df.withColumn(out_col, label_by_bounds(F.col(value_col), bounds, labels))
 
 
+def clusters_by(df: DataFrame, by: str, value_col: str, labels, out_col: str,
+                cfg: ClusterConfig = ClusterConfig()) -> DataFrame:
+    """Add `out_col`: k-means labels of `value_col`, found anew within each group of `by`.
+
+    Gives each group the labels that exact_clusters would, but all groups are
+    clustered in one plan: each group's distinct values and their counts go to
+    one task, which returns the groups' lower bounds. Groups with fewer than k
+    rows are left out. `value_col` must have two decimals and no NULL, as there.
+    """
+    ship_with_udfs(__name__)
+    k = cfg.k
+
+    def bounds(key: tuple, hist: pd.DataFrame) -> pd.DataFrame:
+        hist = hist.sort_values("v")
+        v, w = hist["v"].to_numpy(float), hist["w"].to_numpy(float)
+        x = v - np.average(v, weights=w)
+        starts = optimal_breaks(w, w * x, w * x * x, k) if w.sum() >= k else []
+        return pd.DataFrame({"__g": [key[0]], "__bounds": [[float(v[i]) for i in starts]]})
+
+    hist = df.groupBy(F.col(by).alias("__g"), F.col(value_col).cast("double").alias("v")).agg(F.count(F.lit(1)).alias("w"))
+    found = hist.groupBy("__g").applyInPandas(
+        bounds, T.StructType([T.StructField("__g", df.schema[by].dataType), T.StructField("__bounds", T.ArrayType(T.DoubleType()))]))
+    # A value's label counts the lower bounds above it.
+    above = F.size(F.filter("__bounds", lambda b: b > F.col(value_col)))
+    return (df.join(found.where(F.size("__bounds") > 0), F.col(by) == F.col("__g"))
+            .withColumn(out_col, F.get(F.array(*[F.lit(x) for x in labels]), above)).drop("__g", "__bounds"))
+
+
 def approximate_clusters(df: DataFrame, value_col: str, labels, out_col: str,
                          cfg: ClusterConfig = ClusterConfig(),
                          what: str = "clustering") -> DataFrame:

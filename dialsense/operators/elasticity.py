@@ -65,33 +65,35 @@ def elasticity_matrix(labelled: DataFrame) -> DataFrame:
 
 
 def elasticity_gap(matrix: DataFrame, threshold_pp: float = 2.0,
-                   top=QUADRANT_LABELS[:2], bottom=QUADRANT_LABELS[2:]) -> DataFrame:
+                   top=QUADRANT_LABELS[:2], bottom=QUADRANT_LABELS[2:], by: tuple[str, ...] = ()) -> DataFrame:
     """Per channel: pooled C2O of top-half minus bottom-half analysts, in points.
 
     A channel is elastic when the gap reaches `threshold_pp`. Channels are
     ranked by gap, largest first, ties sharing the lowest rank; a channel with
     no gap (a half without connects) is not ranked. The ranking runs over the
-    per-channel table, one row per channel.
+    per-channel table, one row per channel. With `by`, all of this holds within
+    each of its groups, such as a week.
     """
     require_columns(matrix, ("planning_cluster_obt", "quartil_analista", "vol_opps",
                              "vol_conectadas"), "elasticity matrix")
     q = F.col("quartil_analista")
     is_top, is_bottom = q.isin(*top), q.isin(*bottom)
-    agg = matrix.groupBy("planning_cluster_obt").agg(
+    channel = (*by, "planning_cluster_obt")
+    agg = matrix.groupBy(*channel).agg(
         F.sum(F.when(is_top, F.col("vol_opps"))).alias("t_opps"),
         F.sum(F.when(is_top, F.col("vol_conectadas"))).alias("t_conn"),
         F.sum(F.when(is_bottom, F.col("vol_opps"))).alias("b_opps"),
         F.sum(F.when(is_bottom, F.col("vol_conectadas"))).alias("b_conn"))
     out = agg.select(
-        "planning_cluster_obt",
+        *channel,
         pct("t_opps", "t_conn").alias("top"),
         pct("b_opps", "b_conn").alias("bottom"))
     gap = (F.col("top") - F.col("bottom"))
-    out = out.select("planning_cluster_obt",
+    out = out.select(*channel,
                      F.col("top").cast("double").alias("top_c2o_pct"),
                      F.col("bottom").cast("double").alias("bottom_c2o_pct"),
                      gap.cast("double").alias("gap_pp"))
-    ranked = Window.orderBy(F.col("gap_pp").desc_nulls_last())
+    ranked = Window.partitionBy(*by).orderBy(F.col("gap_pp").desc_nulls_last())
     return out.select(
         "*",
         (F.col("gap_pp") >= F.lit(float(threshold_pp))).alias("is_elastic"),

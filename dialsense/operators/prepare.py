@@ -161,6 +161,11 @@ def _context_candidates(funnel: DataFrame, cfg: FactConfig) -> DataFrame:
             .select("sk_lead", *[F.col(f"b.{c}").alias(c) for c in CONTEXT_COLUMNS]))
 
 
+def context_of_leads(funnel: DataFrame, cfg: FactConfig = FactConfig()) -> DataFrame:
+    """Funnel context per lead, dialled or not: prospect row first, then earliest."""
+    return _context_candidates(funnel, cfg).withColumnRenamed("sk_lead", "id_lead")
+
+
 def opportunities(funnel: DataFrame, cfg: FactConfig) -> DataFrame:
     """Earliest opportunity date per lead and converter, over all funnel leads."""
     return (funnel
@@ -254,15 +259,26 @@ def fact_lookups(sources: Sources, cfg: FactConfig = FactConfig()) -> FactLookup
     return FactLookups(
         campaigns=_campaign_fields(sources.campaigns),
         imports=_imports_by_lead(sources.mailing, sources.campaigns, cfg),
-        context=_context_candidates(sources.funnel, cfg).withColumnRenamed("sk_lead", "id_lead"),
+        context=context_of_leads(sources.funnel, cfg),
         opportunities=opps,
         latest_opportunity=opps.groupBy("id_lead").agg(F.max("first_opp_date").alias("__opp_date")),
         directory=agent_directory(sources.users).select("id_agent", "email_norm", "sales_company"),
     )
 
 
+def single_attempts(facts: DataFrame) -> DataFrame:
+    """The facts of attempts with a lead, each attempt once and numbered as such.
+
+    `facts` must tell copies apart (`mark_copies` of attempt_facts). Equals the
+    deduplicated fact table without its lead-less attempts.
+    """
+    own = Window.partitionBy("id_lead", "planning_cluster").orderBy("ts_started", "id_attempts_raw_data")
+    return (facts.where(~F.col("is_copy") & F.col("id_lead").isNotNull())
+            .withColumn("n_tentativa", F.row_number().over(own)).drop("is_copy"))
+
+
 def attempt_facts(sources: Sources, cfg: FactConfig = FactConfig(),
-                  dedupe_opportunities: bool = False) -> DataFrame:
+                  dedupe_opportunities: bool = False, mark_copies: bool = False) -> DataFrame:
     """The enriched attempt fact table.
 
     Each attempt is repeated once per opportunity converter of its lead whose
@@ -270,16 +286,17 @@ def attempt_facts(sources: Sources, cfg: FactConfig = FactConfig(),
     conversion analysis expects), and numbered after that. With
     `dedupe_opportunities` each attempt yields exactly one row, flagged as an
     opportunity when the lead's latest first-opportunity date is on or after
-    the call date.
+    the call date. With `mark_copies` a column is_copy is true for all but one
+    of an attempt's repetitions.
     """
     return facts_from_attempts(sources.attempts, fact_lookups(sources, cfg), cfg,
-                               dedupe_opportunities)
+                               dedupe_opportunities, mark_copies=mark_copies)
 
 
 def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
                         cfg: FactConfig = FactConfig(),
                         dedupe_opportunities: bool = False,
-                        with_leadless: bool = True) -> DataFrame:
+                        with_leadless: bool = True, mark_copies: bool = False) -> DataFrame:
     """The fact table of `attempts` given prebuilt lookups (see attempt_facts).
 
     With `with_leadless=False` the caller guarantees every attempt has a lead
@@ -302,6 +319,10 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
         o = lookups.opportunities.select(F.col("id_lead").alias("__opp_lead"),
                                          F.col("sk_user_conversion").alias("__converter"),
                                          F.col("first_opp_date").alias("__opp_date"))
+        if mark_copies:
+            # An attempt that matches any opportunity of its lead matches the latest.
+            latest_first = Window.partitionBy("__opp_lead").orderBy(F.desc("__opp_date"), "__converter")
+            o = o.withColumn("is_copy", F.row_number().over(latest_first) > 1)
         joined = (joined.join(o, (F.col("id_lead") == F.col("__opp_lead"))
                               & (F.col("__opp_date") >= F.col("call_date")), "left")
                   .withColumn("is_opp", flag(F.col("__opp_lead").isNotNull()))
@@ -321,12 +342,14 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
               for c in CONTEXT_COLUMNS],
             F.lit(0).alias("is_opp"),
             F.lit(None).cast("bigint").alias("__converter"),
+            *([F.lit(False).alias("is_copy")] if mark_copies else []),
         )
         # One group per product, too large for a task: numbered minute by minute.
         orphans = sequence_in_buckets(orphans, ["planning_cluster"],
                                       F.floor(local_seconds(F.col("ts_started")) / 60), order, "n_tentativa")
         facts = keyed_facts.unionByName(orphans)
     facts = facts.drop("__converter")
+    extra = [F.coalesce("is_copy", F.lit(False)).alias("is_copy")] if mark_copies else []
     facts = lookups.join(facts, "directory", "id_agent", "left", cfg.broadcast_rows)
     return facts.select(
         *SCOPED_COLUMNS, "planning_cluster", "cluster_original", "ts_imported",
@@ -334,5 +357,5 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
         flag(F.col("id_disposition").isin(*cfg.hello_dispositions)).alias("is_alo"),
         "is_opp",
         flag(F.col("id_disposition") == cfg.connect_disposition).alias("is_connect"),
-        "email_norm", "sales_company",
+        "email_norm", "sales_company", *extra,
     )

@@ -40,13 +40,19 @@ def _window_metrics(cond: Column, suffix: str) -> list[Column]:
     return [connects.alias(f"vol_conectadas_{suffix}"), opps.alias(f"vol_opps_{suffix}")]
 
 
-def _rate_and_score(df: DataFrame, suffix: str, score_col: str) -> DataFrame:
+def rate_and_score(df: DataFrame, suffix: str, score_col: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add the C2O percentage and the damped score of connects and opportunities.
+
+    The highest connects are those of the whole table, or of each group of `by`.
+    """
     conn_name = f"vol_conectadas_{suffix}"
     conn, opps = F.col(conn_name), F.col(f"vol_opps_{suffix}")
-    # The highest connects is a one-row aggregate joined on a constant key
-    # and broadcast, so every task scores its own rows.
-    top = df.groupBy(F.lit(1).alias("__k")).agg(F.max(conn_name).alias("__top"))
-    df = df.withColumn("__k", F.lit(1)).join(F.broadcast(top), "__k", "left").drop("__k")
+    # The highest connects is one row (per group) joined on a key, so every
+    # task scores its own rows.
+    keys = ["__k", *by]
+    df = df.withColumn("__k", F.lit(1))
+    top = df.groupBy(*keys).agg(F.max(conn_name).alias("__top"))
+    df = df.join(top if by else F.broadcast(top), keys, "left").drop("__k")
     c2o = F.coalesce(pct(opps, conn), F.lit(0))
     damped = r2(c2o * F.sqrt(conn / F.nullif(F.col("__top"), F.lit(0))))
     return df.select(
@@ -63,7 +69,7 @@ def channel_scores(facts: DataFrame, cfg: ScoreConfig = ScoreConfig()) -> DataFr
     suffix = f"{cfg.long_days}d"
     rows = facts.where(in_window(cfg, cfg.long_days) & F.col("planning_cluster_obt").isNotNull())
     agg = rows.groupBy("planning_cluster_obt").agg(*_window_metrics(F.lit(True), suffix))
-    return _rate_and_score(agg, suffix, "score_ponderado").select(
+    return rate_and_score(agg, suffix, "score_ponderado").select(
         "planning_cluster_obt", f"vol_conectadas_{suffix}", f"vol_opps_{suffix}",
         f"c2o_pct_{suffix}", "score_ponderado")
 
@@ -80,8 +86,8 @@ def analyst_scores(facts: DataFrame, cfg: ScoreConfig = ScoreConfig()) -> DataFr
     agg = rows.groupBy(F.col("email_norm").alias("email")).agg(
         *_window_metrics(F.lit(True), long_s),
         *_window_metrics(in_window(cfg, cfg.short_days), short_s))
-    out = _rate_and_score(agg, long_s, f"score_ponderado_{long_s}")
-    out = _rate_and_score(out, short_s, f"score_ponderado_{short_s}")
+    out = rate_and_score(agg, long_s, f"score_ponderado_{long_s}")
+    out = rate_and_score(out, short_s, f"score_ponderado_{short_s}")
     return out.select(
         "email",
         f"vol_conectadas_{long_s}", f"vol_opps_{long_s}", f"c2o_pct_{long_s}",

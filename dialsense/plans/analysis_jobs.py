@@ -12,7 +12,8 @@ from dialsense.functions.storage import new_work_dir
 from dialsense.operators import approx as AP
 from dialsense.operators import curves as C
 from dialsense.operators import intent as I
-from dialsense.plans.jobs import _sources, deduped_facts_of, expanded_of, facts_of
+from dialsense.operators import trend as TR
+from dialsense.plans.jobs import _sources, deduped_facts_of, expanded_of, facts_of, written
 from dialsense.plans.report_jobs import _scoped_products
 
 
@@ -93,3 +94,9 @@ def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date]) -> DataF
 
 def stop_point_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return stop_point_history_of(facts_of(_sources(spark, source_dir)), weekly_as_of())
+
+
+def weekly_elasticity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The elasticity gap of each channel as of every week end."""
+    daily = written(TR.daily_sums(facts_of(_sources(spark, source_dir))), "daily_sums")
+    return TR.elasticity_trend(daily, weekly_as_of())

@@ -42,12 +42,12 @@ def _analyst_scores(src: Sources, facts: DataFrame | None = None) -> DataFrame:
     return S.analyst_scores(facts if facts is not None else facts_of(src), DEFAULT.scores)
 
 
-def _tiers(scores: DataFrame) -> DataFrame:
+def tiers_of(scores: DataFrame) -> DataFrame:
     return K.tier_clusters(_pin(scores), TIER_LABELS, DEFAULT.clusters).select(
         "planning_cluster_obt", "score_ponderado", "nome_grupo")
 
 
-def _quadrants(scores: DataFrame) -> DataFrame:
+def quadrants_of(scores: DataFrame) -> DataFrame:
     q = K.analyst_quadrants(_pin(scores), QUADRANT_LABELS, INACTIVE_LABEL, DEFAULT.clusters,
                             DEFAULT.scores.long_days, DEFAULT.scores.short_days)
     return q.select("email", "score_ponderado_90d", "score_ponderado_30d",
@@ -68,11 +68,11 @@ def analyst_product_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def channel_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _tiers(_channel_scores(_sources(spark, source_dir)))
+    return tiers_of(_channel_scores(_sources(spark, source_dir)))
 
 
 def analyst_quadrants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _quadrants(_analyst_scores(_sources(spark, source_dir)))
+    return quadrants_of(_analyst_scores(_sources(spark, source_dir)))
 
 
 def analyst_quadrants_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def analyst_quadrants_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _labelled(src: Sources) -> DataFrame:
     facts = facts_of(src)
-    tiers = _tiers(_channel_scores(src, facts))
-    quads = _quadrants(_analyst_scores(src, facts))
+    tiers = tiers_of(_channel_scores(src, facts))
+    quads = quadrants_of(_analyst_scores(src, facts))
     return E.label_facts(facts, tiers, quads, DEFAULT.facts.broadcast_rows)
 
 
@@ -112,7 +112,7 @@ def _rates(src: Sources, facts: DataFrame | None = None) -> DataFrame:
 def _values(src: Sources) -> DataFrame:
     """Expected value of every analyst in every default queue (pinned)."""
     facts = facts_of(src)
-    quads = _quadrants(_analyst_scores(src, facts))
+    quads = quadrants_of(_analyst_scores(src, facts))
     eligible = A.uplift_eligibility(quads, DEFAULT.allocation)
     blended = A.blended_rates(_pin(_rates(src, facts)), DEFAULT.allocation)
     values = A.expected_values(eligible, blended, A.queue_capacity(DEFAULT.allocation),
@@ -126,7 +126,7 @@ def blended_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def uplift_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
-    return A.uplift_eligibility(_quadrants(_analyst_scores(src)), DEFAULT.allocation)
+    return A.uplift_eligibility(quadrants_of(_analyst_scores(src)), DEFAULT.allocation)
 
 
 def analyst_expected_values(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dialsense.functions.storage import new_work_dir, work_dir
+
 SCHEMAS: dict[str, T.StructType] = {
     "dial_attempts": T.StructType([
         T.StructField("id_attempts_raw_data", T.LongType()),
@@ -142,3 +144,46 @@ def extracts_state(spark: SparkSession, source_dir: str) -> str:
              .load([os.path.join(source_dir, f"{table}.parquet") for table in _SOURCE_FIELDS.values()]))
     file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
     return str(files.agg(F.sum(file)).first()[0])
+
+
+def register_extracts(spark: SparkSession, source_dir: str, database: str) -> None:
+    """Make a folder's extracts known to the session's catalog, as external tables of a database.
+
+    The database is made if need be; a table that already exists there is kept
+    and its files are looked up anew.
+    """
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{work_dir(spark, f'catalog/{database}')}'")
+    for table in _SOURCE_FIELDS.values():
+        name = f"{database}.{table}"
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, os.path.join(source_dir, f"{table}.parquet"), "parquet", SCHEMAS[table])
+
+
+def catalog_sources(spark: SparkSession, database: str) -> Sources:
+    """The seven extracts read as named tables of a database."""
+    def read(table: str) -> DataFrame:
+        found = spark.table(f"{database}.{table}")
+        require_columns(found, SCHEMAS[table].fieldNames(), f"table {database}.{table}")
+        return found.select(*[F.col(c.name).cast(c.dataType) for c in SCHEMAS[table]])
+
+    return Sources(**{field: read(table) for field, table in _SOURCE_FIELDS.items()})
+
+
+def publish(df: DataFrame, name: str) -> DataFrame:
+    """Replace the catalog table of that name, as a whole, by the rows of `df`.
+
+    The rows are written to a folder of their own first; then the table points
+    there. Readers see the old list or the new one, never part of either.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, f"published/{name}")
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet", df.schema)
+    return spark.table(name)

@@ -48,3 +48,8 @@ def odd() -> str:
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return data_dir("sf0.1")

@@ -13,8 +13,8 @@ as many hash ranges as the sets have n-grams.
 Groups of copies are never expanded into all pairs. Equal sets are joined once.
 Within each group of sets sharing a prefix n-gram, all are first compared with
 one random member; most then lie in one connected component, and only pairs
-that cross components are compared afterwards, which leaves the components
-exactly those of all links.
+that cross components are compared afterwards, each where its sets first meet,
+which leaves the components exactly those of all links.
 
 Null texts and texts without a word have an empty set, link with nothing and
 form their own component; so do rows without a doc_id, whose component is null
@@ -45,6 +45,8 @@ FREQUENT = 100_000
 #: N-grams counted together before those seen once are let go.
 COUNTED = 2_000_000
 SKETCH_BITS = 256
+#: Recurring n-grams at the start of a prefix by which a pair tells where it meets first.
+LEADING = 8
 
 
 def ngram_set(text: str | None, n: int) -> np.ndarray:
@@ -150,6 +152,16 @@ def may_link(a: str, b: str, percent: int) -> Column:
     return length & position & ((100 + percent) * apart <= (100 - percent) * sizes)
 
 
+def meets_first(gram: str, a: str, b: str) -> Column:
+    """Whether two sets' leading n-grams (columns a and b) share none before this one.
+
+    All prefixes are in one order, so two sets share the same first n-gram seen
+    from either; a pair is then taken there and not once per shared n-gram.
+    """
+    common = F.array_intersect(a, b)
+    return (F.size(common) == 0) | (F.get(common, F.lit(0)) == F.col(gram))
+
+
 def close_enough(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose parities leave room for a link."""
 
@@ -246,20 +258,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     # Then the pairs that cross components: those outside the component of a
     # random member against all others of the n-gram.
     components = connected_components(links).select(F.col("node").alias("set_id"), "component")
-    placed = (postings.withColumn("set_id", F.col("posting.set_id")).join(components, "set_id", "left")
-              .select("gram", "posting", F.coalesce("component", "set_id").alias("component")))
+    keyed = postings.withColumn("set_id", F.col("posting.set_id"))
+    leading = keyed.groupBy("set_id").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("posting.at", "gram"))), 1, LEADING)["gram"].alias("leading"))
+    placed = (keyed.join(components, "set_id", "left").join(leading, "set_id")
+              .select("gram", "posting", "leading", F.coalesce("component", "set_id").alias("component")))
     main = (placed.groupBy("gram")
             .agg(F.min_by("component", F.xxhash64("gram", "posting.set_id")).alias("main"),
                  F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low != high").select("gram", "main"))
     split = stored(placed.join(main, "gram"), "split")
     outside = split.where("component != main").select(
-        "gram", F.col("posting").alias("other"), F.col("component").alias("other_component"))
+        "gram", F.col("posting").alias("other"), F.col("leading").alias("other_leading"),
+        F.col("component").alias("other_component"))
     crossing = (outside.join(split, "gram")
                 .where((F.col("component") != F.col("other_component"))
                        & ((F.col("component") == F.col("main"))
                           | (F.col("posting.set_id") < F.col("other.set_id")))
-                       & may_link("posting", "other", percent))
+                       & may_link("posting", "other", percent) & meets_first("gram", "leading", "other_leading"))
                 .select(*pair("posting", "other")).distinct())
     crossed = linked(stored(crossing.join(tried, ["a", "b"], "left_anti"), "crossing"), "crossing")
 

@@ -3,13 +3,11 @@
 A byte is removed when some string of SPAN bytes covering it also starts
 anywhere else, in another text or in the same one. Matches never cross texts.
 
-Ranks of positions are built by prefix doubling: equal strings of 25 bytes have
-equal ranks, and pairing the ranks of two positions half a length apart ranks
-strings of 50, 100 and 200 bytes. After the first round only positions that can
-still repeat go on: every SPAN-byte string is represented by the 25 bytes of
-lowest rank within it, which equal strings share, so a string whose
-representative is unique in the corpus is unique itself. What remains is sorted
-by representative, doubled up to SPAN bytes, and compared.
+Every SPAN-byte string is represented by the 25 bytes of lowest rank (a hash)
+within it, which equal strings share, so a string whose representative is unique
+in the corpus is unique itself. Spark groups the representatives, and the
+stretches of text around shared ones are sorted by them and compared: tasks rank
+strings of 50, 100 and 200 bytes by pairing the ranks of their halves.
 
 Equal texts are handled once and removed as a whole if they reach SPAN bytes.
 Null texts are empty. Repeated rows count as copies of each other. Texts are
@@ -33,10 +31,12 @@ from dialsense.llm.text import read_table
 SEED = 25
 SPAN = 200
 #: Places of one representative that are compared in memory; the windows around
-#: more frequent ones are sorted by Spark one by one.
-MOST_PLACES = 50_000
-#: Bytes of stretches that a task compares at a time.
-STRETCH_BYTES = 16 << 20
+#: more frequent ones are sorted by Spark one by one. A place takes up to 400 bytes.
+MOST_PLACES = 5_000
+#: Bytes of stretches that a task compares at a time, which takes about a hundred times the room.
+STRETCH_BYTES = 1 << 20
+#: Stretches handed on at a time.
+STRETCHES = 10_000
 
 
 def seed_ranks(data: np.ndarray) -> np.ndarray:
@@ -80,7 +80,7 @@ def as_bytes(text: str | None) -> np.ndarray:
 
 
 def list_seeds(texts: DataFrame) -> DataFrame:
-    """(text_id, seed, again): each text's representatives, and whether it repeats them."""
+    """(text_id, seed, places): each text's representatives, and how often it has them."""
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -89,9 +89,9 @@ def list_seeds(texts: DataFrame) -> DataFrame:
                 if len(data) >= SPAN:
                     seeds = seed_ranks(data)
                     own, n = np.unique(seeds[representatives(seeds)[1]], return_counts=True)
-                    yield pd.DataFrame({"text_id": text_id, "seed": own.view("i8"), "again": n > 1})
+                    yield pd.DataFrame({"text_id": text_id, "seed": own.view("i8"), "places": n})
 
-    return texts.select("text_id", "text").mapInPandas(find, "text_id long, seed long, again boolean")
+    return texts.select("text_id", "text").mapInPandas(find, "text_id long, seed long, places long")
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +116,11 @@ def stretches(texts: DataFrame) -> DataFrame:
                 held = np.isin(lowest[starts], np.asarray(shared, "i8").view("u8"))
                 starts, ends = starts[held], ends[held]
                 raw = data.tobytes()
-                yield pd.DataFrame({
-                    "text_id": text_id, "seed": lowest[starts].view("i8"), "start": starts,
-                    "bytes": [raw[s:e + SPAN - 1] for s, e in zip(starts.tolist(), ends.tolist())]})
+                for at in range(0, len(starts), STRETCHES):
+                    s, e = starts[at:at + STRETCHES], ends[at:at + STRETCHES]
+                    yield pd.DataFrame({
+                        "text_id": text_id, "seed": lowest[s].view("i8"), "start": s,
+                        "bytes": [raw[a:b + SPAN - 1] for a, b in zip(s.tolist(), e.tolist())]})
 
     return texts.mapInPandas(cut, "text_id long, seed long, start long, bytes binary")
 
@@ -201,8 +203,8 @@ def repeated_spans(docs: DataFrame, most_places: int = MOST_PLACES) -> DataFrame
     seeds = spark.read.parquet(f"{path}/seeds")
     shared = (seeds.groupBy("seed")
               .agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"),
-                   F.max("again").alias("again"), F.count("*").alias("places"))
-              .where("low != high OR again").select("seed", (F.col("places") > most_places).alias("many")))
+                   F.max("places").alias("most"), F.sum("places").alias("places"))
+              .where("low != high OR most > 1").select("seed", (F.col("places") > most_places).alias("many")))
     wanted = (seeds.join(shared.hint("shuffle_hash"), "seed").groupBy("text_id")
               .agg(F.collect_set("seed").alias("seeds")))
     one_copy = wanted.join(copies, "text_id").select(F.col("text_id").alias("wanted_id"), "first", "seeds")

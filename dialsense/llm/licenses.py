@@ -22,6 +22,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dialsense.functions.storage import new_work_dir
+
 _FREE = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
          "as published by the Free Software Foundation; either version {} of the License")
 #: Public licences with the notices that usually name them, and their full texts.
@@ -44,16 +46,18 @@ TEMPLATES = (
     ("LGPL-3.0", _FREE.format("Lesser General Public License", 3)),
     *((p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "licence_texts").glob("*.txt"))),
 )
+#: Matches begin at a word and never give back part of one, so a very long word costs no more than as many short ones.
+CUE = r"\b(?:licen[cs]ed?|public domain|permission is hereby granted|redistribution and use)\b"
+_BEFORE = r"(?i)(?<!\S)(?:\S++[^\S\n]++){0,4}?\S*?"
 #: A notice: such a word with a few words of its line on each side.
-CUE = r"(?i)\b(?:licen[cs]ed?|public domain|permission is hereby granted|redistribution and use)\b"
-NOTICE = r"(?i)(?:[^\s]+[^\S\n]+){0,4}?" + CUE + r"(?:[^\S\n]+[^\s]+){0,9}"
+NOTICE = _BEFORE + CUE + r"\S*+(?:[^\S\n]++\S++){0,9}"
 #: A notice that runs on over punctuation and line ends, to the version or through the usual wording.
-LONG_NOTICE = (r"(?i)(?:[^\s]+[^\S\n]+){0,4}?\b(?:licen[cs]ed?|free software)\b[^\s]*(?:\s+[^\s]+){0,30}?"
-               r"\s+\(?v(?:ersion\s+|\.?\s*)\d+(?:\.\d+)*"
-               r"|\b(?:permission is hereby granted|redistribution and use)\b[^\s]*(?:\s+[^\s]+){0,20}")
-#: The comment that opens a file.
-HEADER = (r"\A(?:#![^\n]*\n)?\s*(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->"
-          r"|(?:[^\S\n]*(?:#|//|--|;|%)[^\n]*(?:\n|\z)){1,200})")
+LONG_NOTICE = (_BEFORE + r"(?:\b(?:licen[cs]ed?|free software)\b\S*+(?:\s++\S++){0,30}?"
+               r"\s++\(?v(?:ersion\s+|\.?\s*)\d+(?:\.\d+)*"
+               r"|\b(?:permission is hereby granted|redistribution and use)\b\S*+(?:\s++\S++){0,20})")
+#: A comment in marks that opens a file, and the start of the first line that is no comment of its own.
+BLOCK_COMMENT = r"\A\s*+(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->)"
+NO_COMMENT = r"(?md)^(?![^\S\n]*+(?:#|//|--|;|%))"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\.\w+)?$"
 LEAST_COSINE = 0.6
 
@@ -62,6 +66,13 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
+def header(text: Column) -> Column:
+    """The comment that opens a file, however long; empty if there is none."""
+    # A comment line in front makes the first part end before any other line.
+    lines = F.split(F.concat(F.lit("#\n"), F.ltrim(text)), NO_COMMENT, 2)[0]
+    return F.concat(F.regexp_extract(text, BLOCK_COMMENT, 0), F.substring(lines, 3, 2**31 - 1))
+
+
 def _folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/?[^/]*\z", "")
 
@@ -109,17 +120,21 @@ def find_licences(files: DataFrame) -> DataFrame:
     """The columns of `files` but the text, with licence, cosine and licensed_by.
 
     `files` has path and text. licensed_by is the path of the file that states
-    the licence: the file itself or the licence file it inherits from.
+    the licence: the file itself or the licence file it inherits from. Input columns
+    of these three names are replaced.
     """
-    others = [F.col(f"`{c}`") for c in files.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in files.columns if c not in ("text", "licence", "cosine", "licensed_by")]
     is_licence = F.regexp_extract("path", r"[^/]*$", 0).rlike(LICENCE_FILE)
-    header = F.regexp_extract("text", HEADER, 0)
-    noticed = F.when(F.col("text").rlike(CUE), F.array_distinct(F.concat(
+    noticed = F.when(F.col("text").rlike("(?i)" + CUE), F.array_distinct(F.concat(
         F.regexp_extract_all("text", F.lit(NOTICE), F.lit(0)),
         F.regexp_extract_all("text", F.lit(LONG_NOTICE), F.lit(0)),
-        F.when(F.coalesce(is_licence, F.lit(False)), F.array("text")).otherwise(F.array(header)))))
+        F.when(F.coalesce(is_licence, F.lit(False)), F.array("text")).otherwise(F.array(header(F.col("text")))))))
     keyed = files.select(F.struct(*others).alias("file"), F.col("path"),
                          F.xxhash64("path", "text").alias("key"), noticed.alias("notices"))
+    # The search is the costly part: what it finds is written once and read by all steps below.
+    path = new_work_dir(files.sparkSession, "licence-notices")
+    keyed.write.parquet(path)
+    keyed = files.sparkSession.read.parquet(path)
     held = keyed.where("notices IS NOT NULL").select("key", "path", F.explode("notices").alias("notice"))
     matched = match_notices(held.select("notice").distinct())
     best = F.min(F.struct((-F.col("cosine")).alias("distance"), "licence")).alias("best")

@@ -1,6 +1,11 @@
+import math
+import re
+from collections import Counter
+
+import pytest
 from cases import prose
 
-from dialsense.llm.licenses import TEMPLATES, find_licences
+from dialsense.llm.licenses import TEMPLATES, find_licences, match_notices
 
 
 def test_own_notice_before_nearest_licence_file(spark):
@@ -38,3 +43,30 @@ def test_whole_texts_and_notices_up_to_the_version(spark):
         "path string, text string, want string")
     found = {r.path: (r.licence, r.want) for r in find_licences(files).collect()}
     assert {p: v for p, v in found.items() if v[0] != v[1]} == {}
+
+
+def test_long_headers_and_very_long_words(spark):
+    # Made-up files: a licence line at the end of a long comment, and encoded data of one word around a notice.
+    files = spark.createDataFrame([
+        ("a.py", "# words of a header\n" * 9000 + "# Licensed under the Apache License, Version 2.0\nx = 1"),
+        ("b.txt", "A" * 1_000_000 + " " + "Released under the MIT License. " + "B" * 1_000_000),
+        ("c.txt", "x" * 500_000 + "licence" + "y" * 500_000 + " licence")], "path string, text string")
+    assert {r.path: r.licence for r in find_licences(files).collect()} == {"a.py": "Apache-2.0", "b.txt": "MIT", "c.txt": None}
+
+
+def test_cosines_equal_those_of_full_vectors(spark):
+    notices = ["Released under the MIT License", "licensed under the GNU General Public License, version 3 or later",
+               "a licence to drive", "Licensed under CC BY-SA 4.0.", prose(9, 40) + " license"]
+    terms = lambda t: Counter(re.findall(r"[^\W_]+(?:[.-][^\W_]+)*", t.lower()))
+    df = Counter(w for n in notices for w in terms(n))
+    idf = lambda w: math.log((1 + len(notices)) / (1 + df[w])) + 1 if w in df else 1.0
+    want = {}
+    for notice in notices:
+        own = {w: n * idf(w) for w, n in terms(notice).items()}
+        for licence, text in TEMPLATES:
+            other = {w: n * idf(w) for w, n in terms(text).items()}
+            cosine = sum(own.get(w, 0) * x for w, x in other.items()) / math.hypot(*own.values()) / math.hypot(*other.values())
+            if cosine >= .6 and 4 * sum(terms(notice).values()) >= sum(terms(text).values()):
+                want[notice] = max(want.get(notice, (0, "")), (cosine, licence))
+    got = match_notices(spark.createDataFrame([(n,) for n in notices], "notice string")).collect()
+    assert {r.notice: (pytest.approx(r.cosine), r.licence) for r in got} == want and len(want) >= 3

@@ -4,12 +4,14 @@ Texts are cut into token ids, each followed by an end id. Whole sequences are
 cut from long documents first; what remains of each document is packed by
 first-fit decreasing: pieces from long to short, each into the first open
 sequence with room. A tournament tree over the free space of the open
-sequences finds that one in logarithmic time. Documents are dealt at random
-into groups of a bounded number, and every group is packed on its own, so
-groups run in parallel and no task grows with the corpus.
+sequences finds that one in logarithmic time. Documents are dealt into groups
+of a bounded size, and every group is packed on its own, so groups run in
+parallel and no task grows with the corpus. Groups are random, or stretches of
+a corpus that lies in training order: a column then says which stretch a
+sequence belongs to, and sequences by stretch keep the order.
 
 A null or empty text is a single end id. Repeated rows are packed each for
-itself. An empty table gives an empty result.
+itself, never two of them into one sequence. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import compress
 from struct import pack
 
@@ -27,17 +28,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialsense.functions.shipping import ship_with_udfs
 from dialsense.llm.text import read_table
 
 SEQUENCE = 4096
 END_ID = 2
-GROUP_DOCS = 8192
+#: Bytes of text that are packed together; a token has at least one.
+GROUP_BYTES = 16 << 20
 #: Distinct words whose ids a task remembers; beyond it the memory starts anew.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 #: Texts whose new words are tokenised at once.
 TEXTS_TOGETHER = 200
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary")
+PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, stretch string"
 
 
 #: Punctuation that ends a word after a Latin letter is a token of its own; parting it leaves fewer distinct words.
@@ -109,30 +112,43 @@ class WordTokenizer:
                                     + END_ID.to_bytes(4, "little"), "<u4")
 
 
-@lru_cache(1)
-def shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per Python worker, so that later tasks know the words already."""
-    return WordTokenizer(path)
+def cut_pieces(docs: DataFrame, tokenizer_path: str, keep_ids: bool, in_order: bool = False) -> DataFrame:
+    """Token pieces of at most one sequence, as in PIECES; `ids` is null unless kept.
 
-
-def cut_pieces(docs: DataFrame, tokenizer_path: str, keep_ids: bool) -> DataFrame:
-    """Token pieces of at most one sequence, as in PIECES; `ids` is null unless kept."""
+    With `in_order`, `docs` must be read from files that lie in order. A stretch
+    is then named for its file and first row, so names sort as the corpus does.
+    """
+    ship_with_udfs(__name__)
+
+    def stretches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Name each row's stretch; a new one begins with a file or once enough text is in the last."""
+        file, name, size = None, None, 0
+        for frame in frames:
+            names = []
+            for at, row, text in zip(frame["file_name"], frame["row_index"], frame["text"]):
+                if at != file or size >= GROUP_BYTES:
+                    file, name, size = at, f"{at}:{row:012d}", 0
+                size += len(text or "")
+                names.append(name)
+            yield frame.assign(stretch=names)
 
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = shared_tokenizer(tokenizer_path)
+        tokenizer = WordTokenizer(tokenizer_path)
+        frames = stretches(frames) if in_order else (f.assign(stretch=None) for f in frames)
         parts = (frame[at:at + TEXTS_TOGETHER] for frame in frames for at in range(0, len(frame), TEXTS_TOGETHER))
         for frame in parts:
             rows = []
-            for doc_id, ids in zip(frame["doc_id"], tokenizer.ids(list(frame["text"]))):
+            for doc_id, stretch, ids in zip(frame["doc_id"], frame["stretch"], tokenizer.ids(list(frame["text"]))):
                 for start in range(0, len(ids), SEQUENCE):
                     part = ids[start:start + SEQUENCE].tobytes()
                     rows.append((doc_id, start, len(part) // 4, zlib.crc32(part), len(ids),
-                                 part if keep_ids else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"]
+                                 part if keep_ids else None, stretch))
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids", "stretch"]
                                ).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(tokenize, PIECES)
+    place = ["_metadata.file_name", "_metadata.row_index"] if in_order else []
+    return docs.select("doc_id", "text", *place).mapInPandas(tokenize, PIECES)
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int = SEQUENCE) -> tuple[np.ndarray, np.ndarray]:
@@ -158,24 +174,40 @@ def first_fit_decreasing(lengths: np.ndarray, room: int = SEQUENCE) -> tuple[np.
     return bins, offsets
 
 
-def fill_sequences(pieces: DataFrame, n_docs: int) -> DataFrame:
-    """`pieces` with sequence_id and offset, packed in random groups."""
-    groups = max(1, -(-n_docs // GROUP_DOCS))
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, sequence_id long, offset long"
+def pack_apart(copies: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bins and offsets such that pieces of different copy numbers share no bin."""
+    bins, offsets, used = np.zeros(len(lengths), "i8"), np.zeros(len(lengths), "i8"), 0
+    for copy in np.unique(copies):
+        own = copies == copy
+        found, offsets[own] = first_fit_decreasing(lengths[own])
+        bins[own] = found + used
+        used += int(found.max()) + 1
+    return bins, offsets
+
+
+def fill_sequences(pieces: DataFrame, groups: int) -> DataFrame:
+    """`pieces` with sequence_id and offset, packed by stretch, or in random groups where there is none."""
 
-    def pack_group(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
-        bins, offsets = first_fit_decreasing(frame["length"].to_numpy())
-        frame["sequence_id"], frame["offset"] = (int(key[0]) << 32) + bins, offsets
-        return frame.drop(columns="grp").astype({"doc_id": "Int64"})
+    def pack_group(frame: pd.DataFrame) -> pd.DataFrame:
+        piece = ["doc_id", "start", "ids_crc32"]
+        frame = frame.sort_values(piece, ignore_index=True)
+        copies = frame.groupby(piece, dropna=False).cumcount().to_numpy()
+        frame["bin"], frame["offset"] = pack_apart(copies, frame["length"].to_numpy())
+        return frame.astype({"doc_id": "Int64"})
 
-    dealt = pieces.withColumn("grp", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
-    return dealt.groupBy("grp").applyInPandas(pack_group, schema)
+    dealt = pieces.withColumn("grp", F.when(F.col("stretch").isNull(), F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))))
+    packed = dealt.groupBy("stretch", "grp").applyInPandas(pack_group, f"{PIECES}, grp long, bin long, offset long")
+    # A stretch has no number of its own; its sequences are named by a hash.
+    sequence = F.coalesce(F.shiftleft("grp", 32) + F.col("bin"), F.xxhash64("stretch", "bin"))
+    return packed.withColumn("sequence_id", sequence).drop("grp", "bin")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, keep_ids: bool = True, in_order: bool = False) -> DataFrame:
     """Every piece of every document with its place in a sequence."""
-    return fill_sequences(cut_pieces(docs, tokenizer_path, keep_ids), docs.count())
+    groups = 1
+    if not in_order:
+        groups = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // GROUP_BYTES)
+    return fill_sequences(cut_pieces(docs, tokenizer_path, keep_ids, in_order), groups)
 
 
 def default_tokenizer() -> str:
@@ -185,4 +217,4 @@ def default_tokenizer() -> str:
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of the corpus lies in the training sequences."""
-    return pack_documents(read_table(spark, source_dir, "documents"), default_tokenizer(), keep_ids=False).drop("ids")
+    return pack_documents(read_table(spark, source_dir, "documents"), default_tokenizer(), keep_ids=False).drop("ids", "stretch")

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from cases import corpus, documents, made_up_rows
+from cases import corpus, documents, made_up_rows, prose
 
 from dialsense.llm import packing as P
 
@@ -61,3 +61,17 @@ def test_first_fit_decreasing_matches_a_plain_search():
 
 def test_empty(spark):
     assert P.pack_documents(documents(spark, []), P.default_tokenizer()).count() == 0
+
+
+def test_stretches_keep_the_order_and_copies_apart(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(P, "GROUP_BYTES", 20_000)
+    # Every document is there twice, the second time right after the first.
+    rows = [(i // 2, prose(i // 2, 40 + i % 90 // 2), "en", "a", i) for i in range(600)]
+    documents(spark, rows).repartitionByRange(3, "n_chars").sortWithinPartitions("n_chars").write.parquet(str(tmp_path / "docs"))
+    packed = P.pack_documents(spark.read.parquet(str(tmp_path / "docs")), P.default_tokenizer(), in_order=True).collect()
+    assert len(packed) == len({(p.sequence_id, p.doc_id) for p in packed}) == 600
+    stretches = defaultdict(set)
+    for p in packed:
+        stretches[p.stretch].add(p.doc_id)
+    spans = [(min(s), max(s)) for _, s in sorted(stretches.items())]
+    assert len(spans) > 5 and all(b <= c for (_, b), (c, _) in zip(spans, spans[1:]))

@@ -38,8 +38,11 @@ def mixed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pack the token ids into training sequences."""
-    return packing.pack_documents(docs, packing.default_tokenizer())
+    """Pack the token ids into training sequences, stretch by stretch of the training order.
+
+    `docs` are the files that the mix was written to, whose order they keep.
+    """
+    return packing.pack_documents(docs, packing.default_tokenizer(), in_order=True)
 
 
 STAGES = [

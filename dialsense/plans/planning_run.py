@@ -21,14 +21,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dialsense.config import DEFAULT, INACTIVE_LABEL, QUADRANT_LABELS, TIER_LABELS
-from dialsense.functions.storage import new_work_dir
+from dialsense.functions.storage import work_dir
 from dialsense.operators import allocation as A
 from dialsense.operators import clustering as K
 from dialsense.operators import curves as C
 from dialsense.operators import elasticity as E
 from dialsense.operators import prepare as P
 from dialsense.operators import scores as S
-from dialsense.sources.tables import load_sources
+from dialsense.sources.tables import extracts_state, load_sources
 
 STAGES = (
     "attempt_facts", "attempt_curve", "age_curve", "channel_scores", "channel_tiers",
@@ -145,6 +145,9 @@ class PlanningRun:
 
 
 def dialer_planning_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A fresh planning run in a new folder under the checkpoint root."""
-    run = PlanningRun(spark, source_dir, new_work_dir(spark, "planning_run"))
-    return run.run().select("email", "allocated_campaign", "opps_expected")
+    """The planning run of a folder's extracts; one that stopped goes on where it was.
+
+    Changed extracts start a new run in a folder of its own.
+    """
+    run = PlanningRun(spark, source_dir, work_dir(spark, f"planning_run/{extracts_state(spark, source_dir)}"))
+    return run.run(resume=True).select("email", "allocated_campaign", "opps_expected")

@@ -138,10 +138,10 @@ def load_sources(spark: SparkSession, source_dir: str) -> Sources:
     })
 
 
-def extracts_state(spark: SparkSession, source_dir: str) -> str:
-    """A name for what the extracts hold now: it changes with any of their files."""
+def extracts_state(spark: SparkSession, source_dir: str, leave_out: str | None = None) -> str:
+    """A name for what the extracts (but the one left out) hold now: it changes with any of their files."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load([os.path.join(source_dir, f"{table}.parquet") for table in _SOURCE_FIELDS.values()]))
+             .load([os.path.join(source_dir, f"{table}.parquet") for table in _SOURCE_FIELDS.values() if table != leave_out]))
     file = F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")
     return str(files.agg(F.sum(file)).first()[0])
 

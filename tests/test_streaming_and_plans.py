@@ -114,6 +114,17 @@ def test_a_later_day_is_merged_after_an_earlier_run(spark, tiny):
     assert rows_of_spark(merged) == rows_of_spark(attempt_facts(replace(src, attempts=recent)))
 
 
+def test_late_rows_of_a_merged_day_are_added(spark, tiny):
+    src = load_sources(spark, tiny)
+    days = src.attempts.where(F.to_date("ts_started").between("2025-12-01", "2025-12-03"))
+    late = F.col("id_attempts_raw_data") % 3 == 0
+    store_dir = tempfile.mkdtemp(prefix="incr-")
+    INC.merge_daily_batches(spark, days.where(~late), src, store_dir)
+    merged = INC.merge_daily_batches(spark, days, src, store_dir)
+    assert days.where(late).count() > 0
+    assert rows_of_spark(merged) == rows_of_spark(attempt_facts(replace(src, attempts=days)))
+
+
 def test_large_groups_are_numbered_without_gaps(spark):
     n = 300_000
     df = spark.range(0, n).select(

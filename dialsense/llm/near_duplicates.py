@@ -38,12 +38,12 @@ from dialsense.functions.storage import new_work_dir
 from dialsense.llm import rolling
 from dialsense.llm.bloom import flag_possible
 from dialsense.llm.components import connected_components
-from dialsense.llm.text import WORD, read_table
+from dialsense.llm.text import WORD, read_table, small_batches
 
 #: N-grams whose frequency decides their place; all others count as rare.
 FREQUENT = 100_000
 #: N-grams counted together before those seen once are let go.
-COUNTED = 2_000_000
+COUNTED = 1_000_000
 SKETCH_BITS = 256
 #: Recurring n-grams at the start of a prefix by which a pair tells where it meets first.
 LEADING = 8
@@ -223,10 +223,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     path = new_work_dir(spark, "near-duplicates")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{path}/{name}")
+        with small_batches(spark):
+            frame.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    described = stored(describe_sets(docs, n, percent, frequent_ngrams(docs, n)), "described")
+    with small_batches(spark):
+        frequent = frequent_ngrams(docs, n)
+    described = stored(describe_sets(docs, n, percent, frequent), "described")
     filled = described.where("size > 0")
     prefixes = filled.groupBy("set_id").agg(
         F.first("size").alias("size"), F.first("prefix").alias("prefix")).select(

@@ -7,17 +7,32 @@ tab to carriage return, whatever the language.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Setting by which Spark bounds the rows that a Python worker gets at once.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """What runs meanwhile hands at most `rows` texts at once to a Python worker."""
+    before = int(spark.conf.get(BATCH_ROWS))
+    spark.conf.set(BATCH_ROWS, min(before, rows) if before > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+
+
 def words(text: Column) -> Column:
     """All words of a text in order; none for a null text."""
     return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)),

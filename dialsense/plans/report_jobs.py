@@ -13,6 +13,7 @@ from dialsense.operators import prepare as P
 from dialsense.operators import quality as Q
 from dialsense.operators import reports as R
 from dialsense.operators import touches as TO
+from dialsense.operators import waits as W
 from dialsense.plans.jobs import _sources, deduped_facts_of, facts_of, written
 from dialsense.sources.tables import SCHEMAS, Sources, read_table
 
@@ -121,6 +122,20 @@ def opportunity_last_touch(spark: SparkSession, source_dir: str) -> DataFrame:
     return TO.last_touch(P.opportunities(src.funnel, DEFAULT.facts), _scoped_products(src), P.agent_directory(src.users))
 
 
+def retry_wait_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return W.retry_waits(_scoped_products(_sources(spark, source_dir)))
+
+
+def opportunity_delay_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return W.opportunity_delays(_scoped_products(src), P.opportunities(src.funnel, DEFAULT.facts), DEFAULT.scores.as_of)
+
+
+def peak_seats_in_use(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _sources(spark, source_dir)
+    return CAP.seats_in_use(_scoped_products(src), P.agent_directory(src.users))
+
+
 # --- data quality ------------------------------------------------------------
 
 def source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:

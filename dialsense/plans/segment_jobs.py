@@ -177,22 +177,32 @@ def seat_assignment_by_shift(spark: SparkSession, source_dir: str) -> DataFrame:
         "shift", "email", "allocated_campaign", "opps_expected")
 
 
-def seat_plan_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Optimal total for several SSE shares of product B's headcount."""
-    values = _values(_sources(spark, source_dir))
-    rows = []
-    for share in SWEEP_SHARES:
-        for q in A.queue_capacity(DEFAULT.allocation, sse_share=share):
-            rows.append((float(share), q.name, int(q.seats)))
-    seats = spark.createDataFrame(rows, "sse_share double, queue string, seats int")
+def _sweep(values: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Optimal total per group of `by` and SSE share of product B's headcount."""
+    rows = [(float(share), q.name, int(q.seats))
+            for share in SWEEP_SHARES for q in A.queue_capacity(DEFAULT.allocation, sse_share=share)]
+    plans = values.sparkSession.createDataFrame(rows, "sse_share double, queue string, seats int")
+    keys = (*by, "sse_share")
     scenario = values.select(
-        F.explode(F.array(*[F.lit(float(s)) for s in SWEEP_SHARES])).alias("sse_share"),
+        *by, F.explode(F.array(*[F.lit(float(s)) for s in SWEEP_SHARES])).alias("sse_share"),
         "email", "queue", "opps_expected_value")
-    seating = A.assign_seats(scenario, seats, by=("sse_share",))
-    totals = seating.groupBy("sse_share").agg(F.sum("opps_expected").alias("total_opps_expected"))
-    split = seats.groupBy("sse_share").agg(
+    seats = scenario.select(*keys).distinct().join(F.broadcast(plans), "sse_share").select(*keys, "queue", "seats")
+    totals = A.assign_seats(scenario, seats, by=keys).groupBy(*keys).agg(
+        F.count("email").alias("analysts"), F.sum("opps_expected").alias("total_opps_expected"))
+    split = plans.groupBy("sse_share").agg(
         F.max(F.when(F.col("queue") == "CORE_PRODUCT_B_SSE", F.col("seats"))).alias("sse_seats"),
         F.max(F.when(F.col("queue") == "CORE_PRODUCT_B_SSI", F.col("seats"))).alias("ssi_seats"))
-    return split.join(totals, "sse_share").select(
-        "sse_share", F.col("sse_seats").cast("int"), F.col("ssi_seats").cast("int"),
-        "total_opps_expected")
+    return totals.join(F.broadcast(split), "sse_share")
+
+
+def seat_plan_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Optimal total for several SSE shares of product B's headcount."""
+    return _sweep(_values(_sources(spark, source_dir))).select(
+        "sse_share", "sse_seats", "ssi_seats", "total_opps_expected")
+
+
+def shift_seat_plan_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same per work shift, each shift having all seats to itself."""
+    src = _sources(spark, source_dir)
+    return _sweep(_values(src).join(_pin(analyst_shift(src)), "email"), by=("shift",)).select(
+        "shift", "sse_share", "sse_seats", "ssi_seats", "analysts", "total_opps_expected")

@@ -20,6 +20,7 @@ from dialsense.plans import jobs as J
 from dialsense.plans.planning_run import PlanningRun
 from dialsense.sources.tables import load_sources, read_table
 from dialsense.streaming import attempts as S
+from dialsense.streaming import jobs as STJ
 
 
 def _landing(spark, source_dir, parts: int, hold_last: bool = False):
@@ -181,6 +182,25 @@ def test_incremental_renumbers_attempts_without_lead_from_the_new_one_on(spark,
     assert len(got) == 6
 
 
+def test_a_later_stream_job_takes_up_only_new_files(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    for name in os.listdir(tiny):
+        if name in ("campaign_map.parquet", "agent_shifts.parquet", "dialer_users.parquet", "dim_user.parquet",
+                    "mailing.parquet", "obt_supply.parquet"):
+            os.symlink(os.path.join(tiny, name), os.path.join(folder, name))
+    raw = read_table(spark, tiny, "dial_attempts")
+    first = F.pmod("id_attempts_raw_data", F.lit(2)) == 0
+    arrived = folder + "/dial_attempts.parquet"
+    raw.where(first).coalesce(1).write.parquet(arrived)
+    before = {r["id_agent"] for r in STJ.stream_agent_daily_stats(spark, folder).collect()}
+    raw.where(~first).coalesce(1).write.mode("append").parquet(arrived)
+    after = STJ.stream_agent_daily_stats(spark, folder)
+    want = S.agent_daily_stats(raw)
+    assert before and rows_of_spark(after.select(*want.columns)) == rows_of_spark(want)
+    progress = STJ._progress_dir(spark, folder, "stream_agent_daily").removeprefix("file:")
+    assert {"0", "1"} <= set(os.listdir(progress + "/checkpoints/agent_daily/commits"))
+
+
 def test_streams_read_a_folder_of_part_files(spark, tiny):
     landing = tempfile.mkdtemp(prefix="parts-")
     raw = read_table(spark, tiny, "dial_attempts")

@@ -208,3 +208,13 @@ def test_streams_read_a_folder_of_part_files(spark, tiny):
     state = S.run_lead_attempt_state(spark, landing, tempfile.mkdtemp(prefix="parts-out-"))
     want = S.lead_attempt_state(raw)
     assert rows_of_spark(state.select(*want.columns)) == rows_of_spark(want)
+
+
+def test_a_new_day_leaves_earlier_facts_as_written(spark, tiny):
+    src = load_sources(spark, tiny)
+    days = src.attempts.where(F.to_date("ts_started").between("2025-12-01", "2025-12-03"))
+    store_dir = tempfile.mkdtemp(prefix="incr-")
+    merged = INC.merge_daily_batches(spark, days, src, store_dir)
+    assert rows_of_spark(merged) == rows_of_spark(attempt_facts(replace(src, attempts=days)))
+    written = spark.read.parquet(store_dir + "/facts").groupBy("batch_id").agg(F.countDistinct("call_date").alias("days"))
+    assert [(r["batch_id"], r["days"]) for r in written.orderBy("batch_id").collect()] == [(0, 1), (1, 1), (2, 1)]

@@ -208,13 +208,17 @@ AGE_CURVE_COLUMNS = (
 
 
 def attempt_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig()) -> DataFrame:
-    """The curve by attempt number.
+    """The curve by attempt number."""
+    return attempt_curve_from_funnel(_with_universe(*_funnel_and_universe(expanded, "n_tentativa")), cfg)
+
+
+def attempt_curve_from_funnel(funnel: DataFrame, cfg: CurveConfig = CurveConfig()) -> DataFrame:
+    """The curve by attempt number, from its step counts with each segment's leads and last step.
 
     Attempts without a lead are numbered on and on, far beyond any lead's last
     attempt. Steps that only they reach change no score; they get their
     segment's final values without entering its windows.
     """
-    funnel = _with_universe(*_funnel_and_universe(expanded, "n_tentativa"))
     beyond = F.col("n_tentativa") > F.col("last_step")
     scored = _score(cfg, "n_tentativa", funnel.where(~beyond), by_age=False).select(
         *ATTEMPT_CURVE_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialsense.config import DEFAULT
@@ -61,30 +61,54 @@ def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date]) -> DataF
     """Attempt stop points and total reach of each segment as of each date.
 
     Each (segment, lead, attempt) is reduced to the first date it was tried
-    and the first date it connected, then copied once per as-of date it
-    already existed at; the curve is computed for all as-of dates in one
-    plan, keyed by (as_of, segment). Attempt numbers stay as numbered over
-    all facts. Attempts without a lead change no stop point; one row per
-    segment stands for them, so that segments without leads keep theirs.
+    and the first date it connected. From these follow the changes of the step
+    counts per as-of date; only these few sums are added up for every later
+    date, no lead is copied. Attempt numbers stay as numbered over all facts.
+    Attempts without a lead change no stop point; one row per segment stands
+    for them, so that segments without leads keep theirs.
     """
     expanded = C.expand_segments(facts, DEFAULT.curves)
-    # The call date is the date of ts_started.
     has_lead = F.col("id_lead").isNotNull()
+    dates = F.array(*[F.lit(d) for d in as_of_dates])
+    known_from = lambda day: F.array_min(F.filter(dates, lambda d: d >= day))
+    # The call date is the date of ts_started.
     steps = (expanded.withColumn("__d", F.to_date("ts_started"))
              .withColumn("n_tentativa", F.when(has_lead, F.col("n_tentativa")).otherwise(1))
              .groupBy("planning_cluster", "id_lead", "n_tentativa")
-             .agg(F.min("__d").alias("tried_from"),
-                  F.min(F.when(has_lead & (F.col("is_connect") == 1), F.col("__d"))).alias("hit_from")))
-    dates = F.array(*[F.lit(d) for d in as_of_dates])
-    snap = steps.select(
-        "*", F.explode(F.filter(dates, lambda d: d >= F.col("tried_from"))).alias("as_of"))
-    keyed = snap.select(
-        F.concat_ws("|", F.date_format("as_of", "yyyy-MM-dd"), F.col("planning_cluster"))
-        .alias("planning_cluster"),
-        "id_lead", "n_tentativa",
-        F.when(F.col("hit_from") <= F.col("as_of"), F.lit(1)).otherwise(F.lit(0))
-        .alias("is_connect"))
-    curve = C.attempt_curve_from_expanded(keyed, DEFAULT.curves)
+             .agg(known_from(F.min("__d")).alias("tried_from"),
+                  known_from(F.min(F.when(has_lead & (F.col("is_connect") == 1), F.col("__d")))).alias("hit_from")))
+    # A lead's first connect moves when a connect known later has a lower number.
+    lead = Window.partitionBy("planning_cluster", "id_lead")
+    by_hit = lead.orderBy(F.col("hit_from").asc_nulls_last(), "n_tentativa")
+    earlier = by_hit.rowsBetween(Window.unboundedPreceding, -1)
+    steps = steps.select(
+        "*", F.min("tried_from").over(lead).alias("lead_from"), F.row_number().over(by_hit).alias("row"),
+        F.min(F.when(F.col("hit_from").isNotNull(), F.col("n_tentativa"))).over(earlier).alias("first"))
+    step, first = F.col("n_tentativa"), F.col("first")
+    is_first = F.col("hit_from").isNotNull() & (first.isNull() | (step < first))
+
+    def change(when, since, at, **counts):
+        columns = [F.lit(counts.get(c, 0)).cast("long").alias(c) for c in ("tried", "hit", "new", "leads")]
+        return F.when(when, F.struct(F.col(since).alias("since"), at.cast("int").alias("n_tentativa"), *columns))
+
+    changes = F.array(
+        change(has_lead, "tried_from", step, tried=1), change(~has_lead, "tried_from", step),
+        change(F.col("hit_from").isNotNull(), "hit_from", step, hit=1),
+        change(is_first, "hit_from", step, new=1), change(is_first & first.isNotNull(), "hit_from", first, new=-1),
+        # A lead counts for its segment, not for a step.
+        change(has_lead & (F.col("row") == 1), "lead_from", F.lit(None), leads=1))
+    sums = lambda: [F.sum(c).alias(c) for c in ("tried", "hit", "new", "leads")]
+    changed = (steps.select("planning_cluster", F.explode(F.filter(changes, lambda c: c["since"].isNotNull())).alias("c"))
+               .select("planning_cluster", "c.*").groupBy("planning_cluster", "n_tentativa", "since").agg(*sums()))
+    counts = (changed.withColumn("as_of", F.explode(F.filter(dates, lambda d: d >= F.col("since"))))
+              .withColumn("planning_cluster", F.concat_ws("|", F.date_format("as_of", "yyyy-MM-dd"), "planning_cluster"))
+              .groupBy("planning_cluster", "n_tentativa").agg(*sums()))
+    segment = Window.partitionBy("planning_cluster")
+    funnel = counts.select(
+        "planning_cluster", "n_tentativa", F.col("tried").alias("leads_tentados_n"), F.col("hit").alias("conexoes_n"),
+        F.col("new").alias("novas_conexoes_unicas"), F.sum("leads").over(segment).alias("total_estoque_cluster"),
+        F.coalesce(F.max(F.when(F.col("tried") > 0, step)).over(segment), F.lit(0)).alias("last_step"))
+    curve = C.attempt_curve_from_funnel(funnel.where(step.isNotNull()), DEFAULT.curves)
     stops = C.stop_points(curve)
     parts = F.split(F.col("planning_cluster"), r"\|", 2)
     return stops.select(F.to_date(parts[0]).alias("as_of"),

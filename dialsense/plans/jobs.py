@@ -10,12 +10,13 @@ write it with `written` and return the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dialsense.config import DEFAULT
 from dialsense.functions.storage import exists, new_work_dir, work_dir
 from dialsense.operators import curves as C
 from dialsense.operators import prepare as P
-from dialsense.sources.tables import Sources, extracts_state, load_sources
+from dialsense.sources.tables import Sources, extracts_state, load_sources, tasks_for
 
 
 def _sources(spark: SparkSession, source_dir: str) -> Sources:
@@ -33,23 +34,32 @@ def written(df: DataFrame, name: str, order_by: tuple[str, ...] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_by_day(facts: DataFrame, path: str, tasks: int) -> None:
+    """Write facts partitioned by call date; a busy day is split among tasks by attempt.
+
+    Rows are dealt by hash: dealing them by range would first build the whole
+    table once more, just to find the ranges.
+    """
+    part = F.pmod(F.xxhash64("id_lead", "n_tentativa"), F.lit(1 + tasks // 32))
+    (facts.repartition(tasks, "call_date", part)
+     .write.mode("overwrite").partitionBy("call_date").parquet(path))
+
+
 def _stored_facts(src: Sources, name: str, dedupe_opportunities: bool) -> DataFrame:
     """The fact table of a folder's extracts, built once and then read.
 
     Its place under the checkpoint root follows from the state of the
     extracts: every job of a session reads the same table, and changed extracts
-    get a new one. It is partitioned by call date; a busy day is split
-    among tasks by attempt.
+    get a new one.
     """
-    facts = P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities)
     if src.folder is None:
-        return facts
-    spark = facts.sparkSession
+        return P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities)
+    spark = src.attempts.sparkSession
+    tasks = tasks_for(spark, src.folder)
+    facts = P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities, tasks=tasks)
     path = work_dir(spark, f"{name}/{extracts_state(spark, src.folder)}")
     if not exists(spark, path + "/_SUCCESS"):
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (facts.repartitionByRange(n, "call_date", "id_attempts_raw_data")
-         .write.mode("overwrite").partitionBy("call_date").parquet(path))
+        write_by_day(facts, path, tasks)
     return spark.read.schema(facts.schema).parquet(path).select(facts.columns)
 
 

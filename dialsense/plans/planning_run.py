@@ -28,7 +28,8 @@ from dialsense.operators import curves as C
 from dialsense.operators import elasticity as E
 from dialsense.operators import prepare as P
 from dialsense.operators import scores as S
-from dialsense.sources.tables import extracts_state, load_sources
+from dialsense.plans.jobs import write_by_day
+from dialsense.sources.tables import extracts_state, load_sources, tasks_for
 
 STAGES = (
     "attempt_facts", "attempt_curve", "age_curve", "channel_scores", "channel_tiers",
@@ -51,6 +52,7 @@ class PlanningRun:
         self.spark = spark
         self.source_dir = source_dir
         self.out_dir = out_dir.rstrip("/")
+        self.tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def path(self, stage: str) -> str:
         return f"{self.out_dir}/{stage}"
@@ -70,7 +72,8 @@ class PlanningRun:
     # --- stage builders, each reading earlier stages from storage -------------
 
     def _attempt_facts(self) -> DataFrame:
-        return P.attempt_facts(load_sources(self.spark, self.source_dir), DEFAULT.facts)
+        self.tasks = tasks_for(self.spark, self.source_dir)
+        return P.attempt_facts(load_sources(self.spark, self.source_dir), DEFAULT.facts, tasks=self.tasks)
 
     def _attempt_curve(self) -> DataFrame:
         return C.attempt_curve(self.read("attempt_facts"), DEFAULT.curves)
@@ -125,9 +128,7 @@ class PlanningRun:
     def write(self, stage: str, df: DataFrame) -> None:
         out = self.path(stage)
         if stage == "attempt_facts":
-            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            (df.repartitionByRange(n, "call_date", "id_lead")
-             .write.mode("overwrite").partitionBy("call_date").parquet(out))
+            write_by_day(df, out, self.tasks)
         elif stage in ("attempt_curve", "age_curve"):
             step = "n_tentativa" if stage == "attempt_curve" else "dias_vida"
             df.orderBy("planning_cluster", step).write.mode("overwrite").parquet(out)

@@ -146,6 +146,17 @@ def extracts_state(spark: SparkSession, source_dir: str, leave_out: str | None =
     return str(files.agg(F.sum(file)).first()[0])
 
 
+def tasks_for(spark: SparkSession, source_dir: str, task_bytes: int = 16 << 20) -> int:
+    """Into how many parts to deal a folder's attempts, so that a part stays small however many there are.
+
+    At least the session's number of shuffle partitions.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(os.path.join(source_dir, "dial_attempts.parquet")))
+    size = files.agg(F.sum("length")).first()[0] or 0
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // task_bytes))
+
+
 def register_extracts(spark: SparkSession, source_dir: str, database: str) -> None:
     """Make a folder's extracts known to the session's catalog, as external tables of a database.
 

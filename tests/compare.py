@@ -55,3 +55,8 @@ def assert_same(df, source_dir: str, sql: str, digits: int = 6) -> None:
         raise AssertionError(
             f"rows differ: spark {sum(got.values())} vs sql {sum(want.values())}\n"
             f"only in spark: {extra}\nonly in sql: {missing}")
+
+
+def shuffles_of(df) -> list[str]:
+    """The lines of a plan that deal rows by key."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]

@@ -116,6 +116,12 @@ def _campaign_fields(campaigns: DataFrame) -> DataFrame:
     )
 
 
+def _call_columns() -> list[Column]:
+    """What follows from an attempt's own times: when it was, and how long it took."""
+    return [F.col("ts_started").alias("call_datetime"), F.to_date("ts_started").alias("call_date"),
+            F.hour("ts_started").alias("call_hour"), handle_seconds().alias("handle_seconds")]
+
+
 def _in_scope(attempts: DataFrame, campaigns: DataFrame, cfg: FactConfig,
               lookups: "FactLookups | None" = None) -> DataFrame:
     """Attempts of listed campaigns from the start date, with campaign fields."""
@@ -127,12 +133,7 @@ def _in_scope(attempts: DataFrame, campaigns: DataFrame, cfg: FactConfig,
         joined = lookup_join(recent, _campaign_fields(campaigns), "id_campaign", "inner",
                              cfg.broadcast_rows)
     return joined.select(
-        *ATTEMPT_COLUMNS,
-        F.col("ts_started").alias("call_datetime"),
-        F.to_date("ts_started").alias("call_date"),
-        F.hour("ts_started").alias("call_hour"),
-        handle_seconds().alias("handle_seconds"),
-        "planning_cluster", "cluster_original",
+        *ATTEMPT_COLUMNS, *_call_columns(), "planning_cluster", "cluster_original",
     )
 
 
@@ -196,7 +197,13 @@ def first_opportunity(funnel: DataFrame, attempts: DataFrame, campaigns: DataFra
     return opportunities(funnel, cfg).join(leads, "id_lead", "left_semi")
 
 
-def _imports_by_lead(mailing: DataFrame, campaigns: DataFrame, cfg: FactConfig) -> DataFrame:
+def _by_lead(df: DataFrame, lead: str, tasks: int | None) -> DataFrame:
+    """The rows dealt by lead into so many parts; as they are without a number."""
+    return df.repartition(tasks, lead) if tasks else df
+
+
+def _imports_by_lead(mailing: DataFrame, campaigns: DataFrame, cfg: FactConfig,
+                     tasks: int | None = None) -> DataFrame:
     """Per lead, a map campaign -> latest import time (in-scope campaigns only).
 
     Keyed by lead alone, so the fact build joins it on the same shuffle as the
@@ -204,7 +211,7 @@ def _imports_by_lead(mailing: DataFrame, campaigns: DataFrame, cfg: FactConfig)
     """
     scoped = lookup_join(mailing, campaigns.select("id_campaign"), "id_campaign",
                          "left_semi", cfg.broadcast_rows)
-    per_campaign = scoped.groupBy("id_lead", "id_campaign").agg(
+    per_campaign = _by_lead(scoped, "id_lead", tasks).groupBy("id_lead", "id_campaign").agg(
         F.max("ts_imported").alias("ts_imported"))
     return per_campaign.groupBy("id_lead").agg(
         F.map_from_entries(F.collect_list(F.struct("id_campaign", "ts_imported")))
@@ -252,14 +259,19 @@ class FactLookups:
         return lookup_join(big, small, on, how, max_rows)
 
 
-def fact_lookups(sources: Sources, cfg: FactConfig = FactConfig()) -> FactLookups:
-    """Build every lookup the fact table joins to, from the raw extracts."""
+def fact_lookups(sources: Sources, cfg: FactConfig = FactConfig(), tasks: int | None = None) -> FactLookups:
+    """Build every lookup the fact table joins to, from the raw extracts.
+
+    With `tasks`, rows are dealt by lead into so many parts before they are
+    grouped, so that no part grows with the extracts.
+    """
     require_columns(sources.users, ("id_agent", "email"), "dialer users")
-    opps = opportunities(sources.funnel, cfg)
+    funnel = _by_lead(sources.funnel, "sk_lead", tasks)
+    opps = opportunities(funnel, cfg)
     return FactLookups(
         campaigns=_campaign_fields(sources.campaigns),
-        imports=_imports_by_lead(sources.mailing, sources.campaigns, cfg),
-        context=context_of_leads(sources.funnel, cfg),
+        imports=_imports_by_lead(sources.mailing, sources.campaigns, cfg, tasks),
+        context=context_of_leads(funnel, cfg),
         opportunities=opps,
         latest_opportunity=opps.groupBy("id_lead").agg(F.max("first_opp_date").alias("__opp_date")),
         directory=agent_directory(sources.users).select("id_agent", "email_norm", "sales_company"),
@@ -293,10 +305,10 @@ def attempt_facts(sources: Sources, cfg: FactConfig = FactConfig(),
     `dedupe_opportunities` each attempt yields exactly one row, flagged as an
     opportunity when the lead's latest first-opportunity date is on or after
     the call date. With `mark_copies` a column is_copy is true for all but one
-    of an attempt's repetitions.
+    of an attempt's repetitions. `tasks` is the number of parts to deal leads into.
     """
-    return facts_from_attempts(sources.attempts, fact_lookups(sources, cfg), cfg,
-                               dedupe_opportunities, mark_copies=mark_copies)
+    return facts_from_attempts(sources.attempts, fact_lookups(sources, cfg, tasks), cfg,
+                               dedupe_opportunities, mark_copies=mark_copies, tasks=tasks)
 
 
 def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
@@ -309,10 +321,22 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
     With `numbered=False` n_tentativa is left NULL, for callers that number the
     rows together with others.
     """
+    return with_details(looked_up_by_lead(attempts, lookups, cfg, dedupe_opportunities, mark_copies,
+                                          numbered, tasks=tasks), lookups, cfg)
+
+
+def looked_up_by_lead(attempts: DataFrame, lookups: FactLookups, cfg: FactConfig = FactConfig(),
+                      dedupe_opportunities: bool = False, mark_copies: bool = False,
+                      numbered: bool = True, number_single: bool = False,
+                      tasks: int | None = None) -> DataFrame:
+    """The part of a fact that depends on its lead: product, import, context, opportunity and number.
+
+    `with_details` adds the rest; rows that move in between are narrower
+    without it. `number_single` adds n_single, an attempt's number with its
+    copies left out.
+    """
     # Lead-keyed lookups: all joined on id_lead, sharing one shuffle of the plain attempts.
-    keyed = attempts.where(F.col("id_lead").isNotNull())
-    if tasks:
-        keyed = keyed.repartition(tasks, "id_lead")
+    keyed = _by_lead(attempts.where(F.col("id_lead").isNotNull()), "id_lead", tasks)
     keyed = _in_scope(keyed, None, cfg, lookups)
     joined = (keyed.join(lookups.imports, "id_lead", "left")
               .withColumn("ts_imported", F.element_at(F.col("__imports"), F.col("id_campaign")))
@@ -352,14 +376,26 @@ def facts_from_attempts(attempts: DataFrame, lookups: FactLookups,
     if numbered:
         # One group per product, too large for a task: numbered minute by minute.
         orphans = sequence_in_buckets(orphans, ["planning_cluster"], minute(), order, "n_tentativa")
-        facts = joined.withColumn("n_tentativa", F.row_number().over(w)).unionByName(orphans)
+        joined = joined.withColumn("n_tentativa", F.row_number().over(w))
+        if number_single:
+            so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            is_single = F.when(F.col("is_copy"), F.lit(0)).otherwise(F.lit(1))
+            joined = joined.withColumn("n_single", F.sum(is_single).over(so_far).cast("int"))
+            orphans = orphans.withColumn("n_single", F.col("n_tentativa"))
+        facts = joined.unionByName(orphans)
     else:
         facts = joined.unionByName(orphans).withColumn("n_tentativa", F.lit(None).cast("int"))
-    facts = facts.drop("__converter")
     extra = [F.coalesce("is_copy", F.lit(False)).alias("is_copy")] if mark_copies else []
+    return facts.select(*ATTEMPT_COLUMNS, "call_date", "planning_cluster", "cluster_original", "ts_imported",
+                        "n_tentativa", *CONTEXT_COLUMNS, "is_opp", *extra, *(["n_single"] if number_single else []))
+
+
+def with_details(facts: DataFrame, lookups: FactLookups, cfg: FactConfig = FactConfig()) -> DataFrame:
+    """Whole facts from `looked_up_by_lead`: with the agent and all that follows from the attempt alone."""
+    extra = [c for c in ("is_copy", "n_single") if c in facts.columns]
     facts = lookups.join(facts, "directory", "id_agent", "left", cfg.broadcast_rows)
     return facts.select(
-        *SCOPED_COLUMNS, "planning_cluster", "cluster_original", "ts_imported",
+        *ATTEMPT_COLUMNS, *_call_columns(), "planning_cluster", "cluster_original", "ts_imported",
         "n_tentativa", *CONTEXT_COLUMNS,
         flag(F.col("id_disposition").isin(*cfg.hello_dispositions)).alias("is_alo"),
         "is_opp",

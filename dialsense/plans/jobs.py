@@ -9,6 +9,8 @@ write it with `written` and return the written table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,41 +36,54 @@ def written(df: DataFrame, name: str, order_by: tuple[str, ...] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_by_day(facts: DataFrame, path: str, tasks: int) -> None:
+def write_by_day(facts: DataFrame, path: str, tasks: int,
+                 complete: Callable[[DataFrame], DataFrame] = lambda dealt: dealt) -> None:
     """Write facts partitioned by call date; a busy day is split among tasks by attempt.
 
     Rows are dealt by hash: dealing them by range would first build the whole
-    table once more, just to find the ranges.
+    table once more, just to find the ranges. `complete` adds columns that need
+    not move with the rows.
     """
     part = F.pmod(F.xxhash64("id_lead", "n_tentativa"), F.lit(1 + tasks // 32))
-    (facts.repartition(tasks, "call_date", part)
+    (complete(facts.repartition(tasks, "call_date", part))
      .write.mode("overwrite").partitionBy("call_date").parquet(path))
 
 
-def _stored_facts(src: Sources, name: str, dedupe_opportunities: bool) -> DataFrame:
+def _stored_facts(src: Sources, name: str, **kind: bool) -> DataFrame:
     """The fact table of a folder's extracts, built once and then read.
 
     Its place under the checkpoint root follows from the state of the
     extracts: every job of a session reads the same table, and changed extracts
     get a new one.
     """
-    if src.folder is None:
-        return P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities)
     spark = src.attempts.sparkSession
     tasks = tasks_for(spark, src.folder)
-    facts = P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities, tasks=tasks)
+    lookups = P.fact_lookups(src, DEFAULT.facts, tasks)
+    facts = P.looked_up_by_lead(src.attempts, lookups, DEFAULT.facts, tasks=tasks, **kind)
+    complete = lambda dealt: P.with_details(dealt, lookups, DEFAULT.facts)
     path = work_dir(spark, f"{name}/{extracts_state(spark, src.folder)}")
     if not exists(spark, path + "/_SUCCESS"):
-        write_by_day(facts, path, tasks)
-    return spark.read.schema(facts.schema).parquet(path).select(facts.columns)
+        write_by_day(facts, path, tasks, complete)
+    return spark.read.schema(complete(facts).schema).parquet(path)
+
+
+def _marked_facts(src: Sources) -> DataFrame:
+    """The stored fact table, with is_copy and n_single: all that its variant without copies needs."""
+    return _stored_facts(src, "attempt_facts", mark_copies=True, number_single=True)
 
 
 def facts_of(src: Sources) -> DataFrame:
-    return _stored_facts(src, "attempt_facts", False)
+    if src.folder is None:
+        return P.attempt_facts(src, DEFAULT.facts)
+    return _marked_facts(src).select(*P.FACT_COLUMNS)
 
 
 def deduped_facts_of(src: Sources) -> DataFrame:
-    return _stored_facts(src, "attempt_facts_deduped", True)
+    """One fact per attempt, read from the same stored table as `facts_of`."""
+    if src.folder is None:
+        return P.attempt_facts(src, DEFAULT.facts, dedupe_opportunities=True)
+    return (_marked_facts(src).where(~F.col("is_copy")).withColumn("n_tentativa", F.col("n_single"))
+            .select(*P.FACT_COLUMNS))
 
 
 def expanded_of(src: Sources) -> DataFrame:
@@ -127,7 +142,8 @@ def attempt_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def attempt_facts_deduped(spark: SparkSession, source_dir: str) -> DataFrame:
     """One fact row per attempt, stored partitioned by call date."""
-    return deduped_facts_of(_sources(spark, source_dir))
+    src = _sources(spark, source_dir)
+    return _stored_facts(src, "attempt_facts_deduped", dedupe_opportunities=True).select(*P.FACT_COLUMNS)
 
 
 # --- exhaustion curves ------------------------------------------------------

@@ -146,7 +146,7 @@ def extracts_state(spark: SparkSession, source_dir: str, leave_out: str | None =
     return str(files.agg(F.sum(file)).first()[0])
 
 
-def tasks_for(spark: SparkSession, source_dir: str, task_bytes: int = 16 << 20) -> int:
+def tasks_for(spark: SparkSession, source_dir: str, task_bytes: int = 4 << 20) -> int:
     """Into how many parts to deal a folder's attempts, so that a part stays small however many there are.
 
     At least the session's number of shuffle partitions.

@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+from compare import rows_of_spark, shuffles_of
+
+from dialsense.operators import prepare as P
+from dialsense.plans import jobs as J
 from dialsense.plans.jobs import write_by_day
-from dialsense.sources.tables import tasks_for
+from dialsense.sources.tables import load_sources, tasks_for
 
 
 def test_attempts_are_dealt_into_more_parts_as_they_grow(spark, tiny):
@@ -24,3 +28,21 @@ def test_facts_are_built_once_for_their_table(spark, tmp_path):
                                  "id_lead long, n_tentativa int, call_date date")
     write_by_day(rows, str(tmp_path / "facts"), 4)
     assert built.value == 60 and spark.read.parquet(str(tmp_path / "facts")).count() == 60
+
+
+def test_leads_are_dealt_into_the_given_number_of_parts(spark, tiny):
+    """Lookups and attempts alike, whatever the session's number of shuffle partitions."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = P.attempt_facts(load_sources(spark, tiny), tasks=37)
+        by_lead = [line for line in shuffles_of(facts) if "hashpartitioning(id_lead" in line or "hashpartitioning(sk_lead" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert by_lead and all(", 37)" in line for line in by_lead)
+
+
+def test_both_kinds_of_facts_come_from_one_table(spark, odd):
+    src = load_sources(spark, odd)
+    single = J.deduped_facts_of(src)
+    assert set(single.inputFiles()) == set(J.facts_of(src).inputFiles())
+    assert rows_of_spark(single) == rows_of_spark(J.attempt_facts_deduped(spark, odd))

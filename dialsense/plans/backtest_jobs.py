@@ -18,7 +18,7 @@ from dialsense.operators import scores as S
 from dialsense.plans.analysis_jobs import stop_point_history_of
 from dialsense.plans.jobs import _sources, deduped_facts_of, facts_of, written
 from dialsense.plans.segment_jobs import quadrants_of
-from dialsense.sources.tables import Sources
+from dialsense.sources.tables import Sources, tasks_for
 
 KNOWN_BY = dt.date(2025, 12, 31)
 TESTED = (dt.date(2026, 1, 1), dt.date(2026, 1, 31))
@@ -29,7 +29,8 @@ def facts_known_by(src: Sources, day: dt.date) -> DataFrame:
     """The fact table as it would have been built on that day: without later calls and funnel events."""
     then = replace(src, folder=None, funnel=src.funnel.where(F.col("date") <= F.lit(day)),
                    attempts=src.attempts.where(F.to_date("ts_started") <= F.lit(day)))
-    return written(P.attempt_facts(then, DEFAULT.facts), "facts_known_by")
+    tasks = tasks_for(src.attempts.sparkSession, src.folder)
+    return written(P.attempt_facts(then, DEFAULT.facts, tasks=tasks), "facts_known_by")
 
 
 def stop_rule_backtest(spark: SparkSession, source_dir: str) -> DataFrame:

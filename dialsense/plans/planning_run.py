@@ -72,8 +72,11 @@ class PlanningRun:
     # --- stage builders, each reading earlier stages from storage -------------
 
     def _attempt_facts(self) -> DataFrame:
+        """Facts without the columns that `write` completes once the rows are dealt by day."""
+        src = load_sources(self.spark, self.source_dir)
         self.tasks = tasks_for(self.spark, self.source_dir)
-        return P.attempt_facts(load_sources(self.spark, self.source_dir), DEFAULT.facts, tasks=self.tasks)
+        self.lookups = P.fact_lookups(src, DEFAULT.facts, self.tasks)
+        return P.looked_up_by_lead(src.attempts, self.lookups, DEFAULT.facts, tasks=self.tasks)
 
     def _attempt_curve(self) -> DataFrame:
         return C.attempt_curve(self.read("attempt_facts"), DEFAULT.curves)
@@ -128,7 +131,7 @@ class PlanningRun:
     def write(self, stage: str, df: DataFrame) -> None:
         out = self.path(stage)
         if stage == "attempt_facts":
-            write_by_day(df, out, self.tasks)
+            write_by_day(df, out, self.tasks, lambda dealt: P.with_details(dealt, self.lookups, DEFAULT.facts))
         elif stage in ("attempt_curve", "age_curve"):
             step = "n_tentativa" if stage == "attempt_curve" else "dias_vida"
             df.orderBy("planning_cluster", step).write.mode("overwrite").parquet(out)

@@ -20,18 +20,20 @@ def _called(first: dt.date, last: dt.date) -> Column:
 
 
 def stop_rule(deduped_facts: DataFrame, stops: DataFrame, first: dt.date, last: dt.date,
-              cfg: CurveConfig = CurveConfig()) -> DataFrame:
+              cfg: CurveConfig = CurveConfig(), tasks: int | None = None) -> DataFrame:
     """Per product: the attempts of a period, and those that its stop point would have avoided.
 
     `stops` has (planning_cluster, n_end_ss). Only attempts before or at the
     lead's first connect count: later ones the rule does not govern. An attempt
     is avoided if the lead had at least n_end_ss attempts that started earlier.
+    `tasks` is the number of parts to deal leads into.
     """
     calls = deduped_facts.where(
         F.col("id_lead").isNotNull() & ~F.col("planning_cluster").isin(*cfg.excluded_products)).select(
         "id_attempts_raw_data", "id_lead", "planning_cluster", "ts_started", "call_date", "is_connect", "is_opp")
     lead = Window.partitionBy("id_lead", "planning_cluster")
-    known = calls.dropDuplicates(["id_attempts_raw_data"]).select(
+    calls = calls.dropDuplicates(["id_attempts_raw_data"])
+    known = (calls.repartition(tasks, "id_lead") if tasks else calls).select(
         "*", (F.rank().over(lead.orderBy("ts_started")) - 1).alias("earlier"),
         F.min(F.when(F.col("is_connect") == 1, F.col("ts_started"))).over(lead).alias("connected_at"))
     tested = known.where(_called(first, last) & ~F.coalesce(F.col("connected_at") < F.col("ts_started"), F.lit(False)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dialsense.config import DEFAULT
@@ -15,6 +15,7 @@ from dialsense.operators import intent as I
 from dialsense.operators import trend as TR
 from dialsense.plans.jobs import _sources, deduped_facts_of, expanded_of, facts_of, written
 from dialsense.plans.report_jobs import _scoped_products
+from dialsense.sources.tables import tasks_for
 
 
 def approx_lead_universe(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,19 +58,10 @@ def weekly_as_of(first: dt.date = dt.date(2025, 10, 5),
     return out
 
 
-def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date]) -> DataFrame:
-    """Attempt stop points and total reach of each segment as of each date.
-
-    Each (segment, lead, attempt) is reduced to the first date it was tried
-    and the first date it connected. From these follow the changes of the step
-    counts per as-of date; only these few sums are added up for every later
-    date, no lead is copied. Attempt numbers stay as numbered over all facts.
-    Attempts without a lead change no stop point; one row per segment stands
-    for them, so that segments without leads keep theirs.
-    """
+def _step_changes(facts: DataFrame, dates: Column) -> DataFrame:
+    """What each lead adds to the counts of its steps, and from which of the dates on."""
     expanded = C.expand_segments(facts, DEFAULT.curves)
     has_lead = F.col("id_lead").isNotNull()
-    dates = F.array(*[F.lit(d) for d in as_of_dates])
     known_from = lambda day: F.array_min(F.filter(dates, lambda d: d >= day))
     # The call date is the date of ts_started.
     steps = (expanded.withColumn("__d", F.to_date("ts_started"))
@@ -97,9 +89,30 @@ def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date]) -> DataF
         change(is_first, "hit_from", step, new=1), change(is_first & first.isNotNull(), "hit_from", first, new=-1),
         # A lead counts for its segment, not for a step.
         change(has_lead & (F.col("row") == 1), "lead_from", F.lit(None), leads=1))
+    return (steps.select("planning_cluster", F.explode(F.filter(changes, lambda c: c["since"].isNotNull())).alias("c"))
+            .select("planning_cluster", "c.*"))
+
+
+def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date], tasks: int | None = None) -> DataFrame:
+    """Attempt stop points and total reach of each segment as of each date.
+
+    Each (segment, lead, attempt) is reduced to the first date it was tried
+    and the first date it connected. From these follow the changes of the step
+    counts per as-of date; only these few sums are added up for every later
+    date, no lead is copied. Attempt numbers stay as numbered over all facts.
+    Attempts without a lead change no stop point; one row per segment stands
+    for them, so that segments without leads keep theirs. With `tasks`, leads
+    are dealt into so many parts once, for all steps.
+    """
+    dates = F.array(*[F.lit(d) for d in as_of_dates])
+    if tasks:
+        has_lead = F.col("id_lead").isNotNull()
+        changes = _step_changes(facts.where(has_lead).repartition(tasks, "id_lead"), dates).unionByName(
+            _step_changes(facts.where(~has_lead), dates))
+    else:
+        changes = _step_changes(facts, dates)
     sums = lambda: [F.sum(c).alias(c) for c in ("tried", "hit", "new", "leads")]
-    changed = (steps.select("planning_cluster", F.explode(F.filter(changes, lambda c: c["since"].isNotNull())).alias("c"))
-               .select("planning_cluster", "c.*").groupBy("planning_cluster", "n_tentativa", "since").agg(*sums()))
+    changed = changes.groupBy("planning_cluster", "n_tentativa", "since").agg(*sums())
     counts = (changed.withColumn("as_of", F.explode(F.filter(dates, lambda d: d >= F.col("since"))))
               .withColumn("planning_cluster", F.concat_ws("|", F.date_format("as_of", "yyyy-MM-dd"), "planning_cluster"))
               .groupBy("planning_cluster", "n_tentativa").agg(*sums()))
@@ -107,8 +120,8 @@ def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date]) -> DataF
     funnel = counts.select(
         "planning_cluster", "n_tentativa", F.col("tried").alias("leads_tentados_n"), F.col("hit").alias("conexoes_n"),
         F.col("new").alias("novas_conexoes_unicas"), F.sum("leads").over(segment).alias("total_estoque_cluster"),
-        F.coalesce(F.max(F.when(F.col("tried") > 0, step)).over(segment), F.lit(0)).alias("last_step"))
-    curve = C.attempt_curve_from_funnel(funnel.where(step.isNotNull()), DEFAULT.curves)
+        F.coalesce(F.max(F.when(F.col("tried") > 0, F.col("n_tentativa"))).over(segment), F.lit(0)).alias("last_step"))
+    curve = C.attempt_curve_from_funnel(funnel.where(F.col("n_tentativa").isNotNull()), DEFAULT.curves)
     stops = C.stop_points(curve)
     parts = F.split(F.col("planning_cluster"), r"\|", 2)
     return stops.select(F.to_date(parts[0]).alias("as_of"),
@@ -117,7 +130,7 @@ def stop_point_history_of(facts: DataFrame, as_of_dates: list[dt.date]) -> DataF
 
 
 def stop_point_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stop_point_history_of(facts_of(_sources(spark, source_dir)), weekly_as_of())
+    return stop_point_history_of(facts_of(_sources(spark, source_dir)), weekly_as_of(), tasks_for(spark, source_dir))
 
 
 def weekly_elasticity_trend(spark: SparkSession, source_dir: str) -> DataFrame:

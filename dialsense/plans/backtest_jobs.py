@@ -36,7 +36,9 @@ def facts_known_by(src: Sources, day: dt.date) -> DataFrame:
 def stop_rule_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attempts saved and connects lost, had December's stop points been enforced in January."""
     src = _sources(spark, source_dir)
-    return B.stop_rule(deduped_facts_of(src), stop_point_history_of(facts_of(src), [KNOWN_BY]), *TESTED, DEFAULT.curves)
+    tasks = tasks_for(spark, source_dir)
+    stops = stop_point_history_of(facts_of(src), [KNOWN_BY], tasks)
+    return B.stop_rule(deduped_facts_of(src), stops, *TESTED, DEFAULT.curves, tasks)
 
 
 def rate_forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from compare import rows_of_spark
+
 from dialsense.operators import curves as C
 from dialsense.operators.prepare import attempt_facts
 from dialsense.plans.analysis_jobs import stop_point_history_of
@@ -18,3 +20,8 @@ def test_stop_point_history_copies_no_leads_to_its_dates(spark, tiny, monkeypatc
         want = C.stop_points(C.attempt_curve(facts.where(facts.call_date <= day)))
         rows = want.collect()
         assert rows and all(history[day, r.planning_cluster] == r[1:] for r in rows)
+
+
+def test_stop_points_do_not_depend_on_the_number_of_parts(spark, odd):
+    facts, dates = attempt_facts(load_sources(spark, odd)).localCheckpoint(), [dt.date(2025, 12, 7), dt.date(2026, 1, 31)]
+    assert rows_of_spark(stop_point_history_of(facts, dates, 5)) == rows_of_spark(stop_point_history_of(facts, dates))

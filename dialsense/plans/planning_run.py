@@ -9,9 +9,9 @@ at each stage and a run that stopped can resume from the last completed stage
 (a stage is complete when its `_SUCCESS` marker exists). Every write replaces
 the stage's output; nothing is appended.
 
-The fact table is written partitioned by call date. Before the write it is
-range-partitioned on (call_date, id_lead), so each task writes a contiguous
-slice of days and no single task receives a whole day.
+The fact table is written partitioned by call date. Before the write its rows
+are dealt by day, a busy day to several tasks; columns that follow from the
+attempt alone are added after that.
 """
 
 from __future__ import annotations
@@ -53,6 +53,7 @@ class PlanningRun:
         self.source_dir = source_dir
         self.out_dir = out_dir.rstrip("/")
         self.tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.complete = lambda dealt: dealt
 
     def path(self, stage: str) -> str:
         return f"{self.out_dir}/{stage}"
@@ -75,8 +76,9 @@ class PlanningRun:
         """Facts without the columns that `write` completes once the rows are dealt by day."""
         src = load_sources(self.spark, self.source_dir)
         self.tasks = tasks_for(self.spark, self.source_dir)
-        self.lookups = P.fact_lookups(src, DEFAULT.facts, self.tasks)
-        return P.looked_up_by_lead(src.attempts, self.lookups, DEFAULT.facts, tasks=self.tasks)
+        lookups = P.fact_lookups(src, DEFAULT.facts, self.tasks)
+        self.complete = lambda dealt: P.with_details(dealt, lookups, DEFAULT.facts)
+        return P.looked_up_by_lead(src.attempts, lookups, DEFAULT.facts, tasks=self.tasks)
 
     def _attempt_curve(self) -> DataFrame:
         return C.attempt_curve(self.read("attempt_facts"), DEFAULT.curves)
@@ -131,7 +133,7 @@ class PlanningRun:
     def write(self, stage: str, df: DataFrame) -> None:
         out = self.path(stage)
         if stage == "attempt_facts":
-            write_by_day(df, out, self.tasks, lambda dealt: P.with_details(dealt, self.lookups, DEFAULT.facts))
+            write_by_day(df, out, self.tasks, self.complete)
         elif stage in ("attempt_curve", "age_curve"):
             step = "n_tentativa" if stage == "attempt_curve" else "dias_vida"
             df.orderBy("planning_cluster", step).write.mode("overwrite").parquet(out)

@@ -30,8 +30,8 @@ from dialsense.llm.text import read_table
 
 SEED = 25
 SPAN = 200
-#: Places of one representative that are compared in memory; the windows around
-#: more frequent ones are sorted by Spark one by one. A place takes up to 400 bytes.
+#: Different places of one representative that are compared in memory; the windows around
+#: more varied ones are sorted by Spark one by one. A place takes up to 400 bytes.
 MOST_PLACES = 5_000
 #: Bytes of stretches that a task compares at a time, which takes about a hundred times the room.
 STRETCH_BYTES = 1 << 20
@@ -100,29 +100,32 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stretches(texts: DataFrame) -> DataFrame:
-    """(text_id, seed, start, bytes): stretches of text around shared seeds.
+    """(text_id, seed, start, bytes, many): stretches of text around shared seeds.
 
-    `texts` lists the shared seeds of each text. A stretch holds all SPAN-byte
-    strings in a row with the same representative.
+    `texts` lists the shared seeds of each text, and which of them have too many
+    places (`many`). A stretch holds all SPAN-byte strings in a row with the same
+    representative.
     """
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for text_id, text, shared in zip(frame["text_id"], frame["text"], frame["seeds"]):
+            for text_id, text, shared, many in zip(frame["text_id"], frame["text"], frame["seeds"], frame["many"]):
                 data = as_bytes(text)
                 lowest = representatives(seed_ranks(data))[0]
                 starts = np.flatnonzero(np.concatenate([[True], lowest[1:] != lowest[:-1]]))
                 ends = np.append(starts[1:], len(lowest))
                 held = np.isin(lowest[starts], np.asarray(shared, "i8").view("u8"))
                 starts, ends = starts[held], ends[held]
+                frequent = np.isin(lowest[starts], np.asarray(many, "i8").view("u8"))
                 raw = data.tobytes()
                 for at in range(0, len(starts), STRETCHES):
                     s, e = starts[at:at + STRETCHES], ends[at:at + STRETCHES]
                     yield pd.DataFrame({
                         "text_id": text_id, "seed": lowest[s].view("i8"), "start": s,
-                        "bytes": [raw[a:b + SPAN - 1] for a, b in zip(s.tolist(), e.tolist())]})
+                        "bytes": [raw[a:b + SPAN - 1] for a, b in zip(s.tolist(), e.tolist())],
+                        "many": frequent[at:at + STRETCHES]})
 
-    return texts.mapInPandas(cut, "text_id long, seed long, start long, bytes binary")
+    return texts.mapInPandas(cut, "text_id long, seed long, start long, bytes binary, many boolean")
 
 
 MARKS = "text_id long, start long, end long"
@@ -170,6 +173,12 @@ def compare_stretches(found: DataFrame) -> DataFrame:
     return (found.repartition("seed").sortWithinPartitions("seed").mapInPandas(compare, MARKS))
 
 
+def places_of(rows: DataFrame, key: str) -> DataFrame:
+    """(key, low, high): first and last place of each value; they differ if it occurs twice."""
+    place = F.struct("text_id", "start")
+    return rows.groupBy(key).agg(F.min(place).alias("low"), F.max(place).alias("high"))
+
+
 def compare_windows(found: DataFrame) -> DataFrame:
     """As compare_stretches, for seeds with too many places: one row per string."""
 
@@ -181,10 +190,27 @@ def compare_windows(found: DataFrame) -> DataFrame:
                                     "span": ranks.view("i8")})
 
     spans = found.mapInPandas(rank, "text_id long, start long, span long")
-    places = F.struct("text_id", "start")
-    twice = (spans.groupBy("span").agg(F.min(places).alias("low"), F.max(places).alias("high"))
-             .where("low != high").select("span"))
-    return spans.join(twice, "span").select("text_id", "start", (F.col("start") + SPAN).alias("end"))
+    twice = places_of(spans, "span").where("low != high")
+    return spans.join(twice, "span", "left_semi").select("text_id", "start", (F.col("start") + SPAN).alias("end"))
+
+
+def compare_all(found: DataFrame, most_places: int) -> DataFrame:
+    """(text_id, start, end): bytes of strings that occur twice among all stretches.
+
+    Around a seed with too many places most stretches are copies of each other.
+    Those are repeated from end to end, and one of each kind is compared with
+    the other kinds, so a passage's copies are never taken apart one by one.
+    """
+    frequent = found.where("many").withColumn("content", F.xxhash64("bytes"))
+    kinds = places_of(frequent, "content")
+    copied = frequent.join(kinds.where("low != high"), "content", "left_semi").select(
+        "text_id", "start", (F.col("start") + F.length("bytes")).alias("end"))
+    one_each = frequent.join(kinds.select("low.*"), ["text_id", "start"], "left_semi").select(
+        "text_id", "seed", "start", "bytes")
+    varied = one_each.groupBy("seed").agg(F.count("*").alias("n")).where(F.col("n") > most_places)
+    few = found.where("NOT many").select(one_each.columns).unionByName(one_each.join(varied, "seed", "left_anti"))
+    return (copied.unionByName(compare_stretches(few))
+            .unionByName(compare_windows(one_each.join(varied, "seed", "left_semi"))))
 
 
 def repeated_spans(docs: DataFrame, most_places: int = MOST_PLACES) -> DataFrame:
@@ -206,14 +232,13 @@ def repeated_spans(docs: DataFrame, most_places: int = MOST_PLACES) -> DataFrame
                    F.max("places").alias("most"), F.sum("places").alias("places"))
               .where("low != high OR most > 1").select("seed", (F.col("places") > most_places).alias("many")))
     wanted = (seeds.join(shared.hint("shuffle_hash"), "seed").groupBy("text_id")
-              .agg(F.collect_set("seed").alias("seeds")))
-    one_copy = wanted.join(copies, "text_id").select(F.col("text_id").alias("wanted_id"), "first", "seeds")
+              .agg(F.collect_set("seed").alias("seeds"), F.collect_set(F.when(F.col("many"), F.col("seed"))).alias("many")))
+    one_copy = wanted.join(copies, "text_id").select(F.col("text_id").alias("wanted_id"), "first", "seeds", "many")
     texts = keyed.join(one_copy.hint("shuffle_hash"), (F.col("text_id") == F.col("wanted_id"))
-                       & F.col("doc_id").eqNullSafe(F.col("first"))).select("text_id", "text", "seeds")
+                       & F.col("doc_id").eqNullSafe(F.col("first"))).select("text_id", "text", "seeds", "many")
     stretches(texts).write.parquet(f"{path}/stretches")
-    found = spark.read.parquet(f"{path}/stretches").join(shared.hint("shuffle_hash"), "seed")
-    marks = compare_stretches(found.where("NOT many").drop("many")).unionByName(
-        compare_windows(found.where("many").drop("many")))
+    found = spark.read.parquet(f"{path}/stretches")
+    marks = compare_all(found, most_places)
     by_text = marks.groupBy("text_id").agg(F.collect_list(F.struct("start", "end")).alias("marks"))
     return (copies.where("n > 1").select("text_id", F.lit(True).alias("whole"))
             .join(by_text, "text_id", "full").select("text_id", F.coalesce("whole", F.lit(False)).alias("whole"), "marks"))

@@ -39,6 +39,16 @@ def test_equals_brute_force(spark, monkeypatch, most_places):
     assert result(R.remove_repeats(docs)) == sorted(expected(rows), key=repr)
 
 
+def test_copies_of_a_passage_are_not_taken_apart_one_by_one(spark, monkeypatch):
+    """A frequent passage in many made-up texts has five different surroundings; only these are compared."""
+    compared, windows = [], R.compare_windows
+    monkeypatch.setattr(R, "compare_windows", lambda found: compared.append(found.count()) or windows(found))
+    passage = prose(21, 150)
+    rows = [(i, f"{prose(100 + i, 30)} {prose(i % 5, 90)} {passage} {prose(5 + i % 5, 90)}") for i in range(40)]
+    marks = R.repeated_spans(documents(spark, [(*r, None, None, None) for r in rows]), 39)
+    assert marks.count() == 40 and compared == [0]
+
+
 def test_corpus_equals_brute_force(spark, odd):
     docs = corpus(spark, odd).where("doc_id < 250")
     assert result(R.remove_repeats(docs)) == sorted(

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Setting by which Spark bounds the rows that a Python worker gets at once.
+#: Settings by which Spark bounds the rows and bytes that a Python worker gets at once.
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -23,14 +24,20 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """What runs meanwhile hands at most `rows` texts at once to a Python worker."""
-    before = int(spark.conf.get(BATCH_ROWS))
-    spark.conf.set(BATCH_ROWS, min(before, rows) if before > 0 else rows)
+def small_batches(spark: SparkSession, rows: int = 1000, size: int = 2 << 20) -> Iterator[None]:
+    """What runs meanwhile hands a Python worker at most `rows` texts or about `size` bytes at once.
+
+    Long texts fill the memory beside the heap long before there are many of them.
+    """
+    before = {name: spark.conf.get(name) for name in (BATCH_ROWS, BATCH_BYTES)}
+    for name, most in ((BATCH_ROWS, rows), (BATCH_BYTES, size)):
+        now = int(before[name].removesuffix("b"))
+        spark.conf.set(name, min(now, most) if now > 0 else most)
     try:
         yield
     finally:
-        spark.conf.set(BATCH_ROWS, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def words(text: Column) -> Column:

@@ -2,10 +2,13 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from cases import as_rows, corpus, documents, made_up_rows, prose
+from pyspark.sql import functions as F
 
 from dialsense.llm import near_duplicates as N
+from dialsense.llm.text import small_batches
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -72,6 +75,19 @@ def test_one_of_each_group_stays(spark):
     assert N.keep_one_of_each(documents(spark, [])).count() == 0
 
 
+def test_long_texts_reach_a_worker_a_few_at_a_time(spark):
+    def measure(frames):
+        for frame in frames:
+            yield pd.DataFrame({"size": [int(frame["text"].str.len().sum())]})
+
+    # 40 made-up texts of 1 MB.
+    texts = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("ab "), 350_000).alias("text"))
+    with small_batches(spark):
+        sizes = [r["size"] for r in texts.mapInPandas(measure, "size long").collect()]
+    assert sum(sizes) == 42_000_000 and max(sizes) < 5_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000"
+
+
 @pytest.mark.parametrize("sizes", [(0, 1), (63, 64), (900, 1100), (40, 5000)])
 def test_parities_never_exceed_the_true_difference(sizes):
     r = np.random.default_rng(sum(sizes))

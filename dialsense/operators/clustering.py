@@ -169,7 +169,7 @@ def clusters_by(df: DataFrame, by: str, value_col: str, labels, out_col: str,
         bounds, T.StructType([T.StructField("__g", df.schema[by].dataType), T.StructField("__bounds", T.ArrayType(T.DoubleType()))]))
     # A value's label counts the lower bounds above it.
     above = F.size(F.filter("__bounds", lambda b: b > F.col(value_col)))
-    return (df.join(found.where(F.size("__bounds") > 0), F.col(by) == F.col("__g"))
+    return (df.join(F.broadcast(found.where(F.size("__bounds") > 0)), F.col(by) == F.col("__g"))
             .withColumn(out_col, F.get(F.array(*[F.lit(x) for x in labels]), above)).drop("__g", "__bounds"))
 
 

@@ -52,7 +52,7 @@ def rate_and_score(df: DataFrame, suffix: str, score_col: str, by: tuple[str, ..
     keys = ["__k", *by]
     df = df.withColumn("__k", F.lit(1))
     top = df.groupBy(*keys).agg(F.max(conn_name).alias("__top"))
-    df = df.join(top if by else F.broadcast(top), keys, "left").drop("__k")
+    df = df.join(F.broadcast(top), keys, "left").drop("__k")
     c2o = F.coalesce(pct(opps, conn), F.lit(0))
     damped = r2(c2o * F.sqrt(conn / F.nullif(F.col("__top"), F.lit(0))))
     return df.select(

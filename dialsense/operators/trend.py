@@ -2,8 +2,8 @@
 
 Everything the gap builds on (scores, tiers, quadrants) changes with the date.
 Facts are first reduced to daily sums per channel and analyst, which hold all
-that is needed; only those small rows are copied to the dates they count for,
-and all dates are scored and clustered in one plan.
+that is needed; those are added up for every date where they stand, without
+moving a copy per date, and all dates are scored and clustered in one plan.
 """
 
 from __future__ import annotations
@@ -19,20 +19,20 @@ from dialsense.operators.elasticity import elasticity_gap
 from dialsense.operators.scores import rate_and_score
 
 
-def _dates(as_of: list[dt.date], day: str, days: int | None = None) -> Column:
-    """The dates for which a row of that day counts: from it on, for so many days at most."""
-    from_day = lambda d: d >= F.col(day)
-    within = lambda d: from_day(d) & (d < F.date_add(day, days))
-    return F.explode(F.filter(F.array(*[F.lit(d) for d in as_of]), within if days else from_day)).alias("as_of")
-
-
 def _damped(daily: DataFrame, as_of: list[dt.date], entity: str, days: int) -> DataFrame:
     """(as_of, entity, score) over the trailing window of each date."""
-    sums = (daily.where(F.col(entity).isNotNull()).groupBy("call_date", entity)
-            .agg(F.sum("connects").alias("connects"), F.sum("connected_opps").alias("opps"))
-            .select(_dates(as_of, "call_date", days), entity, "connects", "opps")
-            .groupBy("as_of", entity)
-            .agg(F.sum("connects").alias("vol_conectadas_w"), F.sum("opps").alias("vol_opps_w")))
+    def over_window(of: str, d: dt.date) -> Column:
+        within = (F.col("call_date") <= F.lit(d)) & (F.col("call_date") > F.lit(d - dt.timedelta(days=days)))
+        return F.sum(F.when(within, F.col(of)))
+
+    # One row per entity holds all dates' sums; a date without rows has none.
+    windows = [F.struct(F.lit(d).alias("as_of"), F.col(f"c{i}").alias("vol_conectadas_w"), F.col(f"o{i}").alias("vol_opps_w"))
+               for i, d in enumerate(as_of)]
+    sums = (daily.where(F.col(entity).isNotNull()).groupBy(entity)
+            .agg(*[over_window(of, d).alias(f"{c}{i}") for i, d in enumerate(as_of)
+                   for c, of in (("c", "connects"), ("o", "connected_opps"))])
+            .select(entity, F.explode(F.array(*windows)).alias("w")).select(entity, "w.*")
+            .where(F.col("vol_conectadas_w").isNotNull()))
     return rate_and_score(sums, "w", "score", by=("as_of",)).select("as_of", entity, "score")
 
 
@@ -54,12 +54,17 @@ def elasticity_trend(daily: DataFrame, as_of: list[dt.date], threshold_pp: float
                         TIER_LABELS, "tier", clusters)
     quadrants = clusters_by(_damped(daily, as_of, "email_norm", scores.long_days), "as_of", "score",
                             QUADRANT_LABELS, "quartil_analista", clusters)
-    # The matrix counts all history: first one row per channel, analyst and step between dates.
+    # The matrix counts all history: one row per channel, analyst and step between dates meets
+    # the analyst's labels of all dates, and is added up for them where it stands.
     step = F.array_min(F.filter(F.array(*[F.lit(d) for d in as_of]), lambda d: d >= F.col("call_date")))
     history = (daily.select("planning_cluster_obt", "email_norm", "connects", "opps", step.alias("known_from"))
                .groupBy("planning_cluster_obt", "email_norm", "known_from")
-               .agg(F.sum("connects").alias("vol_conectadas"), F.sum("opps").alias("vol_opps"))
-               .select(_dates(as_of, "known_from"), "planning_cluster_obt", "email_norm", "vol_conectadas", "vol_opps"))
-    matrix = (history.join(tiers.select("as_of", "planning_cluster_obt"), ["as_of", "planning_cluster_obt"])
-              .join(quadrants.select("as_of", "email_norm", "quartil_analista"), ["as_of", "email_norm"]))
+               .agg(F.sum("connects").alias("connects"), F.sum("opps").alias("opps")))
+    labels = quadrants.groupBy("email_norm").agg(F.collect_list(F.struct("as_of", "quartil_analista")).alias("labels"))
+    later = F.filter("labels", lambda x: x["as_of"] >= F.col("known_from"))
+    matrix = (history.join(labels, "email_norm")
+              .select("planning_cluster_obt", "connects", "opps", F.explode(later).alias("x"))
+              .groupBy("x.as_of", "planning_cluster_obt", "x.quartil_analista")
+              .agg(F.sum("connects").alias("vol_conectadas"), F.sum("opps").alias("vol_opps"))
+              .join(tiers.select("as_of", "planning_cluster_obt"), ["as_of", "planning_cluster_obt"]))
     return elasticity_gap(matrix, threshold_pp, by=("as_of",))

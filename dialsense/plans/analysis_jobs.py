@@ -135,5 +135,6 @@ def stop_point_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def weekly_elasticity_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The elasticity gap of each channel as of every week end."""
-    daily = written(TR.daily_sums(facts_of(_sources(spark, source_dir))), "daily_sums")
+    # An analyst's days lie together, so that they are added up before they move.
+    daily = written(TR.daily_sums(facts_of(_sources(spark, source_dir))).repartition("email_norm"), "daily_sums")
     return TR.elasticity_trend(daily, weekly_as_of())

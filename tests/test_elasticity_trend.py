@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+from compare import shuffles_of
 from pyspark.sql import functions as F
 
 from dialsense.config import TIER_LABELS
@@ -40,3 +41,9 @@ def test_weeks_before_the_first_calls_give_no_rows(spark, odd):
     assert found and found <= set(AJ.weekly_as_of())
     early = TR.elasticity_trend(TR.daily_sums(attempt_facts(spark, odd)), [dt.date(2025, 9, 30)])
     assert early.count() == 0
+
+
+def test_analysts_are_not_copied_to_every_date(spark, tiny):
+    daily = TR.daily_sums(attempt_facts(spark, tiny))
+    moved = shuffles_of(TR.elasticity_trend(daily, AJ.weekly_as_of()))
+    assert moved and not [line for line in moved if "as_of" in line and "email_norm" in line]

@@ -84,41 +84,53 @@ def first_success(expanded: DataFrame, step: str, out: str) -> DataFrame:
             .agg(F.min(step).cast("int").alias(out)))
 
 
-def _funnel_and_universe(expanded: DataFrame, step: str,
-                         with_rows: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Per-step funnel and per-segment lead universe from one reduced table.
-
-    Both come from the (segment, lead, step) table after the first-success
-    window, which is already partitioned by (segment, lead): the universe's
-    distinct count needs no further large shuffle. Attempts without a lead
-    only add their steps and rows; they enter no window.
-    """
+def _by_lead(expanded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a lead, and those without."""
     has_lead = F.col("id_lead").isNotNull()
-    per_lead = _lead_steps(expanded.where(has_lead), step)
+    return expanded.where(has_lead), expanded.where(~has_lead)
+
+
+def _dealt(facts: DataFrame, cfg: CurveConfig, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """As _by_lead of the expanded facts, with leads dealt into so many parts before they are expanded."""
+    leads, leadless = _by_lead(facts)
+    return expand_segments(leads.repartition(tasks, "id_lead"), cfg), expand_segments(leadless, cfg)
+
+
+def _funnel(leads: DataFrame, leadless: DataFrame, step: str, with_rows: bool = False) -> DataFrame:
+    """Counts per segment and step, with the segment's number of leads and last step of any lead.
+
+    All come from one (segment, lead, step) table, in which one row of each
+    lead stands for the lead. Attempts without a lead only add their steps and
+    rows; they enter no window per lead.
+    """
     lead_win = Window.partitionBy(SEGMENT, "id_lead")
-    per_lead = per_lead.withColumn(
-        "__first", F.min(F.when(F.col("hit") == 1, F.col(step))).over(lead_win))
+    per_lead = _lead_steps(leads, step).select(
+        "*", F.min(F.when(F.col("hit") == 1, F.col(step))).over(lead_win).alias("__first"),
+        F.row_number().over(lead_win.orderBy(step)).alias("__row"))
     keyed = per_lead.groupBy(SEGMENT, step).agg(
         F.count(F.lit(1)).alias("tried"),
         F.count(F.when(F.col("hit") == 1, F.lit(1))).alias("hit"),
         F.count(F.when(F.col(step) == F.col("__first"), F.lit(1))).alias("new"),
+        F.count(F.when(F.col("__row") == 1, F.lit(1))).alias("leads"),
         F.sum("rows").alias("rows"))
     none = F.lit(0).cast("long")
-    leadless = expanded.where(~has_lead).groupBy(SEGMENT, step).agg(F.count(F.lit(1)).alias("rows")).select(
-        SEGMENT, step, none.alias("tried"), none.alias("hit"), none.alias("new"), "rows")
+    rest = leadless.groupBy(SEGMENT, step).agg(F.count(F.lit(1)).alias("rows")).select(
+        SEGMENT, step, *[none.alias(c) for c in ("tried", "hit", "new", "leads")], "rows")
     suffix = "n" if step == "n_tentativa" else "dia"
-    out = keyed.unionByName(leadless).groupBy(SEGMENT, step).agg(
-        F.sum("tried").alias(f"leads_tentados_{suffix}"),
+    tried = f"leads_tentados_{suffix}"
+    out = keyed.unionByName(rest).groupBy(SEGMENT, step).agg(
+        F.sum("tried").alias(tried),
         F.sum("hit").alias(f"conexoes_{suffix}"),
         F.sum("new").alias("novas_conexoes_unicas"),
+        F.sum("leads").alias("__leads"),
         F.sum("rows").alias("__rows"))
     if with_rows:
-        out = out.withColumn("avg_tentativas_por_idade",
-                             ratio2("__rows", f"leads_tentados_{suffix}").cast("double"))
-    universe = per_lead.groupBy(SEGMENT).agg(
-        F.countDistinct("id_lead").alias("total_estoque_cluster"),
-        F.max(step).alias("last_step"))
-    return out.drop("__rows"), universe
+        out = out.withColumn("avg_tentativas_por_idade", ratio2("__rows", tried).cast("double"))
+    segment = Window.partitionBy(SEGMENT)
+    return out.select(
+        "*", F.sum("__leads").over(segment).alias("total_estoque_cluster"),
+        F.coalesce(F.max(F.when(F.col(tried) > 0, F.col(step))).over(segment), F.lit(0)).alias("last_step"),
+    ).drop("__leads", "__rows")
 
 
 def step_funnel(expanded: DataFrame, step: str, with_rows: bool = False) -> DataFrame:
@@ -127,15 +139,7 @@ def step_funnel(expanded: DataFrame, step: str, with_rows: bool = False) -> Data
     Counts are of distinct non-null leads. With `with_rows`, adds the rows at
     the step divided by the leads tried (attempts per lead).
     """
-    return _funnel_and_universe(expanded, step, with_rows)[0]
-
-
-def _with_universe(funnel: DataFrame, universe: DataFrame) -> DataFrame:
-    """The funnel with its segment's number of leads and last step of any lead, 0 without leads."""
-    # One universe row per segment; segments are the campaign map's products
-    # plus the configured roll-ups, so this side is small by construction.
-    return funnel.join(F.broadcast(universe), SEGMENT, "left").fillna(
-        0, ["total_estoque_cluster", "last_step"])
+    return _funnel(*_by_lead(expanded), step, with_rows).drop("total_estoque_cluster", "last_step")
 
 
 def _score(cfg: CurveConfig, step: str, df: DataFrame, by_age: bool) -> DataFrame:
@@ -209,7 +213,7 @@ AGE_CURVE_COLUMNS = (
 
 def attempt_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig()) -> DataFrame:
     """The curve by attempt number."""
-    return attempt_curve_from_funnel(_with_universe(*_funnel_and_universe(expanded, "n_tentativa")), cfg)
+    return attempt_curve_from_funnel(_funnel(*_by_lead(expanded), "n_tentativa"), cfg)
 
 
 def attempt_curve_from_funnel(funnel: DataFrame, cfg: CurveConfig = CurveConfig()) -> DataFrame:
@@ -237,28 +241,39 @@ def attempt_curve_from_funnel(funnel: DataFrame, cfg: CurveConfig = CurveConfig(
     return scored.unionByName(rest.select(*ATTEMPT_CURVE_COLUMNS))
 
 
-def age_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig(),
-                            min_step: int | None = None) -> DataFrame:
-    aged = with_lead_age(expanded)
+def _age_curve(leads: DataFrame, leadless: DataFrame, cfg: CurveConfig, min_step: int | None) -> DataFrame:
+    aged = [with_lead_age(rows) for rows in (leads, leadless)]
     if min_step is not None:
-        aged = aged.where(F.col("dias_vida") >= min_step)
-    funnel = _with_universe(*_funnel_and_universe(aged, "dias_vida", with_rows=True))
-    scored = _score(cfg, "dias_vida", funnel, by_age=True)
+        aged = [rows.where(F.col("dias_vida") >= min_step) for rows in aged]
+    scored = _score(cfg, "dias_vida", _funnel(*aged, "dias_vida", with_rows=True), by_age=True)
     return scored.select(*AGE_CURVE_COLUMNS)
 
 
-def attempt_curve(facts: DataFrame, cfg: CurveConfig = CurveConfig()) -> DataFrame:
-    """Scored exhaustion curve by attempt number, one row per segment and step."""
+def age_curve_from_expanded(expanded: DataFrame, cfg: CurveConfig = CurveConfig(),
+                            min_step: int | None = None) -> DataFrame:
+    return _age_curve(*_by_lead(expanded), cfg, min_step)
+
+
+def attempt_curve(facts: DataFrame, cfg: CurveConfig = CurveConfig(), tasks: int | None = None) -> DataFrame:
+    """Scored exhaustion curve by attempt number, one row per segment and step.
+
+    `tasks` is the number of parts to deal leads into.
+    """
+    if tasks:
+        return attempt_curve_from_funnel(_funnel(*_dealt(facts, cfg, tasks), "n_tentativa"), cfg)
     return attempt_curve_from_expanded(expand_segments(facts, cfg), cfg)
 
 
 def age_curve(facts: DataFrame, cfg: CurveConfig = CurveConfig(),
-              min_step: int | None = None) -> DataFrame:
+              min_step: int | None = None, tasks: int | None = None) -> DataFrame:
     """Scored exhaustion curve by lead age in days, NULL age first.
 
     With `min_step=0`, rows of unknown or negative age are removed before
-    any count, so stale re-imports cannot set the stop day.
+    any count, so stale re-imports cannot set the stop day. `tasks` is the
+    number of parts to deal leads into.
     """
+    if tasks:
+        return _age_curve(*_dealt(facts, cfg, tasks), cfg, min_step)
     return age_curve_from_expanded(expand_segments(facts, cfg), cfg, min_step)
 
 

@@ -176,11 +176,11 @@ def age_step_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _attempt_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.attempt_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves)
+    return C.attempt_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves, tasks=tasks_for(spark, source_dir))
 
 
 def _age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.age_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves)
+    return C.age_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves, tasks=tasks_for(spark, source_dir))
 
 
 def attempt_curve(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,7 +196,8 @@ def age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def age_curve_nonnegative(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.age_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves, min_step=0)
+    return C.age_curve(facts_of(_sources(spark, source_dir)), DEFAULT.curves, min_step=0,
+                       tasks=tasks_for(spark, source_dir))
 
 
 def attempt_stop_points(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 from compare import rows_of_spark, shuffles_of
 
+from dialsense.operators import curves as C
 from dialsense.operators import prepare as P
 from dialsense.plans import jobs as J
 from dialsense.plans.jobs import write_by_day
@@ -46,3 +47,12 @@ def test_both_kinds_of_facts_come_from_one_table(spark, odd):
     single = J.deduped_facts_of(src)
     assert set(single.inputFiles()) == set(J.facts_of(src).inputFiles())
     assert rows_of_spark(single) == rows_of_spark(J.attempt_facts_deduped(spark, odd))
+
+
+def test_curves_deal_leads_once_into_the_given_number_of_parts(spark, odd):
+    facts = J.attempt_facts(spark, odd)
+    for curve in (C.attempt_curve, C.age_curve):
+        dealt = curve(facts, tasks=37)
+        by_lead = [line for line in shuffles_of(dealt) if "id_lead" in line]
+        assert len(by_lead) == 1 and "hashpartitioning(id_lead" in by_lead[0] and ", 37)" in by_lead[0]
+        assert rows_of_spark(dealt) == rows_of_spark(curve(facts))

@@ -176,25 +176,26 @@ def opportunities(funnel: DataFrame, cfg: FactConfig) -> DataFrame:
             .agg(F.min("date").alias("first_opp_date")))
 
 
-def _dialled_leads(attempts: DataFrame, campaigns: DataFrame, cfg: FactConfig) -> DataFrame:
-    return (_in_scope(attempts, campaigns, cfg)
-            .where(F.col("id_lead").isNotNull())
-            .select("id_lead"))
+def _dialled_leads(attempts: DataFrame, campaigns: DataFrame, cfg: FactConfig,
+                   tasks: int | None = None) -> DataFrame:
+    """Each dialled lead once."""
+    leads = _in_scope(attempts, campaigns, cfg).where(F.col("id_lead").isNotNull()).select("id_lead")
+    return _by_lead(leads, "id_lead", tasks).distinct()
 
 
 def lead_context(funnel: DataFrame, attempts: DataFrame, campaigns: DataFrame,
-                 cfg: FactConfig = FactConfig()) -> DataFrame:
+                 cfg: FactConfig = FactConfig(), tasks: int | None = None) -> DataFrame:
     """Funnel context of each dialled lead: prospect row first, then earliest."""
-    leads = _dialled_leads(attempts, campaigns, cfg)
-    ctx = _context_candidates(funnel, cfg)
+    leads = _dialled_leads(attempts, campaigns, cfg, tasks)
+    ctx = _context_candidates(_by_lead(funnel, "sk_lead", tasks), cfg)
     return ctx.join(leads, ctx["sk_lead"] == leads["id_lead"], "left_semi")
 
 
 def first_opportunity(funnel: DataFrame, attempts: DataFrame, campaigns: DataFrame,
-                      cfg: FactConfig = FactConfig()) -> DataFrame:
+                      cfg: FactConfig = FactConfig(), tasks: int | None = None) -> DataFrame:
     """Earliest opportunity date per dialled lead and converting user."""
-    leads = _dialled_leads(attempts, campaigns, cfg)
-    return opportunities(funnel, cfg).join(leads, "id_lead", "left_semi")
+    leads = _dialled_leads(attempts, campaigns, cfg, tasks)
+    return opportunities(_by_lead(funnel, "sk_lead", tasks), cfg).join(leads, "id_lead", "left_semi")
 
 
 def _by_lead(df: DataFrame, lead: str, tasks: int | None) -> DataFrame:

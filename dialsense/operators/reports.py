@@ -245,19 +245,21 @@ def handle_time_stats(scoped_products: DataFrame) -> DataFrame:
 
 
 def opportunity_fanout(first_opp: DataFrame, facts: DataFrame,
-                       deduped_facts: DataFrame) -> DataFrame:
-    """Leads with several opportunity converters and the extra fact rows they cause."""
+                       deduped_facts: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Leads with several opportunity converters and the extra fact rows they cause.
+
+    Facts are counted per lead before they meet those leads. `tasks` is the
+    number of parts to deal leads into.
+    """
     multi = (first_opp.where(F.col("id_lead").isNotNull()).groupBy("id_lead")
              .agg(F.count(F.lit(1)).alias("converters"))
              .where(F.col("converters") > 1))
-    fan = facts.join(multi.select("id_lead"), "id_lead", "left_semi") \
-        .groupBy("id_lead").agg(F.count(F.lit(1)).alias("__f"))
-    one = deduped_facts.join(multi.select("id_lead"), "id_lead", "left_semi") \
-        .groupBy("id_lead").agg(F.count(F.lit(1)).alias("__d"))
-    out = multi.join(fan, "id_lead", "left").join(one, "id_lead", "left")
-    return out.select("id_lead", "converters",
-                      (F.coalesce(F.col("__f"), F.lit(0)) - F.coalesce(F.col("__d"), F.lit(0)))
-                      .cast("bigint").alias("extra_fact_rows"))
+    rows = (facts.select("id_lead", F.lit(1).alias("__n"))
+            .unionByName(deduped_facts.select("id_lead", F.lit(-1).alias("__n")))
+            .where(F.col("id_lead").isNotNull()))
+    extra = (rows.repartition(tasks, "id_lead") if tasks else rows).groupBy("id_lead").agg(F.sum("__n").alias("__extra"))
+    return multi.join(extra, "id_lead", "left").select(
+        "id_lead", "converters", F.coalesce("__extra", F.lit(0)).cast("bigint").alias("extra_fact_rows"))
 
 
 def stale_import_attempts(deduped_facts: DataFrame) -> DataFrame:

@@ -124,12 +124,12 @@ def utc_attempts_localised(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lead_context(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
-    return P.lead_context(src.funnel, src.attempts, src.campaigns, DEFAULT.facts)
+    return P.lead_context(src.funnel, src.attempts, src.campaigns, DEFAULT.facts, tasks_for(spark, source_dir))
 
 
 def first_opportunity(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
-    return P.first_opportunity(src.funnel, src.attempts, src.campaigns, DEFAULT.facts)
+    return P.first_opportunity(src.funnel, src.attempts, src.campaigns, DEFAULT.facts, tasks_for(spark, source_dir))
 
 
 def attempt_facts(spark: SparkSession, source_dir: str) -> DataFrame:

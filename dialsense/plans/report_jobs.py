@@ -15,7 +15,7 @@ from dialsense.operators import reports as R
 from dialsense.operators import touches as TO
 from dialsense.operators import waits as W
 from dialsense.plans.jobs import _sources, deduped_facts_of, facts_of, written
-from dialsense.sources.tables import SCHEMAS, Sources, read_table
+from dialsense.sources.tables import SCHEMAS, Sources, read_table, tasks_for
 
 
 def _scoped(src: Sources) -> DataFrame:
@@ -100,8 +100,9 @@ def handle_time_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def opportunity_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _sources(spark, source_dir)
-    first = P.first_opportunity(src.funnel, src.attempts, src.campaigns, DEFAULT.facts)
-    return R.opportunity_fanout(first, facts_of(src), deduped_facts_of(src))
+    tasks = tasks_for(spark, source_dir)
+    first = P.first_opportunity(src.funnel, src.attempts, src.campaigns, DEFAULT.facts, tasks)
+    return R.opportunity_fanout(first, facts_of(src), deduped_facts_of(src), tasks)
 
 
 def stale_import_attempts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from compare import rows_of_spark, shuffles_of
 
 from dialsense.operators import curves as C
 from dialsense.operators import prepare as P
+from dialsense.operators import reports as R
 from dialsense.plans import jobs as J
 from dialsense.plans.jobs import write_by_day
 from dialsense.sources.tables import load_sources, tasks_for
@@ -56,3 +57,18 @@ def test_curves_deal_leads_once_into_the_given_number_of_parts(spark, odd):
         by_lead = [line for line in shuffles_of(dealt) if "id_lead" in line]
         assert len(by_lead) == 1 and "hashpartitioning(id_lead" in by_lead[0] and ", 37)" in by_lead[0]
         assert rows_of_spark(dealt) == rows_of_spark(curve(facts))
+
+
+def test_fan_out_counts_leads_in_the_given_number_of_parts(spark, odd):
+    src = load_sources(spark, odd)
+    single, facts = J.deduped_facts_of(src), J.facts_of(src)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = P.first_opportunity(src.funnel, src.attempts, src.campaigns, tasks=37)
+        fanout = R.opportunity_fanout(first, facts, single, tasks=37)
+        by_lead = [line for line in shuffles_of(fanout) if "_lead" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert by_lead and all(", 37)" in line for line in by_lead)
+    plain = P.first_opportunity(src.funnel, src.attempts, src.campaigns)
+    assert rows_of_spark(fanout) == rows_of_spark(R.opportunity_fanout(plain, facts, single))

@@ -42,18 +42,23 @@ MATRIX_REQUIRED = ("planning_cluster_obt", "is_connect", "is_opp", "id_lead", "n
                    "quadrante_historico_90d")
 
 
-def elasticity_matrix(labelled: DataFrame) -> DataFrame:
+def elasticity_matrix(labelled: DataFrame, tasks: int | None = None) -> DataFrame:
     """Channel x tier x analyst quadrant: leads, connects, opps and C2O percent.
 
     Opportunities are summed over all rows, connected or not, so C2O may
     exceed 100. C2O is rounded half to even to 2 decimals, 0 without connects.
+    `tasks` is the number of parts to deal leads into for counting them.
     """
     require_columns(labelled, MATRIX_REQUIRED, "labelled facts")
     keys = ("planning_cluster_obt", "nome_grupo", "quadrante_historico_90d")
     rows = labelled.where(F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull()
                           & F.col(keys[2]).isNotNull())
-    agg = rows.groupBy(*keys).agg(
-        F.countDistinct("id_lead").alias("vol_leads"),
+    if tasks:
+        rows = rows.repartition(tasks, "id_lead")
+    per_lead = rows.groupBy(*keys, "id_lead").agg(
+        F.sum("is_connect").alias("is_connect"), F.sum("is_opp").alias("is_opp"))
+    agg = per_lead.groupBy(*keys).agg(
+        F.count("id_lead").alias("vol_leads"),
         F.sum("is_connect").cast("bigint").alias("vol_conectadas"),
         F.sum("is_opp").cast("bigint").alias("vol_opps"))
     conn = F.col("vol_conectadas")

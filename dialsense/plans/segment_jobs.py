@@ -23,7 +23,7 @@ from dialsense.operators import clustering as K
 from dialsense.operators import elasticity as E
 from dialsense.operators import scores as S
 from dialsense.plans.jobs import _sources, facts_of, written
-from dialsense.sources.tables import Sources
+from dialsense.sources.tables import Sources, tasks_for
 
 SWEEP_SHARES = (0.45, 0.50, 0.55, 0.60, 0.65)
 
@@ -95,11 +95,11 @@ def labelled_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def elasticity_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return E.elasticity_matrix(_labelled(_sources(spark, source_dir)))
+    return E.elasticity_matrix(_labelled(_sources(spark, source_dir)), tasks_for(spark, source_dir))
 
 
 def elasticity_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return E.elasticity_gap(E.elasticity_matrix(_labelled(_sources(spark, source_dir))), 2.0)
+    return E.elasticity_gap(elasticity_matrix(spark, source_dir), 2.0)
 
 
 # --- allocation --------------------------------------------------------------

@@ -5,9 +5,11 @@ import datetime as dt
 from compare import rows_of_spark, shuffles_of
 
 from dialsense.operators import curves as C
+from dialsense.operators import elasticity as E
 from dialsense.operators import prepare as P
 from dialsense.operators import reports as R
 from dialsense.plans import jobs as J
+from dialsense.plans import segment_jobs as SJ
 from dialsense.plans.jobs import write_by_day
 from dialsense.sources.tables import load_sources, tasks_for
 
@@ -72,3 +74,11 @@ def test_fan_out_counts_leads_in_the_given_number_of_parts(spark, odd):
     assert by_lead and all(", 37)" in line for line in by_lead)
     plain = P.first_opportunity(src.funnel, src.attempts, src.campaigns)
     assert rows_of_spark(fanout) == rows_of_spark(R.opportunity_fanout(plain, facts, single))
+
+
+def test_matrix_counts_leads_in_the_given_number_of_parts(spark, odd):
+    labelled = SJ.labelled_facts(spark, odd)
+    matrix = E.elasticity_matrix(labelled, tasks=37)
+    by_lead = [line for line in shuffles_of(matrix) if "id_lead" in line]
+    assert len(by_lead) == 1 and ", 37)" in by_lead[0]
+    assert rows_of_spark(matrix) == rows_of_spark(E.elasticity_matrix(labelled))

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialsense.functions.shipping import ship_with_udfs
-from dialsense.llm.text import read_table
+from dialsense.functions.storage import new_work_dir
+from dialsense.llm.text import read_table, small_batches
 
 UNKNOWN = "und"
 FEATURES = 1 << 14
@@ -68,8 +69,9 @@ def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
                 n += 1
         yield pd.DataFrame({"feature": np.arange(-1, FEATURES), "n": np.concatenate([[n], held])})
 
-    rows = (texts.select("text").mapInPandas(count, "feature int, n long")
-            .groupBy("feature").agg(F.sum("n").alias("n")).collect())
+    with small_batches(texts.sparkSession):
+        rows = (texts.select("text").mapInPandas(count, "feature int, n long")
+                .groupBy("feature").agg(F.sum("n").alias("n")).collect())
     frequencies = np.zeros(FEATURES + 1)
     for row in rows:
         frequencies[row["feature"] + 1] = row["n"]
@@ -193,13 +195,18 @@ def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame
     """The rows of `docs` whose language is recognised with at least that score.
 
     The classifier learns from the same documents' labels. Without any label
-    there is nothing to tell languages apart by, and all rows are kept.
+    there is nothing to tell languages apart by, and all rows are kept. The kept
+    rows are written to the shared checkpoint folder, a few texts at a time.
     """
     model = fit_on_documents(docs)
     if not model.languages:
         return docs
     judged = predict(docs.select(F.struct("*").alias("doc"), "text"), model)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("doc.*")
+    known = judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("doc.*")
+    path = new_work_dir(docs.sparkSession, "known-languages")
+    with small_batches(docs.sparkSession):
+        known.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

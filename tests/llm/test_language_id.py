@@ -1,6 +1,9 @@
 import zlib
+from types import SimpleNamespace
 
+import pandas as pd
 from cases import corpus, documents, made_up_rows
+from pyspark.sql import functions as F
 
 from dialsense.llm import language_id as L
 
@@ -35,3 +38,21 @@ def test_long_texts_are_read_in_pieces(monkeypatch):
     whole = L.count_ngrams(text)
     monkeypatch.setattr(L, "PIECE", 37)
     assert (L.count_ngrams(text) == whole).all()
+
+
+def test_texts_are_judged_a_few_at_a_time(spark, monkeypatch):
+    def together(docs, model):
+        """Scores that tell how many characters a worker got at once."""
+
+        @F.pandas_udf("double")
+        def size(texts: pd.Series) -> pd.Series:
+            return pd.Series([float(texts.str.len().sum())] * len(texts))
+
+        return docs.withColumn("lang_pred", F.lit("en")).withColumn("score", size("text"))
+
+    monkeypatch.setattr(L, "fit_on_documents", lambda docs: SimpleNamespace(languages=["en"]))
+    monkeypatch.setattr(L, "predict", together)
+    # 40 made-up texts of 1 MB.
+    docs = spark.range(0, 40, 1, 1).select("id", F.repeat(F.lit("ab "), 350_000).alias("text"))
+    assert L.keep_known_languages(docs, least_score=1_000_000).count() == 40
+    assert L.keep_known_languages(docs, least_score=5_000_000).count() == 0

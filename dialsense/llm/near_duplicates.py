@@ -12,9 +12,11 @@ as many hash ranges as the sets have n-grams.
 
 Groups of copies are never expanded into all pairs. Equal sets are joined once.
 Within each group of sets sharing a prefix n-gram, all are first compared with
-one random member; most then lie in one connected component, and only pairs
-that cross components are compared afterwards, each where its sets first meet,
-which leaves the components exactly those of all links.
+two members: a random one, and the one with the fewest rarer n-grams, as copies
+with changes of their own all resemble the text that they were made from. Most
+then lie in one connected component, and only pairs that cross components are
+compared afterwards, each where its sets first meet, which leaves the components
+exactly those of all links.
 
 Null texts and texts without a word have an empty set, link with nothing and
 form their own component; so do rows without a doc_id, whose component is null
@@ -44,7 +46,7 @@ from dialsense.llm.text import WORD, read_table, small_batches
 FREQUENT = 100_000
 #: N-grams counted together before those seen once are let go.
 COUNTED = 1_000_000
-SKETCH_BITS = 256
+SKETCH_BITS = 512
 #: Recurring n-grams at the start of a prefix by which a pair tells where it meets first.
 LEADING = 8
 
@@ -129,7 +131,7 @@ def describe_sets(docs: DataFrame, n: int, percent: int, frequent: np.ndarray) -
                 common = ordered[at] == grams if len(ordered) else np.zeros(len(grams), bool)
                 rare_first = np.concatenate([grams[~common], frequent[np.sort(by_value[at[common]])]])
                 prefix = rare_first[:len(grams) + 1 - -(-percent * len(grams) // 100)]
-                odd = np.bincount((grams >> np.uint64(56)).astype("i8"), minlength=SKETCH_BITS) & 1
+                odd = np.bincount((grams >> np.uint64(55)).astype("i8"), minlength=SKETCH_BITS) & 1
                 rows.append((set_id(grams), len(grams),
                              np.packbits(odd.astype(bool)).view("<i8"), parities(grams), prefix.view("i8")))
             yield pd.DataFrame(rows, columns=["set_id", "size", "sketch", "parities", "prefix"]).assign(
@@ -250,9 +252,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         x, y = F.col(f"{a}.set_id"), F.col(f"{b}.set_id")
         return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
-    # First, every set against one random set of each n-gram it shares.
+    # First, every set against a random and the least changed set of each n-gram it shares.
     random_member = F.min_by("posting", F.xxhash64("gram", "posting.set_id"))
-    hubs = postings.groupBy("gram").agg(random_member.alias("hub"))
+    least_changed = F.min_by("posting", F.struct("posting.at", F.xxhash64("posting.set_id")))
+    hubs = postings.groupBy("gram").agg(F.array(random_member, least_changed).alias("hubs")).select(
+        "gram", F.explode(F.array_distinct("hubs")).alias("hub"))
     tried = stored(postings.join(hubs, "gram")
                    .where((F.col("posting.set_id") != F.col("hub.set_id")) & may_link("posting", "hub", percent))
                    .select(*pair("posting", "hub")).distinct(), "tried")

@@ -75,6 +75,21 @@ def test_one_of_each_group_stays(spark):
     assert N.keep_one_of_each(documents(spark, [])).count() == 0
 
 
+def test_changed_copies_are_compared_with_their_original(spark, tmp_path, monkeypatch):
+    # A made-up text and copies with one or two new words each: two changes are as far from one as is just no link.
+    r, base = random.Random(3), prose(3, 150).split()
+    rows = [(0, " ".join(base))]
+    for i in range(1, 301):
+        words = list(base)
+        for at in r.sample(range(4, 146, 8), 1 + i % 2):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr(N, "new_work_dir", lambda spark, purpose: str(tmp_path / purpose))
+    docs = documents(spark, [(*row, None, None, None) for row in rows])
+    assert {x.component_id for x in N.near_duplicates(docs, 4, 85).collect()} == {0}
+    assert spark.read.parquet(str(tmp_path / "near-duplicates" / "crossing")).count() < 1000
+
+
 def test_long_texts_reach_a_worker_a_few_at_a_time(spark):
     def measure(frames):
         for frame in frames:
